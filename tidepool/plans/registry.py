@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import members
+from tidepool.plans import members, orders, sequences
 
 JOBS = {
     "active_streaks_daily": members.active_streaks_daily,
@@ -17,4 +17,19 @@ JOBS = {
     "sample_members": members.sample_members,
     "browse_span": members.browse_span,
     "browse_log_import": members.browse_log_import,
+    "order_dedupe": orders.order_dedupe,
+    "orders_by_quarter": orders.orders_by_quarter,
+    "orders_by_month": orders.orders_by_month,
+    "orders_by_week": orders.orders_by_week,
+    "orders_on_holidays": orders.orders_on_holidays,
+    "orders_by_day_type": orders.orders_by_day_type,
+    "order_calendar_report": orders.order_calendar_report,
+    "shop_order_totals": orders.shop_order_totals,
+    "consecutive_runs": orders.consecutive_runs,
+    "date_segments": orders.date_segments,
+    "sessionize": sequences.sessionize,
+    "session_stats": sequences.session_stats,
+    "price_peaks_troughs": sequences.price_peaks_troughs,
+    "merge_stays": sequences.merge_stays,
+    "global_rank": sequences.global_rank,
 }
