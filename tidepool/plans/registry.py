@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import members, orders, sequences
+from tidepool.plans import members, orders, scd, sequences
 
 JOBS = {
     "active_streaks_daily": members.active_streaks_daily,
@@ -32,4 +32,10 @@ JOBS = {
     "price_peaks_troughs": sequences.price_peaks_troughs,
     "merge_stays": sequences.merge_stays,
     "global_rank": sequences.global_rank,
+    "shop_dim_init": scd.shop_dim_init,
+    "shop_dim_merge": scd.shop_dim_merge,
+    "shop_dim_replay": scd.shop_dim_replay,
+    "shop_dim_rollback": scd.shop_dim_rollback,
+    "shop_dim_as_of": scd.shop_dim_as_of,
+    "order_amount_by_area": scd.order_amount_by_area,
 }
