@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import members, orders, scd, sequences
+from tidepool.plans import logs, members, orders, scd, sequences
 
 JOBS = {
     "active_streaks_daily": members.active_streaks_daily,
@@ -38,4 +38,15 @@ JOBS = {
     "shop_dim_rollback": scd.shop_dim_rollback,
     "shop_dim_as_of": scd.shop_dim_as_of,
     "order_amount_by_area": scd.order_amount_by_area,
+    "ingest_http_log": logs.ingest_http_log,
+    "ingest_ip_ranges": logs.ingest_ip_ranges,
+    "ip_city_counts": logs.ip_city_counts,
+    "ingest_cdn_log": logs.ingest_cdn_log,
+    "cdn_distinct_ips": logs.cdn_distinct_ips,
+    "cdn_distinct_ips_approx": logs.cdn_distinct_ips_approx,
+    "cdn_video_stats": logs.cdn_video_stats,
+    "cdn_hourly_stats": logs.cdn_hourly_stats,
+    "ingest_ad_log": logs.ingest_ad_log,
+    "ad_click_impressions": logs.ad_click_impressions,
+    "publish_clean_log": logs.publish_clean_log,
 }
