@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import logs, members, orders, scd, sequences
+from tidepool.plans import graph, logs, members, orders, scd, sequences, text, vectors
 
 JOBS = {
     "active_streaks_daily": members.active_streaks_daily,
@@ -49,4 +49,16 @@ JOBS = {
     "ingest_ad_log": logs.ingest_ad_log,
     "ad_click_impressions": logs.ad_click_impressions,
     "publish_clean_log": logs.publish_clean_log,
+    "knn_classify": vectors.knn_classify,
+    "kmeans": vectors.kmeans,
+    "kmeans_assign": vectors.kmeans_assign,
+    "graph_build": graph.graph_build,
+    "graph_triplets": graph.graph_triplets,
+    "graph_counts": graph.graph_counts,
+    "graph_filter_edges": graph.graph_filter_edges,
+    "graph_sort_edges": graph.graph_sort_edges,
+    "unfriend": graph.unfriend,
+    "word_count": text.word_count,
+    "export_by_key": text.export_by_key,
+    "compact_files": text.compact_files,
 }
