@@ -65,6 +65,23 @@ def sessionize(clicks: DataFrame, key: str = "user_id", ts: str = "click_time",
     return out.select(*clicks.columns, number.alias(session_col))
 
 
+def previous_time(df: DataFrame, key: str, ts: str, bucket_minutes: float = 60,
+                  name: str = "prev_ts") -> DataFrame:
+    """Add the previous ``ts`` of the same key (null for the key's first row).
+
+    Same bucketed layout as ``sessionize``: rows are ordered within ``(key, time bucket)``
+    and a bucket's first row takes the latest time of the key's previous bucket.
+    """
+    bucket = int(round(bucket_minutes * _MICROS_PER_MINUTE))
+    rows = df.withColumn("_b", _time_bucket(ts, bucket))
+    w = Window.partitionBy(key, "_b").orderBy(ts)
+    rows = rows.withColumn("_prev_in", F.lag(ts).over(w))
+    stats = rows.groupBy(key, "_b").agg(F.max(ts).alias("_bmax"))
+    stats = stats.withColumn("_prev_b", F.lag("_bmax").over(Window.partitionBy(key).orderBy("_b")))
+    out = rows.join(stats.select(key, "_b", "_prev_b"), [key, "_b"])
+    return out.select(*df.columns, F.coalesce("_prev_in", "_prev_b").alias(name))
+
+
 def session_stats(clicks: DataFrame, key: str = "user_id", ts: str = "click_time",
                   gap_minutes: float = 30, split_on_equal: bool = True,
                   bucket_minutes: float = 60) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import graph, logs, members, orders, scd, sequences, text, vectors
+from tidepool.plans import graph, logs, members, orders, scd, sequences, streams, text, vectors
 
 JOBS = {
     "active_streaks_daily": members.active_streaks_daily,
@@ -61,4 +61,11 @@ JOBS = {
     "word_count": text.word_count,
     "export_by_key": text.export_by_key,
     "compact_files": text.compact_files,
+    "stream_redelimit": streams.stream_redelimit,
+    "stream_vehicle_positions": streams.stream_vehicle_positions,
+    "ingest_action_events": streams.ingest_action_events,
+    "action_counts_stream": streams.action_counts_stream,
+    "heartbeat_liveness": streams.heartbeat_liveness,
+    "stream_liveness": streams.stream_liveness,
+    "unfriend_stream": streams.unfriend_stream,
 }

@@ -104,3 +104,26 @@ def hadoop_list_files(spark: SparkSession, path: str, suffix: str = "") -> list[
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def batch_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """``{batch_id: path}`` of the ``batch_id=<n>`` folders under ``root`` that are complete."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return {}
+    out = {}
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch_id="):
+            path = st.getPath().toString()
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+                out[int(name.split("=", 1)[1])] = path
+    return out
+
+
+def latest_batch_folder(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    """The complete ``batch_id=<n>`` folder with the largest ``n`` (below ``below`` if given)."""
+    folders = {k: v for k, v in batch_folders(spark, root).items() if below is None or k < below}
+    return folders[max(folders)] if folders else None
