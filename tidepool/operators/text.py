@@ -10,12 +10,23 @@ WHITESPACE = ("\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}")
 
 
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits than cores.
+
+    A large table already arrives in many splits and is left alone; a table stored as a
+    few big files would otherwise be tokenised by a few tasks only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def word_count(docs: DataFrame, text: str = "text") -> DataFrame:
     """Occurrences of each word, words being maximal runs of non-whitespace characters.
 
     Words keep case, punctuation and accents. Each task counts its own words before the
     shuffle, so a very common word is pre-summed per task.
     """
+    docs = spread_if_few_splits(docs.select(text))
     words = docs.select(F.explode(F.split(F.col(text), f"[{WHITESPACE}]+")).alias("word"))
     return words.where(F.col("word") != "").groupBy("word").agg(F.count("*").alias("occurrences"))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -27,8 +28,17 @@ def overwrite_partition(df: DataFrame, table_path: str, column: str, value) -> N
     body.write.mode("overwrite").parquet(target)
 
 
-def replace_partitions(df: DataFrame, table_path: str, column: str) -> None:
-    """Rewrite exactly the partitions present in ``df`` (dynamic overwrite); others stay."""
+def replace_partitions(df: DataFrame, table_path: str, column: str, files_per_partition: int = 1) -> None:
+    """Rewrite exactly the partitions present in ``df`` (dynamic overwrite); others stay.
+
+    Rows are first grouped by partition value (spread over ``files_per_partition`` tasks
+    each), so every partition gets that many files instead of one per writing task.
+    """
+    if files_per_partition > 1:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        df = df.repartition(F.col(column), salt)
+    else:
+        df = df.repartition(F.col(column))
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(column)

@@ -74,7 +74,8 @@ def ingest_batch_writer(target: str, quarantine: str):
                 fresh_new = fresh.join(known, KEY, "left_anti")
             else:
                 fresh_new = fresh
-            fresh_new.select(*[f.name for f in EVENT_SCHEMA]).write.mode("append").partitionBy("dt").parquet(target)
+            (fresh_new.select(*[f.name for f in EVENT_SCHEMA]).repartition("dt")
+             .write.mode("append").partitionBy("dt").parquet(target))
         finally:
             fresh.unpersist()
 
@@ -96,7 +97,7 @@ def counts_batch_writer(events_path: str, counts_path: str):
         if not days:
             return
         ev = read_events(spark, events_path).where(F.col("dt").isin(days))
-        (action_counts(ev).select("action", "events", "users", "dt")
+        (action_counts(ev).select("action", "events", "users", "dt").repartition("dt")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt").parquet(counts_path))
 
