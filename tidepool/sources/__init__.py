@@ -1,6 +1,7 @@
 """Readers and writers: tables, text, delimited files, partitions, topics and JDBC."""
 
-from tidepool.sources.tables import inline_table, read_table, scan_delimited, scan_text
+from tidepool.sources.tables import (create_table, inline_table, load_file, read_table, scan_delimited,
+                                     scan_text, sql_over_view)
 from tidepool.sources.sinks import (
     append_table,
     export_delimited,
@@ -12,6 +13,9 @@ from tidepool.sources.sinks import (
 )
 
 __all__ = [
+    "create_table",
+    "load_file",
+    "sql_over_view",
     "inline_table",
     "read_table",
     "scan_delimited",
