@@ -105,3 +105,34 @@ def test_action_ingest_resumes_and_stores_each_action_once(spark, sf_dir):
     w(batch, 999)
     w(batch, 999)
     assert A.read_events(spark, target).where("user_id = 1 and job_code = 2").count() == 1
+
+
+def test_liveness_stream_in_many_batches_equals_batch_rules(spark, sf_dir, odd_dir):
+    from tidepool.streaming import liveness as LV
+
+    for base in (sf_dir, odd_dir):
+        state = tempfile.mkdtemp(prefix="live-") + "/s"
+
+        def writer(m):
+            return m.writeStream.foreachBatch(LV.liveness_batch_writer(state))
+
+        _run_in_two_goes(spark, base, writer, "device_heartbeat")
+        got = normalize_rows([tuple(r) for r in LV.current_liveness(spark, state).collect()])
+        want = normalize_rows(duck_views(base).sql(reference_sql("heartbeat_liveness")).fetchall())
+        assert got == want
+
+
+def test_unfriend_stream_resumes(spark, sf_dir):
+    from tidepool.streaming import friends as FR
+
+    start = os.path.join(sf_dir, "friend_edges.parquet")
+    schema = spark.read.parquet(start).schema
+    versions = tempfile.mkdtemp(prefix="edges-") + "/v"
+
+    def writer(m):
+        return m.writeStream.foreachBatch(FR.unfriend_batch_writer(start, versions, schema))
+
+    _run_in_two_goes(spark, sf_dir, writer, "friend_delete")
+    got = normalize_rows([tuple(r) for r in FR.current_edges(spark, start, versions, schema).collect()])
+    want = normalize_rows(duck_views(sf_dir).sql(reference_sql("unfriend")).fetchall())
+    assert got == want

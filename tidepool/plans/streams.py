@@ -93,9 +93,9 @@ def stream_liveness(spark: SparkSession, base_dir: str, timeout_s: float = 5,
                     source: TopicSource | None = None, checkpoint: str | None = None) -> DataFrame:
     """Device liveness kept current from the heartbeat topic as a stream."""
     table(spark, base_dir, "topic_records")
-    events_root, state_root = output_dir(spark, "heartbeat_events"), output_dir(spark, "liveness_state")
+    state_root = output_dir(spark, "liveness_state")
     msgs = stream_topic(spark, source or _topics(base_dir), "device_heartbeat")
-    writer = msgs.writeStream.foreachBatch(LV.liveness_batch_writer(events_root, state_root, timeout_s))
+    writer = msgs.writeStream.foreachBatch(LV.liveness_batch_writer(state_root, timeout_s))
     run_until_drained(writer, checkpoint or output_dir(spark, "liveness_checkpoint"))
     return LV.current_liveness(spark, state_root, timeout_s)
 

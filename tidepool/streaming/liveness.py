@@ -1,40 +1,43 @@
 """Device liveness as a stream: per-device state kept current across micro-batches.
 
-Each batch stores its parsed events under its batch id (replacing them if the batch is
-replayed), recomputes the state of the devices it touches from all their stored events,
-in report-time order, and writes the new state table version for that batch id. Late
-events, however late, are therefore applied in their time order, and a restart from the
-checkpoint gives the same state as an uninterrupted run.
+The state of a device is compact and exact (see ``operators.devices``): its latest
+register time and the runs of later heartbeat times whose gaps stay below the timeout.
+Each batch merges its own events into the state of the devices it touches and writes the
+new state version under its batch id; a replayed batch rewrites its version from the
+same predecessor. Late events, however late, are applied in report-time order, and a
+restart from the checkpoint gives the same state as an uninterrupted run. Work per batch
+grows with the batch and the touched devices' runs, not with their whole history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from tidepool.operators.devices import alive_flags, liveness_state, parse_heartbeats
+from tidepool.operators.devices import STATE_COLS, alive_flags, liveness_from_runs, parse_heartbeats, update_runs_state
 from tidepool.sources.sinks import latest_batch_folder
 
-EVENT_SCHEMA = StructType([StructField("device", StringType()), StructField("kind", StringType()),
-                           StructField("report_ts", TimestampType())])
-STATE_SCHEMA = StructType([StructField("device", StringType()), StructField("last_seen", TimestampType()),
-                           StructField("registered", BooleanType()), StructField("last_report", TimestampType())])
+STATE_SCHEMA = StructType([StructField("device", StringType()), StructField("kind", StringType()),
+                           StructField("start", TimestampType()), StructField("end", TimestampType()),
+                           StructField("last_report", TimestampType())])
 
 
-def liveness_batch_writer(events_root: str, state_root: str, timeout_s: float = 5):
+def liveness_batch_writer(state_root: str, timeout_s: float = 5):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parse_heartbeats(batch).write.mode("overwrite").parquet(f"{events_root}/batch_id={batch_id}")
-        stored = spark.read.schema(EVENT_SCHEMA).parquet(events_root)
-        fresh = spark.read.schema(EVENT_SCHEMA).parquet(f"{events_root}/batch_id={batch_id}")
-        touched = fresh.select("device").distinct()
-        new_state = liveness_state(stored.join(touched, "device", "left_semi"), timeout_s)
-        prev = latest_batch_folder(spark, state_root, below=batch_id)
-        if prev:
-            old = spark.read.schema(STATE_SCHEMA).parquet(prev).join(touched, "device", "left_anti")
-            new_state = old.unionByName(new_state)
-        new_state.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        events = parse_heartbeats(batch).persist()
+        try:
+            prev = latest_batch_folder(spark, state_root, below=batch_id)
+            old = (spark.read.schema(STATE_SCHEMA).parquet(prev) if prev
+                   else spark.createDataFrame([], STATE_SCHEMA))
+            touched = events.select("device").distinct()
+            fresh = update_runs_state(old, events, timeout_s)
+            kept = old.join(touched, "device", "left_anti")
+            kept.select(*STATE_COLS).unionByName(fresh).write.mode("overwrite").parquet(
+                f"{state_root}/batch_id={batch_id}")
+        finally:
+            events.unpersist()
 
     return write
 
@@ -44,6 +47,6 @@ def current_liveness(spark, state_root: str, timeout_s: float = 5) -> DataFrame:
     latest = latest_batch_folder(spark, state_root)
     if latest is None:
         return spark.createDataFrame([], "device string, last_seen timestamp, alive boolean")
-    state = spark.read.schema(STATE_SCHEMA).parquet(latest)
+    state = liveness_from_runs(spark.read.schema(STATE_SCHEMA).parquet(latest))
     as_of = state.agg(F.max("last_report")).collect()[0][0]
     return alive_flags(state, as_of, timeout_s)
