@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tidepool.operators import devices as DV
 from tidepool.sources.topics import TopicSink, TopicSource, stream_topic
@@ -136,3 +137,20 @@ def test_unfriend_stream_resumes(spark, sf_dir):
     got = normalize_rows([tuple(r) for r in FR.current_edges(spark, start, versions, schema).collect()])
     want = normalize_rows(duck_views(sf_dir).sql(reference_sql("unfriend")).fetchall())
     assert got == want
+
+
+def test_unfriend_stream_empties_a_bucket(spark):
+    from tidepool.streaming import friends as FR
+
+    root = tempfile.mkdtemp(prefix="edges-")
+    start = os.path.join(root, "start")
+    edges = spark.createDataFrame([(1, 2, 5), (2, 1, 5), (3, 4, 1)], "uid long, friend_id long, weight int")
+    edges.write.parquet(start)
+    versions = os.path.join(root, "v")
+    write = FR.unfriend_batch_writer(start, versions, edges.schema, buckets=1)
+    # made-up deletion messages for the test
+    msgs = spark.createDataFrame([("friend_delete", 0, 0, None, None, '{"uid": 1, "friend_id": 2}')],
+                                 "topic string, partition int, offset long, timestamp timestamp, key string, value string")
+    write(msgs, 0)
+    write(msgs.withColumn("value", F.lit('{"uid": 4, "friend_id": 3}')), 1)
+    assert FR.current_edges(spark, start, versions, edges.schema).count() == 0
