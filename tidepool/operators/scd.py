@@ -84,9 +84,10 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, key: str = "shopid",
     rejected = cand.where(~F.col("_ok")).select(
         *SHOP_ATTRS, "start_date", F.col("_load").alias(load),
         F.lit("older than the open version").alias("reason"))
-    same = Window.partitionBy(key, "start_date").orderBy(F.col("_load").desc_nulls_last())
-    kept = (cand.where(F.col("_ok")).withColumn("_r", F.row_number().over(same))
-            .where(F.col("_r") == 1))
+    by_start = Window.partitionBy(key).orderBy(F.col("start_date"), F.col("_load").desc_nulls_last())
+    ok = cand.where(F.col("_ok"))
+    kept = (ok.withColumn("_prev_start", F.lag("start_date").over(by_start))
+            .where(F.col("_prev_start").isNull() | (F.col("_prev_start") != F.col("start_date"))))
     nxt = F.lead("start_date").over(Window.partitionBy(key).orderBy("start_date"))
     versions = kept.select(*SHOP_ATTRS, "start_date", F.coalesce(nxt, open_end).alias("end_date"))
     return closed.unionByName(versions), rejected
