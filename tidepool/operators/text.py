@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.sources.sinks import spread_by_key
+
 # Characters with the Unicode White_Space property.
 WHITESPACE = ("\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}")
@@ -32,14 +34,13 @@ def word_count(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def export_by_key(df: DataFrame, key: str, path: str, compression: str | None = "gzip",
-                  fmt: str = "parquet", spread: int = 8) -> None:
+                  fmt: str = "parquet", rows_per_task: int = 1_000_000) -> None:
     """Write one output folder per value of ``key`` (``key=<value>``), compressed.
 
-    Rows are spread over ``spread`` tasks per key before writing, so one frequent key is
-    written by several tasks rather than one, and no folder receives another key's rows.
+    Each value is spread over tasks in proportion to its row count, so one frequent value
+    is written by many tasks rather than one, and no folder receives another value's rows.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    w = (df.repartition(F.col(key), salt).write.mode("overwrite").partitionBy(key))
+    w = spread_by_key(df, key, rows_per_task).write.mode("overwrite").partitionBy(key)
     if compression:
         w = w.option("compression", compression)
     w.format(fmt).save(path)
