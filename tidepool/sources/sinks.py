@@ -147,3 +147,17 @@ def latest_batch_folder(spark: SparkSession, root: str, below: int | None = None
     """The complete ``batch_id=<n>`` folder with the largest ``n`` (below ``below`` if given)."""
     folders = {k: v for k, v in batch_folders(spark, root).items() if below is None or k < below}
     return folders[max(folders)] if folders else None
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared work folder and read it back.
+
+    This cuts the lineage like a checkpoint but computes ``df`` only once; a restarted
+    task re-reads the stored files instead of recomputing the plan.
+    """
+    from tidepool.session import fresh_dir
+
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
