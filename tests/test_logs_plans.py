@@ -85,3 +85,19 @@ def test_streak_scan_receives_the_time_filter(spark, sf_dir):
     clicks = spark.read.parquet(f"{sf_dir}/browse_log.parquet")
     plan = _plan(active_streaks(clicks, dt.date(2024, 4, 30)))
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(click_time), GreaterThanOrEqual(click_time" in plan
+
+
+def test_rejects_and_rows_partition_every_line(spark, sf_dir, odd_dir):
+    from tidepool.plans import logs as PL
+
+    for base in (sf_dir, odd_dir):
+        lines = spark.read.parquet(f"{base}/log_lines.parquet")
+        summary = {(r.kind, r.reason): r.lines for r in PL.log_rejects_summary(spark, base).collect()}
+        for kind, job, prefix in [("http", L.ingest_http_log, "http/"), ("cdn", L.ingest_cdn_log, "cdn/"),
+                                  ("ad", L.ingest_ad_log, "ad/")]:
+            rows, _ = job(lines)
+            rejected = sum(v for (k, _), v in summary.items() if k == kind)
+            assert rows.count() + rejected == lines.where(lines.file.startswith(prefix)).count()
+        ranges = spark.read.parquet(f"{base}/ip_ranges.parquet")
+        kept, _ = L.ingest_ip_ranges(ranges)
+        assert kept.count() + sum(v for (k, _), v in summary.items() if k == "ip_ranges") == ranges.count()

@@ -164,3 +164,12 @@ def clean_relay_lines(lines: DataFrame, prefix: str = "relay/", marker: str = MA
     """Relay lines with every occurrence of the marker removed; nothing else changes."""
     return (lines.where(F.col("file").startswith(prefix))
             .select("file", "line_no", F.replace(F.col("value"), F.lit(marker), F.lit("")).alias("value")))
+
+
+def rejects_summary(rejects: dict[str, DataFrame]) -> DataFrame:
+    """Rejected lines per log kind and reason, from the rejects of the ingest jobs."""
+    parts = [df.select(F.lit(kind).alias("kind"), "reason") for kind, df in rejects.items()]
+    allr = parts[0]
+    for p in parts[1:]:
+        allr = allr.unionByName(p)
+    return allr.groupBy("kind", "reason").agg(F.count("*").alias("lines"))

@@ -163,3 +163,19 @@ def browse_span(clicks: DataFrame, key: str = "user_id", ts: str = "click_time")
             .groupBy(key)
             .agg(minutes_between(F.max(ts), F.min(ts)).alias("span_minutes"),
                  F.count("*").alias("steps")))
+
+
+def member_retention(clicks: DataFrame, offsets: tuple[int, ...] = (1, 7, 30), key: str = "user_id",
+                     ts: str = "click_time") -> DataFrame:
+    """Per install-day cohort: members, and members active again ``n`` days later.
+
+    A member's install day is its first active UTC day. ``retained_<n>`` counts cohort
+    members with activity exactly ``n`` days after it. Built from distinct (member, day)
+    pairs and each member's first day, both partial aggregations.
+    """
+    days = member_clicks(clicks, key, ts).select(key, F.to_date(ts).alias("_d")).distinct()
+    first = days.groupBy(key).agg(F.min("_d").alias("first_day"))
+    since = days.join(first, key).withColumn("_n", F.datediff("_d", "first_day"))
+    aggs = [F.count_distinct(key).alias("members")]
+    aggs += [F.count_distinct(F.when(F.col("_n") == n, F.col(key))).alias(f"retained_{n}") for n in offsets]
+    return since.groupBy("first_day").agg(*aggs)

@@ -98,3 +98,14 @@ def publish_clean_log(spark: SparkSession, base_dir: str, sink: TopicSink | None
     target = sink or TopicSink("relay_clean", path=output_dir(spark, "relay_clean_topic"))
     publish(cleaned, target)
     return cleaned
+
+
+def log_rejects_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected lines per log kind (http, ip_ranges, cdn, ad) and reason, to watch feed quality."""
+    lines = table(spark, base_dir, "log_lines")
+    return L.rejects_summary({
+        "http": L.ingest_http_log(lines)[1],
+        "ip_ranges": L.ingest_ip_ranges(table(spark, base_dir, "ip_ranges"))[1],
+        "cdn": L.ingest_cdn_log(lines)[1],
+        "ad": L.ingest_ad_log(lines)[1],
+    })

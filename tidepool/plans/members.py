@@ -101,3 +101,8 @@ def browse_log_import(spark: SparkSession, base_dir: str, day: _dt.date = AS_OF,
     rows = raw.where(F.col("dt") == F.lit(day))
     path = table_path or output_dir(spark, "browse_log_import")
     return write_day_partition(spark, rows, path, "dt", day).select(*raw.columns)
+
+
+def member_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Install-day cohorts with the members active again 1, 7 and 30 days later."""
+    return M.member_retention(table(spark, base_dir, "browse_log"), (1, 7, 30))

@@ -68,4 +68,6 @@ JOBS = {
     "heartbeat_liveness": streams.heartbeat_liveness,
     "stream_liveness": streams.stream_liveness,
     "unfriend_stream": streams.unfriend_stream,
+    "member_retention": members.member_retention,
+    "log_rejects_summary": logs.log_rejects_summary,
 }
