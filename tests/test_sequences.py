@@ -18,7 +18,7 @@ def _clicks(spark, times, user=1):
     return spark.createDataFrame(rows, "user_id long, click_time timestamp")
 
 
-def test_session_sample_from_the_exercise(spark):
+def test_sessions_split_at_a_long_gap(spark):
     times = ["2024-03-01 08:20:00", "2024-03-01 08:23:00", "2024-03-01 08:24:00", "2024-03-01 08:40:00",
              "2024-03-01 09:30:00", "2024-03-01 09:33:00", "2024-03-01 09:36:00", "2024-03-01 09:37:00",
              "2024-03-01 09:40:00", "2024-03-01 09:41:00"]
