@@ -172,17 +172,15 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos",
     The rows are range-partitioned on ``order`` plus a random tie-breaker, so long runs of
     equal keys still split across partitions; the sorted partitions are checkpointed to the
     session's checkpoint folder, which fixes partition contents for counting and numbering
-    and cuts the lineage (the sorted rows are persisted while the checkpoint is written, so
-    they are computed once). Only one count per partition reaches the driver side of the plan.
+    and cuts the lineage; writing the checkpoint re-sorts from the range shuffle's stored
+    output rather than rescanning. Only one count per partition reaches the driver side.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = F.rand(seed)
     keyed = df.withColumn("_tie", tie)
     ranged = keyed.repartitionByRange(n, *order, F.col("_tie")).sortWithinPartitions(*order, F.col("_tie"))
-    ranged = ranged.persist()
     fixed = ranged.checkpoint(eager=True)
-    ranged.unpersist()
     local = fixed.withColumn("_p", F.spark_partition_id()).withColumn("_i", F.monotonically_increasing_id())
     sizes = local.groupBy("_p").agg(F.count("*").alias("_size"))
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_size").over(
