@@ -25,14 +25,16 @@ def _lloyd(points, init, max_iter, tol):
     return cents, np.bincount(d.argmin(axis=1), minlength=len(cents)).tolist()
 
 
-def test_kmeans_matches_lloyd_loop(spark, sf_dir):
-    got = sorted((r.cluster_id, r.centroid, r.size) for r in PV.kmeans(spark, sf_dir).collect())
-    rows = spark.read.parquet(os.path.join(sf_dir, "flower_samples.parquet")).orderBy("sample_id").collect()
-    pts = np.array([r.features for r in rows if r.features is not None and len(r.features) == 4])
-    cents, sizes = _lloyd(pts, pts[:3].tolist(), 30, 0.1)
-    assert [s for _, _, s in got] == sizes
-    for (_, c, _), w in zip(got, cents):
-        assert np.allclose(c, w, atol=1e-9)
+def test_kmeans_matches_lloyd_loop(spark, sf_dir, odd_dir):
+    for base in (sf_dir, odd_dir):
+        got = sorted((r.cluster_id, r.centroid, r.size) for r in PV.kmeans(spark, base).collect())
+        rows = spark.read.parquet(os.path.join(base, "flower_samples.parquet")).orderBy("sample_id").collect()
+        pts = np.array([r.features for r in rows if r.features is not None and len(r.features) == 4
+                        and all(x is not None for x in r.features)])
+        cents, sizes = _lloyd(pts, pts[:3].tolist(), 30, 0.1)
+        assert [s for _, _, s in got] == sizes
+        for (_, c, _), w in zip(got, cents):
+            assert np.allclose(c, w, atol=1e-9)
 
 
 def test_kmeans_keeps_an_empty_cluster(spark):
