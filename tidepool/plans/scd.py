@@ -53,38 +53,43 @@ def _dim_schema(spark: SparkSession, base_dir: str):
 
 
 def replay(spark: SparkSession, base_dir: str, base: str = BASE, through: str = "2024-04-30",
-           state_root: str | None = None, days_per_step: int = 1) -> str:
+           state_root: str | None = None, parallel: int = 8) -> str:
     """Build the dimension from the ``base`` extract and every later extract up to ``through``.
 
-    Loads are applied in ``dt`` order, ``days_per_step`` loads at a time. The state after
-    each step is written to ``<state_root>/day=<last dt of the step>/kind=dim``, with the
-    step's rejected changes in ``kind=rejected`` of the same write, before the next step
-    starts, and a step whose state is
-    complete is not recomputed: a stopped replay resumes from the last finished day.
-    Returns the folder of the final state.
+    The state after each load day is persisted as ``<state_root>/day=<dt>/kind=dim``, with
+    that day's rejected changes in ``kind=rejected`` of the same write. Because applying
+    the days in order equals one pass over all changes up to a day (``scd2_apply``), each
+    day's state is computed from the base extract and the changes up to that day, not
+    from the previous day's files; so up to ``parallel`` days run as concurrent jobs, and
+    days whose state is complete are skipped, which makes a stopped replay resume where
+    it stopped. Returns the folder of the final state.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = state_root or output_dir(spark, "shop_dim_replay")
     snaps = table(spark, base_dir, "shop_snapshots")
     days = [r[0] for r in snaps.select("dt").distinct()
             .where((F.col("dt") > F.lit(base)) & (F.col("dt") <= F.lit(through))).orderBy("dt").collect()]
-    schema = _dim_schema(spark, base_dir)
+    dim0 = D.scd2_init(_extract(spark, base_dir, base)).select(*D.DIM_COLS)
     first = f"{root}/day={base}"
     if not hadoop_path_exists(spark, f"{first}/_SUCCESS"):
-        D.scd2_init(_extract(spark, base_dir, base)).select(*D.DIM_COLS).write.mode("overwrite").parquet(
-            f"{first}/kind=dim")
-    prev = first
-    for i in range(0, len(days), days_per_step):
-        step = days[i:i + days_per_step]
-        cur = f"{root}/day={step[-1]}"
-        if not hadoop_path_exists(spark, f"{cur}/_SUCCESS"):
-            changes = D.latest_per_key_and_load(snaps.where(F.col("dt").isin(step)))
-            merged, rejected = D.scd2_apply(spark.read.schema(schema).parquet(f"{prev}/kind=dim"), changes)
-            both = (merged.select(*D.DIM_COLS, F.lit(None).cast("string").alias("reason"), F.lit("dim").alias("kind"))
-                    .unionByName(rejected.select(*D.DIM_COLS[:-1], F.lit(None).cast("date").alias("end_date"),
-                                                 "reason", F.lit("rejected").alias("kind"))))
-            both.write.mode("overwrite").partitionBy("kind").parquet(cur)
-        prev = cur
-    return prev
+        dim0.write.mode("overwrite").parquet(f"{first}/kind=dim")
+
+    def build(day: str) -> None:
+        cur = f"{root}/day={day}"
+        if hadoop_path_exists(spark, f"{cur}/_SUCCESS"):
+            return
+        upto = snaps.where((F.col("dt") > F.lit(base)) & (F.col("dt") <= F.lit(day)))
+        merged, rejected = D.scd2_apply(dim0, D.latest_per_key_and_load(upto))
+        both = (merged.select(*D.DIM_COLS, F.lit(None).cast("string").alias("reason"), F.lit("dim").alias("kind"))
+                .unionByName(rejected.where(F.col("dt") == F.lit(day))
+                             .select(*D.DIM_COLS[:-1], F.lit(None).cast("date").alias("end_date"),
+                                     "reason", F.lit("rejected").alias("kind"))))
+        both.write.mode("overwrite").partitionBy("kind").parquet(cur)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(build, days))
+    return f"{root}/day={days[-1]}" if days else first
 
 
 def replayed_dimension(spark: SparkSession, base_dir: str, base: str = BASE,
