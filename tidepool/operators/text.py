@@ -35,12 +35,12 @@ def word_count(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def export_by_key(df: DataFrame, key: str, path: str, compression: str | None = "gzip",
                   fmt: str = "parquet", rows_per_task: int = 1_000_000) -> None:
-    """Write one output folder per value of ``key`` (``key=<value>``), compressed.
+    """Write one output folder per value of ``key`` (``key=<value>``), compressed, to a new ``path``.
 
     Each value is spread over tasks in proportion to its row count, so one frequent value
     is written by many tasks rather than one, and no folder receives another value's rows.
     """
-    w = spread_by_key(df, key, rows_per_task).write.mode("overwrite").partitionBy(key)
+    w = spread_by_key(df, key, rows_per_task).write.mode("errorifexists").partitionBy(key)
     if compression:
         w = w.option("compression", compression)
     w.format(fmt).save(path)

@@ -15,7 +15,7 @@ from tidepool.sources.topics import TopicSink, publish
 
 def _store_rejects(spark: SparkSession, rejects: DataFrame, label: str) -> str:
     path = output_dir(spark, f"{label}_rejects")
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -42,7 +42,7 @@ def shop_dim_merge(spark: SparkSession, base_dir: str, base: str = BASE, day: st
     root = output_dir(spark, "shop_dim")
     dim = D.scd2_init(_extract(spark, base_dir, base))
     merged, rejected = D.scd2_merge(dim, _changes(spark, base_dir, day))
-    rejected.write.mode("overwrite").parquet(f"{root}/rejected/dt={day}")
+    rejected.write.mode("errorifexists").parquet(f"{root}/rejected/dt={day}")
     name = unique_name("shop_dim")
     publish_version(spark, merged.select(*D.DIM_COLS), root, name)
     return spark.table(name)

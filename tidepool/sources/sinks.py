@@ -90,8 +90,8 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str, table: str) -
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """Write delimited text (one folder of part files)."""
-    df.write.mode("overwrite").option("header", str(header).lower()).csv(path, sep=sep)
+    """Write delimited text (one folder of part files) to a new ``path``."""
+    df.write.mode("errorifexists").option("header", str(header).lower()).csv(path, sep=sep)
 
 
 def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
