@@ -122,16 +122,30 @@ def merge_stays(stays: DataFrame, keys: tuple[str, ...] = ("user_id", "location"
 
     In start order let ``x = start*60 - (minutes of all earlier stays)``. A stay joins the
     current run exactly when its ``x`` does not exceed the run's first ``x``, and that is
-    the running maximum, so the running maximum of ``x`` names the run: one window pass
-    and one aggregation, no sequential loop.
+    the running maximum, so the running maximum of ``x`` names the run: a prefix sum and a
+    prefix maximum, then one aggregation, with no sequential loop.
+
+    The prefixes are computed per ``(keys, start)`` bucket and stitched with a per-bucket
+    summary (its minute total and its best ``x``), so a key holding a large share of all
+    stays is spread over one task per distinct start.
     """
-    w = Window.partitionBy(*keys).orderBy(start, minutes)
-    before = F.coalesce(F.sum(minutes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    x = stays.withColumn("_x", F.col(start).cast("long") * 60 - before)
-    runs = x.withColumn("_run", F.max("_x").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (runs.groupBy(*keys, "_run")
+    k = list(keys)
+    w = Window.partitionBy(*k, start).orderBy(minutes)
+    local_before = F.coalesce(F.sum(minutes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = stays.withColumn("_lx", F.col(start).cast("long") * 60 - local_before)
+    rows = rows.withColumn("_lmax", F.max("_lx").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = rows.groupBy(*k, start).agg(F.sum(minutes).alias("_bsum"), F.max("_lx").alias("_bmax"))
+    wb = Window.partitionBy(*k).orderBy(start)
+    offset = F.coalesce(F.sum("_bsum").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    summary = summary.withColumn("_off", offset)
+    summary = summary.withColumn("_prior", F.max(F.col("_bmax") - F.col("_off")).over(
+        wb.rowsBetween(Window.unboundedPreceding, -1)))
+    joined = rows.join(summary.select(*k, start, "_off", "_prior"), [*k, start])
+    run = F.greatest(F.col("_lmax") - F.col("_off"), F.coalesce(F.col("_prior"), F.col("_lmax") - F.col("_off")))
+    return (joined.withColumn("_run", run)
+            .groupBy(*k, "_run")
             .agg(F.min(start).alias(start), F.sum(minutes).cast("long").alias(minutes))
-            .select(*keys, start, minutes))
+            .select(*k, start, minutes))
 
 
 def repeat_rows(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
