@@ -86,3 +86,19 @@ def test_graph_vertices_counts_and_unfriend(spark):
     assert left == [(1, 3, 2000), (1, 3, 2000), (3, 3, None)]
     pos = [tuple(r) for r in G.graph_sort_edges(edges.withColumn("since", edges.weight)).orderBy("pos").collect()]
     assert [p[0] for p in pos] == [1, 2, 3, 4, 5] and pos[-1][3] is None
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_dir):
+    from tidepool.plans.registry import JOBS
+    from tests.compare import normalize_rows
+
+    names = ["knn_classify", "global_rank", "sessionize", "graph_sort_edges"]
+    before = {n: normalize_rows([tuple(r) for r in JOBS[n](spark, sf_dir).collect()]) for n in names}
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = {n: normalize_rows([tuple(r) for r in JOBS[n](spark, sf_dir).collect()]) for n in names}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    for n in names:
+        assert before[n] == after[n], n
