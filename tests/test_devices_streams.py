@@ -154,3 +154,21 @@ def test_unfriend_stream_empties_a_bucket(spark):
     write(msgs, 0)
     write(msgs.withColumn("value", F.lit('{"uid": 4, "friend_id": 3}')), 1)
     assert FR.current_edges(spark, start, versions, edges.schema).count() == 0
+
+
+def test_action_counts_over_many_batches(spark, sf_dir):
+    target = tempfile.mkdtemp(prefix="actions-") + "/t"
+    rejects = tempfile.mkdtemp(prefix="actions-rej-")
+
+    def ingest(m):
+        return m.writeStream.foreachBatch(A.ingest_batch_writer(target, rejects))
+
+    _run_in_two_goes(spark, sf_dir, ingest, "user_actions")
+    state, counts = tempfile.mkdtemp(prefix="counts-") + "/s", tempfile.mkdtemp(prefix="counts-") + "/c"
+    ck = tempfile.mkdtemp(prefix="ck-")
+    stream = (spark.readStream.schema(A.EVENT_SCHEMA).option("basePath", target)
+              .option("maxFilesPerTrigger", "5").parquet(target))
+    run_until_drained(stream.writeStream.foreachBatch(A.counts_batch_writer(state, counts)), ck)
+    got = normalize_rows([tuple(r) for r in spark.read.parquet(counts).select("dt", "action", "events", "users").collect()])
+    want = normalize_rows(duck_views(sf_dir).sql(reference_sql("action_counts_stream")).fetchall())
+    assert got == want

@@ -78,7 +78,8 @@ def action_counts_stream(spark: SparkSession, base_dir: str, source: TopicSource
                       output_dir(spark, "user_actions_checkpoint"), source)
     counts = output_dir(spark, "action_counts")
     stream = spark.readStream.schema(A.EVENT_SCHEMA).option("basePath", events).parquet(events)
-    run_until_drained(stream.writeStream.foreachBatch(A.counts_batch_writer(events, counts)),
+    run_until_drained(stream.writeStream.foreachBatch(A.counts_batch_writer(output_dir(spark, "action_counts_state"),
+                                                                            counts)),
                       output_dir(spark, "action_counts_checkpoint"))
     return read_partitioned(spark, counts, A.COUNT_SCHEMA).select("dt", "action", "events", "users")
 

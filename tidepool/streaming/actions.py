@@ -5,7 +5,8 @@ quarantine table with their topic, partition and offset; valid ones are de-dupli
 within the batch and against the days they touch in the target, then appended. A batch
 replayed after a failure therefore adds nothing twice, and redelivered messages (the
 same action at a later offset) are stored once. The counts job streams the ingested
-table and recomputes only the days each batch touches, replacing those partitions.
+table and adds each batch's increments (new events, new distinct users per day and
+action) to the days it touches.
 """
 
 from __future__ import annotations
@@ -88,17 +89,59 @@ def action_counts(events: DataFrame) -> DataFrame:
                                               F.count_distinct("user_id").alias("users"))
 
 
-def counts_batch_writer(events_path: str, counts_path: str):
-    """``foreachBatch`` function recomputing the days a batch of new events touches."""
+PAIR_SCHEMA = StructType([
+    StructField("action", StringType()), StructField("user_id", LongType()),
+    StructField("batch_id", LongType()), StructField("dt", DateType()),
+])
+
+
+def counts_batch_writer(state_root: str, counts_path: str):
+    """``foreachBatch`` function keeping per-day action counts current from new events.
+
+    The ingested table holds each action once, so a batch of its new rows adds its own
+    event counts; its new users are the ``(dt, action, user_id)`` pairs no earlier batch
+    has seen, found by an anti join against the pairs of the days it touches. Pairs and
+    increments are stored under the batch id (a replayed batch replaces its own), and the
+    touched days of the counts table are rewritten from the increments, which are small.
+    Work per batch grows with the batch and the distinct users of its days, not with
+    all events of those days.
+    """
+    pairs_root, inc_root = f"{state_root}/pairs", f"{state_root}/increments"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        days = [r[0] for r in batch.select("dt").distinct().collect()]
-        if not days:
-            return
-        ev = read_events(spark, events_path).where(F.col("dt").isin(days))
-        (action_counts(ev).select("action", "events", "users", "dt").repartition("dt")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dt").parquet(counts_path))
+        ev = batch.select("dt", "action", "user_id").persist()
+        try:
+            days = [r[0] for r in ev.select("dt").distinct().collect()]
+            if not days:
+                return
+            pairs = ev.distinct()
+            if hadoop_path_exists(spark, pairs_root):
+                prior = (spark.read.schema(PAIR_SCHEMA).option("basePath", pairs_root).parquet(pairs_root)
+                         .where(F.col("dt").isin(days) & (F.col("batch_id") < batch_id))
+                         .select("dt", "action", "user_id"))
+                pairs = pairs.join(prior, ["dt", "action", "user_id"], "left_anti")
+            pairs = pairs.persist()
+            (pairs.select("action", "user_id", "dt").repartition("dt").write.mode("overwrite")
+             .partitionBy("dt").parquet(f"{pairs_root}/batch_id={batch_id}"))
+            users = pairs.groupBy("dt", "action").agg(F.count("*").alias("users"))
+            events = ev.groupBy("dt", "action").agg(F.count("*").alias("events"))
+            inc = events.join(users, ["dt", "action"], "left").fillna(0, ["users"])
+            inc.write.mode("overwrite").parquet(f"{inc_root}/batch_id={batch_id}")
+            pairs.unpersist()
+            totals = (spark.read.schema(INC_SCHEMA).parquet(inc_root).where(F.col("dt").isin(days))
+                      .groupBy("dt", "action")
+                      .agg(F.sum("events").cast("long").alias("events"), F.sum("users").cast("long").alias("users")))
+            (totals.select("action", "events", "users", "dt").repartition("dt")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("dt").parquet(counts_path))
+        finally:
+            ev.unpersist()
 
     return write
+
+
+INC_SCHEMA = StructType([
+    StructField("dt", DateType()), StructField("action", StringType()),
+    StructField("events", LongType()), StructField("users", LongType()),
+])
