@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import devices as DV
 from tidepool.plans._common import output_dir, table
+from tidepool.session import ensure_utc
 from tidepool.sources.sinks import read_partitioned
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import TopicSink, TopicSource, stream_topic
@@ -31,7 +32,7 @@ def _topics(base_dir: str) -> TopicSource:
 def stream_redelimit(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
                      sink: TopicSink | None = None, checkpoint: str | None = None) -> DataFrame:
     """Relay ``relay_in`` to an output topic with trailing empty fields dropped and pipes for commas."""
-    table(spark, base_dir, "topic_records")
+    ensure_utc(spark)
     out = sink or TopicSink("relay_out", path=output_dir(spark, "relay_out_topic"))
     msgs = stream_topic(spark, source or _topics(base_dir), "relay_in")
     run_until_drained(R.relay_writer(msgs, out), checkpoint or output_dir(spark, "relay_checkpoint"))
@@ -45,7 +46,7 @@ def stream_vehicle_positions(spark: SparkSession, base_dir: str, source: TopicSo
     The table here is a Parquet folder with one partition per batch; ``VH.JdbcTable``
     gives the same replace-per-batch behaviour on a database reached over JDBC.
     """
-    table(spark, base_dir, "topic_records")
+    ensure_utc(spark)
     target = VH.FolderTable(output_dir(spark, "vehicle_positions"))
     quarantine = output_dir(spark, "vehicle_positions_rejects")
     msgs = stream_topic(spark, source or _topics(base_dir), "bus_info")
@@ -63,7 +64,7 @@ def run_action_ingest(spark: SparkSession, base_dir: str, target: str, quarantin
 
 def ingest_action_events(spark: SparkSession, base_dir: str, source: TopicSource | None = None) -> DataFrame:
     """User actions parsed into a day-partitioned table, each distinct action once."""
-    table(spark, base_dir, "topic_records")
+    ensure_utc(spark)
     target = output_dir(spark, "user_actions")
     run_action_ingest(spark, base_dir, target, output_dir(spark, "user_actions_rejects"),
                       output_dir(spark, "user_actions_checkpoint"), source)
@@ -72,7 +73,7 @@ def ingest_action_events(spark: SparkSession, base_dir: str, source: TopicSource
 
 def action_counts_stream(spark: SparkSession, base_dir: str, source: TopicSource | None = None) -> DataFrame:
     """Running events and distinct users per day and action, from the ingested action table."""
-    table(spark, base_dir, "topic_records")
+    ensure_utc(spark)
     events = output_dir(spark, "user_actions")
     run_action_ingest(spark, base_dir, events, output_dir(spark, "user_actions_rejects"),
                       output_dir(spark, "user_actions_checkpoint"), source)
@@ -93,7 +94,7 @@ def heartbeat_liveness(spark: SparkSession, base_dir: str, timeout_s: float = 5)
 def stream_liveness(spark: SparkSession, base_dir: str, timeout_s: float = 5,
                     source: TopicSource | None = None, checkpoint: str | None = None) -> DataFrame:
     """Device liveness kept current from the heartbeat topic as a stream."""
-    table(spark, base_dir, "topic_records")
+    ensure_utc(spark)
     state_root = output_dir(spark, "liveness_state")
     msgs = stream_topic(spark, source or _topics(base_dir), "device_heartbeat")
     writer = msgs.writeStream.foreachBatch(LV.liveness_batch_writer(state_root, timeout_s))
@@ -104,6 +105,7 @@ def stream_liveness(spark: SparkSession, base_dir: str, timeout_s: float = 5,
 def unfriend_stream(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
                     checkpoint: str | None = None) -> DataFrame:
     """Friend edges after applying the delete topic as a stream, one edge version per batch."""
+    ensure_utc(spark)
     edges = read_table(spark, base_dir, "friend_edges")
     start = f"{base_dir.rstrip('/')}/friend_edges.parquet"
     versions = output_dir(spark, "friend_edges_versions")
