@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontaminate, exact_dedup, language_id, line_dedup, source_mix
+from tidepool.llm import decontaminate, exact_dedup, language_id, line_dedup, ngram_join, source_mix
 from tidepool.sources.tables import read_table
 
 
@@ -43,3 +43,9 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the document that stays among those of identical text."""
     return exact_dedup.dedup_exact(spark, f"{base_dir.rstrip('/')}/documents.parquet")
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: links are 85 % of shared four-word runs or more."""
+    found = ngram_join.near_duplicate_groups(read_table(spark, base_dir, "documents"), size=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
