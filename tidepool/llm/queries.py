@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontaminate, exact_dedup, language_id, line_dedup, ngram_join, source_mix
+from tidepool.llm import decontaminate, exact_dedup, hidden_markov, language_id, line_dedup, ngram_join, source_mix
 from tidepool.sources.tables import read_table
 
 
@@ -49,3 +49,11 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document: links are 85 % of shared four-word runs or more."""
     found = ngram_join.near_duplicate_groups(read_table(spark, base_dir, "documents"), size=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model learned from nine of ten documents."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = _part("doc_id", 10) == 0
+    found = hidden_markov.train_and_score(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
