@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontaminate, exact_dedup, hidden_markov, language_id, line_dedup, ngram_join, source_mix
+from tidepool.llm import decontaminate, exact_dedup, hidden_markov, language_id, line_dedup, ngram_join
+from tidepool.llm import personal_data as personal_data_scan
+from tidepool.llm import secret_scan, source_mix
 from tidepool.sources.tables import read_table
 
 
@@ -57,3 +59,31 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = _part("doc_id", 10) == 0
     found = hidden_markov.train_and_score(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def _listed(spans):
+    """``kind:start:end`` of every span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(spans, kind: str):
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The secrets in every document: pattern matches, and strings that look random to the Markov models."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.labelled_strings(docs))).drop("text")
+    matched = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select("doc_id", *[_count("secrets", k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+                        F.sha2(_listed(matched), 256).alias("base_sha256"), _listed("secrets").alias("spans"),
+                        _count("secrets", secret_scan.RANDOM).alias("n_random"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The personal data in every document, and the words next to it that give it away."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = personal_data_scan.find_personal_data(docs)
+    return found.select("doc_id", *[_count("entities", k).alias(f"n_{k}") for k in personal_data_scan.KINDS],
+                        F.sha2(_listed("entities"), 256).alias("base_sha256"),
+                        _listed(F.concat("entities", "terms")).alias("spans"), F.size("terms").cast("long").alias("n_terms"))
