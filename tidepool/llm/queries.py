@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontaminate, exact_dedup, hidden_markov, language_id, line_dedup, ngram_join
+from tidepool.llm import decontaminate, exact_dedup, hidden_markov, html_extract, labelled_pages, language_id, \
+    line_dedup, ngram_join
 from tidepool.llm import personal_data as personal_data_scan
 from tidepool.llm import secret_scan, source_mix
 from tidepool.sources.tables import read_table
@@ -87,3 +88,10 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", *[_count("entities", k).alias(f"n_{k}") for k in personal_data_scan.KINDS],
                         F.sha2(_listed("entities"), 256).alias("base_sha256"),
                         _listed(F.concat("entities", "terms")).alias("spans"), F.size("terms").cast("long").alias("n_terms"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    labelled = spark.createDataFrame([(p,) for p in labelled_pages.labelled_pages()], "html string")
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
+    return html_extract.extract(pages, html_extract.train(labelled))
