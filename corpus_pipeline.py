@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontaminate, language_id, line_dedup, source_mix
+from tidepool.llm import decontaminate, language_id, line_dedup, ngram_join, source_mix
 from tidepool.sources.sinks import materialize
 from tidepool.sources.tables import read_table
 
@@ -33,6 +33,11 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return _with_text(docs, line_dedup.drop_boilerplate(docs, site="source"), "text")
 
 
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group linked by 80 % or more of shared five-word runs."""
+    return ngram_join.keep_one_per_group(docs)
+
+
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out; drop documents that consist of them for the larger part."""
     found = decontaminate.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
@@ -47,6 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language", keep_known_languages),
     ("site lines", drop_site_lines),
+    ("near duplicates", keep_one_of_near_duplicates),
     ("benchmark", drop_benchmark_passages),
     ("mix", mix),
 ]
