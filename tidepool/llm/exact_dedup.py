@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from tidepool.session import fresh_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Otherwise every state partition reserves several megabytes of disk, however small it is.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def _content(text: str) -> Column:
@@ -41,13 +45,15 @@ def update_state(spark: SparkSession, path: str, state_dir: str, key: str = "doc
     entries = (rows.select(F.sha2(_content(text), 256).alias("text_sha256"),
                            F.struct(F.col(key).alias("id"), _locator().alias("at")).alias("keep"))
                .groupBy("text_sha256").agg(F.max("keep").alias("keep"), F.count("*").alias("group_size")))
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (entries.writeStream.outputMode("update").format("noop").option("checkpointLocation", state_dir)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     state = spark.read.format("statestore").load(state_dir)
     return state.select("key.text_sha256", F.col("value.max.id").alias("keep_id"),
                         F.col("value.max.at").alias("keep_at"), F.col("value.count").alias("group_size"))

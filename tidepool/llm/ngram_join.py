@@ -8,8 +8,8 @@ neighbouring sizes can reach the threshold; for those, hashed bitmap signatures
 overlap from above, and what passes is decided by intersecting the sorted shingle arrays.
 
 A tile isn't expanded into all its pairs. Every set is first compared with one hub of its
-tile, then with a second one; pairs are formed only between sets that are still in different
-groups after that.
+tile, then with a second one. Tiles that still hold several groups are compared in blocks of
+bitmaps, and only pairs of different groups that may reach the threshold become rows.
 """
 
 from __future__ import annotations
@@ -54,23 +54,28 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
 
 
 def bitmap(values: np.ndarray) -> bytes:
-    """Parity bitmap of about one bit a shingle: each shingle flips the bit its hash names."""
-    bits = 1 << max(6, int(len(values) - 1).bit_length())
+    """Parity bitmap of two to four bits a shingle: each shingle flips the bit its hash names."""
+    bits = 1 << max(6, int(2 * len(values) - 1).bit_length())
     flips = np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
 
 
-def overlap_bound(size_a: int, size_b: int, bits_a: bytes, bits_b: bytes) -> int:
-    """No two sets with these sizes and bitmaps share more elements than this."""
-    a, b = np.frombuffer(bits_a, np.uint8), np.frombuffer(bits_b, np.uint8)
-    while len(a) > len(b):  # halves fold onto each other, as hashes are taken modulo the length
-        a = a[:len(a) // 2] ^ a[len(a) // 2:]
-    while len(b) > len(a):
-        b = b[:len(b) // 2] ^ b[len(b) // 2:]
-    return (size_a + size_b - int(np.bitwise_count(a ^ b).sum())) // 2
+def _fold(bits: np.ndarray, width: int) -> np.ndarray:
+    """Bitmaps (rows of bytes) shortened to ``width`` bytes; halves fold as hashes are taken modulo the length."""
+    while bits.shape[-1] > width:
+        half = bits.shape[-1] // 2
+        bits = bits[..., :half] ^ bits[..., half:]
+    return bits
 
 
-def is_linked(shared: int, size_a: int, size_b: int, percent: int) -> bool:
+def overlap_bound(size_a, size_b, bits_a: np.ndarray, bits_b: np.ndarray):
+    """No two sets with these sizes and bitmaps share more elements than this; ``b`` may be many sets."""
+    width = min(bits_a.shape[-1], bits_b.shape[-1])
+    differing = np.bitwise_count(_fold(bits_a, width) ^ _fold(bits_b, width)).sum(axis=-1, dtype=np.int64)
+    return (size_a + size_b - differing) // 2
+
+
+def is_linked(shared, size_a, size_b, percent: int):
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
@@ -121,7 +126,8 @@ def _could_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(*(batch.column(c).to_pylist() for c in ("n_a", "n_b", "bits_a", "bits_b")))
-            passed = pa.array([is_linked(overlap_bound(*row), row[0], row[1], percent) for row in rows], pa.bool_())
+            passed = pa.array([bool(is_linked(overlap_bound(a, b, np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)),
+                                              a, b, percent)) for a, b, x, y in rows], pa.bool_())
             yield batch.select(["a", "b"]).filter(passed)
 
     near = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
@@ -182,20 +188,59 @@ def _row_keys(key: str, text: str) -> dict[str, Column]:
             "row_2": F.xxhash64(F.lit(1), F.col(f"`{text}`"), F.col(f"`{key}`"))}
 
 
-def _candidates(tiles: DataFrame, groups: DataFrame | None, hub: str | None) -> DataFrame:
-    """Pairs of sets that share a tile but no group yet: each with the tile's hub, or without one all."""
-    if groups is None:
-        return tiles.select(F.col("set_id").alias("a"), F.col(hub).alias("b")).where("a != b").distinct()
+def _open_tiles(tiles: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of tiles that hold several groups, with each member's ``root`` and the tile's size ``n``."""
     placed = tiles.join(groups, tiles["set_id"] == groups["node"], "left") \
                   .withColumn("root", F.coalesce("root", "set_id")).drop("node")
-    mixed = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-                  .where("low != high").select("tile")
-    placed = materialize(placed.join(mixed, "tile"), "open-tiles")
-    other = placed.select("tile", F.col("set_id").alias("b"), F.col("root").alias("root_b"))
-    if hub:
-        other = other.join(placed.select("tile", F.col(hub).alias("b")).distinct(), ["tile", "b"])
-    pairs = placed.join(other, "tile").where("root != root_b" if hub else "root != root_b and set_id > b")
-    return pairs.select(F.col("set_id").alias("a"), "b").distinct()
+    several = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")) \
+                    .where("low != high").select("tile", "n")
+    return materialize(placed.join(several, "tile"), "open-tiles")
+
+
+def _second_hub_pairs(placed: DataFrame) -> DataFrame:
+    hubs = placed.where("set_id = second").select("tile", F.col("root").alias("hub_root"))
+    return placed.join(hubs, "tile").where("root != hub_root").select(F.col("set_id").alias("a"), F.col("second").alias("b"))
+
+
+def _near_in_blocks(left: list[dict], right: list[dict], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of sets from two blocks that are in different groups and that bitmaps don't rule out."""
+    def by_width(block: list[dict]) -> dict[int, tuple]:
+        widths: dict[int, list] = {}
+        for s in block:
+            widths.setdefault(len(s["bits"]), []).append(s)
+        return {w: (np.array([s["set_id"] for s in own]), np.array([s["root"] for s in own]),
+                    np.array([s["n_shingles"] for s in own]), np.frombuffer(b"".join(s["bits"] for s in own), np.uint8).reshape(-1, w))
+                for w, own in widths.items()}
+
+    others = by_width(right)
+    for width_a, (ids_a, roots_a, sizes_a, bits_a) in by_width(left).items():
+        for width_b, (ids_b, roots_b, sizes_b, bits_b) in others.items():
+            if 100 * min(sizes_a.max(), sizes_b.max()) < percent * max(sizes_a.min(), sizes_b.min()):
+                continue
+            folded = _fold(bits_b, min(width_a, width_b))
+            for set_id, root, size, bits in zip(ids_a, roots_a, sizes_a, bits_a):
+                near = (roots_b != root) & is_linked(overlap_bound(size, sizes_b, bits, folded), size, sizes_b, percent)
+                for other in ids_b[near]:
+                    yield max(int(set_id), int(other)), min(int(set_id), int(other))
+
+
+def _block_pairs(placed: DataFrame, sets: DataFrame, percent: int, block: int = 512) -> DataFrame:
+    """All pairs ``(a, b)`` of open tiles that may link, found by comparing the tiles block by block."""
+    member = F.struct("set_id", "root", "n_shingles", "bits")
+    blocks = materialize(placed.join(sets.select("set_id", "n_shingles", "bits"), "set_id")
+                         .groupBy("tile", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / block)).alias("part"))
+                         .agg(F.collect_list(member).alias("members")), "blocks")
+    other = blocks.select("tile", F.col("part").alias("other_part"), F.col("members").alias("others"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: set[tuple[int, int]] = set()
+            for left, right in zip(batch.column(0), batch.column(1)):
+                found.update(_near_in_blocks(left.as_py(), right.as_py(), percent))
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return (blocks.join(other, "tile").where("part <= other_part").select("members", "others")
+            .mapInArrow(compare, "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
@@ -219,9 +264,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.count("*").alias("n")).where("n > 1")
     tiles = materialize(members.join(hubs.select("tile", "hub", F.col("second").bitwiseXOR(F.col("tile")).alias("second")),
                                      "tile"), "tiles")
-    groups, links = None, None
-    for hub in ("hub", "second", None):
-        pairs = materialize(_could_link(_candidates(tiles, groups, hub), sets, percent), "candidates")
+    groups = sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).where("false")
+    links = None
+    for step in ("hub", "second", "blocks"):
+        if step == "hub":
+            pairs = tiles.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).where("a != b")
+        else:
+            placed = _open_tiles(tiles, groups)
+            pairs = _second_hub_pairs(placed) if step == "second" else _block_pairs(placed, sets, percent)
+        if step != "blocks":
+            pairs = _could_link(pairs.distinct(), sets, percent)
+        pairs = materialize(pairs, "candidates")
         if pairs.isEmpty():
             continue
         involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -231,8 +284,6 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         found = materialize(_linked(pairs, texts, size, percent), "links")
         links = found if links is None else links.union(found)
         groups = smallest_reachable(links)
-    if groups is None:
-        groups = sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).where("false")
     rooted = sets.select("set_id", "id").join(groups, F.col("set_id") == F.col("node"), "left") \
                  .select("set_id", "id", F.coalesce("root", "set_id").alias("root"))
     least = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
