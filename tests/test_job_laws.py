@@ -50,7 +50,7 @@ def test_export_by_key_one_gzip_folder_per_language(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     assert back.exceptAll(docs).count() == 0 and docs.exceptAll(back).count() == 0
     langs = {r.lang for r in docs.select("lang").distinct().collect()}
-    folders = {n for n in os.listdir(dest) if n.startswith("lang=")}
+    folders = {n for n in os.listdir(dest) if n.startswith("export_key=")}
     assert len(folders) == len(langs)
     for folder in folders:
         files = [f for f in os.listdir(os.path.join(dest, folder)) if f.endswith(".parquet")]
@@ -58,7 +58,7 @@ def test_export_by_key_one_gzip_folder_per_language(spark, odd_dir):
         value = folder.split("=", 1)[1]
         got = {v for f in files
                for v in pq.ParquetFile(os.path.join(dest, folder, f)).read(columns=["doc_id"]).column(0).to_pylist()}
-        want_lang = None if value == "__HIVE_DEFAULT_PARTITION__" else value
+        want_lang = None if value == "none" else value[1:]
         want = {r.doc_id for r in docs.where(F.col("lang").eqNullSafe(F.lit(want_lang))).collect()}
         assert got == want
 

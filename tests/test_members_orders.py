@@ -97,7 +97,7 @@ def test_day_by_day_merge_equals_one_pass(spark):
         dim, _ = D.scd2_merge(dim, D.latest_per_key(snaps.where(F.col("dt") == d)))
         dim = spark.createDataFrame(dim.collect(), dim.schema)
     one, _ = D.scd2_apply(D.scd2_init(snaps.where(F.col("dt") == "2024-03-01")),
-                          D.latest_per_key_and_load(snaps.where(F.col("dt") > "2024-03-01")))
+                          D.latest_per_key(snaps.where(F.col("dt") > "2024-03-01"), load="dt"))
     def key(df):
         return sorted((r.shopid, r.start_date, r.end_date, r.areaid) for r in df.collect())
 

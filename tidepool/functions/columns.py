@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four dotted groups of one to three decimal digits.
-_IPV4_SHAPE = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_IPV4_SHAPE = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
 def field(parts: Column, i: int) -> Column:
@@ -49,7 +49,7 @@ def minutes_between(later: Column, earlier: Column) -> Column:
 
 def strip_blanks(s: Column) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(s, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(s, r"^[ \t]+|[ \t]+\z", "")
 
 
 def utc_day_start(day: _dt.date) -> Column:

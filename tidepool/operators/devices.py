@@ -140,3 +140,26 @@ def liveness_from_runs(state: DataFrame) -> DataFrame:
     registered = F.col("_r").isNotNull()
     return per.select("device", F.when(registered, F.col("_first_end")).alias("last_seen"),
                       (registered & (F.col("_runs") == 1)).alias("registered"), "last_report")
+
+
+def offset_ranges(messages: DataFrame, span: int = 100_000) -> DataFrame:
+    """``(topic, partition, first_offset, last_offset, messages, missing_before)`` per unbroken range.
+
+    Offsets are chained inside spans of ``span`` numbers first, which splits a busy partition
+    over tasks; the spans' ranges, few unless many messages are lost, are then joined up.
+    """
+    part = ["topic", "partition"]
+    chunk = F.floor(F.col("offset") / span)
+    inside = Window.partitionBy(*part, "chunk").orderBy("offset")
+    rows = messages.select(*part, "offset").withColumn("chunk", chunk)
+    short = (rows.withColumn("run", F.col("offset") - F.row_number().over(inside)).groupBy(*part, "chunk", "run")
+             .agg(F.min("offset").alias("first"), F.max("offset").alias("last")))
+    along = Window.partitionBy(*part).orderBy("first")
+    opened = short.withColumn("before", F.lag("last").over(along))
+    opens = F.col("before").isNull() | (F.col("first") != F.col("before") + 1)
+    joined = opened.withColumn("range", F.sum(opens.cast("int")).over(along))
+    return joined.groupBy(*part, "range").agg(
+        F.min("first").alias("first_offset"), F.max("last").alias("last_offset"),
+        F.sum(F.col("last") - F.col("first") + 1).alias("messages"),
+        F.coalesce(F.max(F.when(opens, F.col("first") - F.col("before") - 1)), F.lit(0)).cast("long").alias("missing_before")
+    ).drop("range")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 OPEN_END = _dt.date(9999, 12, 31)
 SHOP_ATTRS = ["shopid", "userid", "areaid", "shopname", "shoplevel", "status", "createtime", "modifytime"]
+TIES = ["createtime", "shopname", "areaid", "shoplevel", "status", "userid"]
 DIM_COLS = SHOP_ATTRS + ["start_date", "end_date"]
 
 
@@ -24,31 +25,19 @@ def version_date(created: Column, modified: Column) -> Column:
     return F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
 
 
-def latest_per_key(rows: DataFrame, key: str = "shopid", attrs: list[str] | None = None,
-                   created: str = "createtime", modified: str = "modifytime") -> DataFrame:
-    """One row per key: greatest version date, then modify time (missing lowest), then the
-    remaining attributes; exact repeats collapse.
+def latest_per_key(rows: DataFrame, key: str = "shopid", load: str | None = None) -> DataFrame:
+    """One row per key (and ``load`` value, if given), with its ``start_date``.
 
-    It is a single ``max`` over a struct, a partial aggregation, so a key with many rows
-    is reduced before the shuffle.
+    The row with the greatest version date stays, then the greatest modify time (missing
+    lowest), then the greatest of ``TIES`` in their order; exact repeats collapse. It is a
+    single ``max`` over a struct, a partial aggregation, so a key with many rows is reduced
+    before the shuffle.
     """
-    attrs = attrs or SHOP_ATTRS
-    rest = [c for c in attrs if c not in (key, modified, created)]
-    order = [version_date(F.col(created), F.col(modified)).alias("start_date"),
-             F.col(modified), F.col(created)] + [F.col(c) for c in rest]
-    best = rows.groupBy(key).agg(F.max(F.struct(*order)).alias("_v"))
-    return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in [modified, created] + rest + ["start_date"]]) \
-        .select(*attrs, "start_date")
-
-
-def latest_per_key_and_load(rows: DataFrame, key: str = "shopid", load: str = "dt") -> DataFrame:
-    """``latest_per_key`` within each load: one change per key and load, keeping ``load``."""
-    attrs = SHOP_ATTRS
-    rest = [c for c in attrs if c not in (key, "modifytime", "createtime")]
-    order = [version_date(F.col("createtime"), F.col("modifytime")).alias("start_date"),
-             F.col("modifytime"), F.col("createtime")] + [F.col(c) for c in rest]
-    best = rows.groupBy(key, load).agg(F.max(F.struct(*order)).alias("_v"))
-    return best.select(key, load, *[F.col(f"_v.{c}").alias(c) for c in ["modifytime", "createtime"] + rest + ["start_date"]])
+    order = [version_date(F.col("createtime"), F.col("modifytime")).alias("start_date"), F.col("modifytime"),
+             *[F.col(c) for c in TIES]]
+    keys = [key, *([load] if load else [])]
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_v"))
+    return best.select(*keys, "_v.*").select(*SHOP_ATTRS, "start_date", *keys[1:])
 
 
 def scd2_init(snapshot: DataFrame, key: str = "shopid") -> DataFrame:

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import work_root
+
 _MICROS_PER_MINUTE = 60_000_000
 
 
@@ -190,6 +192,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos",
     output rather than rescanning. Only one count per partition reaches the driver side.
     """
     spark = df.sparkSession
+    work_root(spark)  # sets the checkpoint folder where the session has none yet
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = F.rand(seed)
     keyed = df.withColumn("_tie", tie)

@@ -27,6 +27,7 @@ JOBS = {
     "shop_order_totals": orders.shop_order_totals,
     "consecutive_runs": orders.consecutive_runs,
     "date_segments": orders.date_segments,
+    "order_revisions": orders.order_revisions,
     "sessionize": sequences.sessionize,
     "session_stats": sequences.session_stats,
     "price_peaks_troughs": sequences.price_peaks_troughs,
@@ -68,6 +69,8 @@ JOBS = {
     "heartbeat_liveness": streams.heartbeat_liveness,
     "stream_liveness": streams.stream_liveness,
     "unfriend_stream": streams.unfriend_stream,
+    "stream_batch_counts": streams.stream_batch_counts,
+    "topic_offset_ranges": streams.topic_offset_ranges,
     "member_retention": members.member_retention,
     "log_rejects_summary": logs.log_rejects_summary,
 }

@@ -24,26 +24,30 @@ def _changes(spark: SparkSession, base_dir: str, day: str) -> DataFrame:
     return D.latest_per_key(_extract(spark, base_dir, day))
 
 
-def shop_dim_init(spark: SparkSession, base_dir: str, day: str = BASE) -> DataFrame:
+def shop_dim_init(spark: SparkSession, base_dir: str, day: str = BASE, name: str | None = None) -> DataFrame:
     """First load: one open version per shop from the day's full extract, stored as the
-    current dimension table."""
+    current dimension table ``name`` (a new one if not given)."""
     dim = D.scd2_init(_extract(spark, base_dir, day))
-    name = unique_name("shop_dim")
+    name = name or unique_name("shop_dim")
     publish_version(spark, dim.select(*D.DIM_COLS), output_dir(spark, "shop_dim"), name)
     return spark.table(name)
 
 
-def shop_dim_merge(spark: SparkSession, base_dir: str, base: str = BASE, day: str = "2024-03-02") -> DataFrame:
-    """Daily upsert: apply ``day``'s changes to the dimension first loaded on ``base``.
+def shop_dim_merge(spark: SparkSession, base_dir: str, base: str = BASE, day: str = "2024-03-02",
+                   name: str | None = None) -> DataFrame:
+    """Daily upsert: apply ``day``'s changes to the dimension table ``name``.
+
+    Without a stored table of that name the dimension is first loaded from ``base``.
 
     The new state is written as a new version and then made the current table; rejected
     changes are stored next to it with their reason.
     """
     root = output_dir(spark, "shop_dim")
-    dim = D.scd2_init(_extract(spark, base_dir, base))
+    stored = name is not None and spark.catalog.tableExists(name)
+    dim = spark.table(name) if stored else D.scd2_init(_extract(spark, base_dir, base))
     merged, rejected = D.scd2_merge(dim, _changes(spark, base_dir, day))
     rejected.write.mode("errorifexists").parquet(f"{root}/rejected/dt={day}")
-    name = unique_name("shop_dim")
+    name = name or unique_name("shop_dim")
     publish_version(spark, merged.select(*D.DIM_COLS), root, name)
     return spark.table(name)
 
@@ -80,7 +84,7 @@ def replay(spark: SparkSession, base_dir: str, base: str = BASE, through: str =
         if hadoop_path_exists(spark, f"{cur}/_SUCCESS"):
             return
         upto = snaps.where((F.col("dt") > F.lit(base)) & (F.col("dt") <= F.lit(day)))
-        merged, rejected = D.scd2_apply(dim0, D.latest_per_key_and_load(upto))
+        merged, rejected = D.scd2_apply(dim0, D.latest_per_key(upto, load="dt"))
         both = (merged.select(*D.DIM_COLS, F.lit(None).cast("string").alias("reason"), F.lit("dim").alias("kind"))
                 .unionByName(rejected.where(F.col("dt") == F.lit(day))
                              .select(*D.DIM_COLS[:-1], F.lit(None).cast("date").alias("end_date"),
@@ -98,7 +102,7 @@ def replayed_dimension(spark: SparkSession, base_dir: str, base: str = BASE,
     snaps = table(spark, base_dir, "shop_snapshots")
     dim0 = D.scd2_init(_extract(spark, base_dir, base)).select(*D.DIM_COLS)
     later = snaps.where((F.col("dt") > F.lit(base)) & (F.col("dt") <= F.lit(through)))
-    merged, _ = D.scd2_apply(dim0, D.latest_per_key_and_load(later))
+    merged, _ = D.scd2_apply(dim0, D.latest_per_key(later, load="dt"))
     return merged.select(*D.DIM_COLS)
 
 
@@ -109,11 +113,16 @@ def shop_dim_replay(spark: SparkSession, base_dir: str, base: str = BASE, throug
     return spark.read.schema(schema).parquet(f"{final}/kind=dim").select(*D.DIM_COLS)
 
 
-def shop_dim_rollback(spark: SparkSession, base_dir: str, to_date: _dt.date | str = "2024-04-15") -> DataFrame:
-    """The replayed dimension rolled back to the end of ``to_date``, stored as the current table."""
-    dim = replayed_dimension(spark, base_dir)
+def shop_dim_rollback(spark: SparkSession, base_dir: str, to_date: _dt.date | str = "2024-04-15",
+                      name: str | None = None) -> DataFrame:
+    """The dimension rolled back to the end of ``to_date`` and stored as the current table ``name``.
+
+    Without a stored table of that name the replayed dimension is rolled back.
+    """
+    stored = name is not None and spark.catalog.tableExists(name)
+    dim = spark.table(name) if stored else replayed_dimension(spark, base_dir)
     rolled = D.scd2_rollback(dim, as_date(to_date))
-    name = unique_name("shop_dim")
+    name = name or unique_name("shop_dim")
     publish_version(spark, rolled, output_dir(spark, "shop_dim_rollback"), name)
     return spark.table(name)
 

@@ -38,7 +38,7 @@ def valid_integers(lines: DataFrame) -> DataFrame:
     """Integers of the ``numbers/`` files: blanks stripped, 64-bit decimal integers only."""
     text = strip_blanks(F.col("value"))
     nums = lines.where(F.col("file").startswith("numbers/")).select(text.alias("t"))
-    return (nums.where(F.col("t").rlike(r"^-?[0-9]+$"))
+    return (nums.where(F.col("t").rlike(r"^-?[0-9]+\z"))
             .select(F.col("t").try_cast("long").alias("value"))
             .where(F.col("value").isNotNull()))
 

@@ -3,7 +3,11 @@
 Each stream job reads its topic from the earliest offset, drains it with an
 available-now trigger into its sink and returns what the sink holds. Pointed at a
 broker (``TopicSource(servers=...)``) and given a processing-time trigger, the same
-writers run as long-lived services; their checkpoints make them resumable.
+writers run as long-lived services.
+
+A job keeps its sink, state, rejects and checkpoint under one ``root``. Called again with
+the same ``root`` it continues after the last committed batch and returns the whole result;
+without one, each call starts afresh in a new folder.
 """
 
 from __future__ import annotations
@@ -14,9 +18,9 @@ from pyspark.sql import functions as F
 from tidepool.operators import devices as DV
 from tidepool.plans._common import output_dir, table
 from tidepool.session import ensure_utc
-from tidepool.sources.sinks import read_partitioned
+from tidepool.sources.sinks import hadoop_path_exists, read_partitioned
 from tidepool.sources.tables import read_table
-from tidepool.sources.topics import TopicSink, TopicSource, stream_topic
+from tidepool.sources.topics import TopicSink, TopicSource, stream_messages, stream_topic
 from tidepool.streaming import actions as A
 from tidepool.streaming import friends as FR
 from tidepool.streaming import liveness as LV
@@ -30,58 +34,70 @@ def _topics(base_dir: str) -> TopicSource:
 
 
 def stream_redelimit(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
-                     sink: TopicSink | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Relay ``relay_in`` to an output topic with trailing empty fields dropped and pipes for commas."""
+                     sink: TopicSink | None = None, root: str | None = None) -> DataFrame:
+    """Relay ``relay_in`` to an output topic with trailing empty fields dropped and pipes for commas.
+
+    Returns the stored output messages; a broker's topic is written but not read back.
+    """
     ensure_utc(spark)
-    out = sink or TopicSink("relay_out", path=output_dir(spark, "relay_out_topic"))
+    root = root or output_dir(spark, "relay")
+    out = sink or TopicSink("relay_out", path=f"{root}/topic")
     msgs = stream_topic(spark, source or _topics(base_dir), "relay_in")
-    run_until_drained(R.relay_writer(msgs, out), checkpoint or output_dir(spark, "relay_checkpoint"))
-    return spark.read.parquet(out.path).select("partition", "offset", "value")
+    run_until_drained(R.relay_writer(msgs, out), f"{root}/checkpoint")
+    relayed = "partition int, offset long, value string"
+    if out.servers or not hadoop_path_exists(spark, out.path):
+        return spark.createDataFrame([], relayed)
+    return spark.read.schema(relayed).parquet(out.path)
 
 
 def stream_vehicle_positions(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
-                             checkpoint: str | None = None) -> DataFrame:
+                             root: str | None = None) -> DataFrame:
     """Append ``(partition, offset, deploy_num, plate_num, lglat)`` of valid bus messages to a table.
 
     The table here is a Parquet folder with one partition per batch; ``VH.JdbcTable``
     gives the same replace-per-batch behaviour on a database reached over JDBC.
     """
     ensure_utc(spark)
-    target = VH.FolderTable(output_dir(spark, "vehicle_positions"))
-    quarantine = output_dir(spark, "vehicle_positions_rejects")
+    root = root or output_dir(spark, "vehicle_positions")
+    target = VH.FolderTable(f"{root}/table")
     msgs = stream_topic(spark, source or _topics(base_dir), "bus_info")
-    writer = msgs.writeStream.foreachBatch(VH.positions_batch_writer(target, quarantine))
-    run_until_drained(writer, checkpoint or output_dir(spark, "vehicle_checkpoint"))
-    return spark.read.parquet(target.path).select("partition", "offset", "deploy_num", "plate_num", "lglat")
+    writer = msgs.writeStream.foreachBatch(VH.positions_batch_writer(target, f"{root}/rejects"))
+    run_until_drained(writer, f"{root}/checkpoint")
+    columns = "partition int, offset long, deploy_num string, plate_num string, lglat string"
+    if not hadoop_path_exists(spark, target.path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(f"{target.path}/batch_id=*")
 
 
-def run_action_ingest(spark: SparkSession, base_dir: str, target: str, quarantine: str, checkpoint: str,
-                      source: TopicSource | None = None) -> None:
+def _ingest_actions(spark: SparkSession, base_dir: str, root: str, source: TopicSource | None) -> str:
+    """Drain the action topic into ``<root>/events`` and return that folder."""
     msgs = stream_topic(spark, source or _topics(base_dir), "user_actions")
-    writer = msgs.writeStream.foreachBatch(A.ingest_batch_writer(target, quarantine))
-    run_until_drained(writer, checkpoint)
+    writer = msgs.writeStream.foreachBatch(A.ingest_batch_writer(f"{root}/events", f"{root}/rejects"))
+    run_until_drained(writer, f"{root}/ingest-checkpoint")
+    return f"{root}/events"
 
 
-def ingest_action_events(spark: SparkSession, base_dir: str, source: TopicSource | None = None) -> DataFrame:
+def ingest_action_events(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
+                         root: str | None = None) -> DataFrame:
     """User actions parsed into a day-partitioned table, each distinct action once."""
     ensure_utc(spark)
-    target = output_dir(spark, "user_actions")
-    run_action_ingest(spark, base_dir, target, output_dir(spark, "user_actions_rejects"),
-                      output_dir(spark, "user_actions_checkpoint"), source)
+    target = _ingest_actions(spark, base_dir, root or output_dir(spark, "user_actions"), source)
+    if not hadoop_path_exists(spark, target):
+        return spark.createDataFrame([], A.EVENT_SCHEMA)
     return read_partitioned(spark, target, A.EVENT_SCHEMA).select(*[f.name for f in A.EVENT_SCHEMA])
 
 
-def action_counts_stream(spark: SparkSession, base_dir: str, source: TopicSource | None = None) -> DataFrame:
+def action_counts_stream(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
+                         root: str | None = None) -> DataFrame:
     """Running events and distinct users per day and action, from the ingested action table."""
     ensure_utc(spark)
-    events = output_dir(spark, "user_actions")
-    run_action_ingest(spark, base_dir, events, output_dir(spark, "user_actions_rejects"),
-                      output_dir(spark, "user_actions_checkpoint"), source)
-    counts = output_dir(spark, "action_counts")
+    root = root or output_dir(spark, "action_counts")
+    events, counts = _ingest_actions(spark, base_dir, root, source), f"{root}/counts"
+    if not hadoop_path_exists(spark, events):
+        return spark.createDataFrame([], "dt date, action string, events long, users long")
     stream = spark.readStream.schema(A.EVENT_SCHEMA).option("basePath", events).parquet(events)
-    run_until_drained(stream.writeStream.foreachBatch(A.counts_batch_writer(output_dir(spark, "action_counts_state"),
-                                                                            counts)),
-                      output_dir(spark, "action_counts_checkpoint"))
+    run_until_drained(stream.writeStream.foreachBatch(A.counts_batch_writer(f"{root}/state", counts)),
+                      f"{root}/counts-checkpoint")
     return read_partitioned(spark, counts, A.COUNT_SCHEMA).select("dt", "action", "events", "users")
 
 
@@ -92,24 +108,51 @@ def heartbeat_liveness(spark: SparkSession, base_dir: str, timeout_s: float = 5)
 
 
 def stream_liveness(spark: SparkSession, base_dir: str, timeout_s: float = 5,
-                    source: TopicSource | None = None, checkpoint: str | None = None) -> DataFrame:
+                    source: TopicSource | None = None, root: str | None = None) -> DataFrame:
     """Device liveness kept current from the heartbeat topic as a stream."""
     ensure_utc(spark)
-    state_root = output_dir(spark, "liveness_state")
+    root = root or output_dir(spark, "liveness")
+    state_root = f"{root}/state"
     msgs = stream_topic(spark, source or _topics(base_dir), "device_heartbeat")
     writer = msgs.writeStream.foreachBatch(LV.liveness_batch_writer(state_root, timeout_s))
-    run_until_drained(writer, checkpoint or output_dir(spark, "liveness_checkpoint"))
+    run_until_drained(writer, f"{root}/checkpoint")
     return LV.current_liveness(spark, state_root, timeout_s)
 
 
 def unfriend_stream(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
-                    checkpoint: str | None = None) -> DataFrame:
+                    root: str | None = None) -> DataFrame:
     """Friend edges after applying the delete topic as a stream, one edge version per batch."""
     ensure_utc(spark)
     edges = read_table(spark, base_dir, "friend_edges")
     start = f"{base_dir.rstrip('/')}/friend_edges.parquet"
-    versions = output_dir(spark, "friend_edges_versions")
+    root = root or output_dir(spark, "unfriend")
+    versions = f"{root}/edges"
     msgs = stream_topic(spark, source or _topics(base_dir), "friend_delete")
     writer = msgs.writeStream.foreachBatch(FR.unfriend_batch_writer(start, versions, edges.schema))
-    run_until_drained(writer, checkpoint or output_dir(spark, "unfriend_checkpoint"))
+    run_until_drained(writer, f"{root}/checkpoint")
     return FR.current_edges(spark, start, versions, edges.schema)
+
+
+def stream_batch_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Messages of each topic in every batch of the stream: ``(batch_id, topic, messages)``.
+
+    A batch's counts are stored under its id, so a repeated batch replaces its own.
+    """
+    ensure_utc(spark)
+    root = root or output_dir(spark, "batch_counts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("topic").agg(F.count("*").alias("messages"))
+         .select(F.lit(batch_id).cast("long").alias("batch_id"), "topic", "messages")
+         .write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}"))
+
+    run_until_drained(stream_messages(spark, _topics(base_dir)).writeStream.foreachBatch(write), f"{root}/checkpoint")
+    counts = "batch_id long, topic string, messages long"
+    if not hadoop_path_exists(spark, f"{root}/counts"):
+        return spark.createDataFrame([], counts)
+    return spark.read.schema(counts).parquet(f"{root}/counts/batch=*")
+
+
+def topic_offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unbroken offset ranges per topic partition; lost messages show as gaps between them."""
+    return DV.offset_ranges(table(spark, base_dir, "topic_records"))

@@ -79,13 +79,16 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str, table: str) -
     """Write ``df`` as a new version folder under ``root`` and point catalog table ``table`` at it.
 
     Parquet tables cannot be merged into or overwritten while being read; writing a fresh
-    folder and then repointing the table is atomic for readers, and the old version stays
-    intact until the pointer moves.
+    folder and then moving the table's location lets readers see either the old version or
+    the new one. The old version's files stay.
     """
     path = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     return path
 
 

@@ -67,10 +67,15 @@ def stream_topic(spark: SparkSession, source: TopicSource, topic: str,
                .options(**source.options).load())
         return raw.select("topic", "partition", "offset", "timestamp",
                           F.col("key").cast("string"), F.col("value").cast("string"))
+    return stream_messages(spark, source, max_files_per_trigger).where(F.col("topic") == topic)
+
+
+def stream_messages(spark: SparkSession, source: TopicSource, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored messages of all topics as a stream, file by file."""
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(spark, source.path)).where(F.col("topic") == topic)
+    return reader.parquet(_stream_path(spark, source.path))
 
 
 @dataclass

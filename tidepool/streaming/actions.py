@@ -39,7 +39,7 @@ def parse_actions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
                                     "action string, job_code bigint")
     t = messages.withColumn("_m", m)
     when = F.coalesce(F.col("_m.click_time"), F.col("_m.act_time"))
-    ts = F.try_to_timestamp(when, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
+    ts = F.try_to_timestamp(when, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
     action = F.lower(F.trim(F.col("_m.action")))
     reason = (F.when(F.col("_m").isNull(), F.lit("not json"))
               .when(F.col("_m.user_id").isNull(), F.lit("user_id is not an integer"))
