@@ -258,8 +258,9 @@ def score(docs: DataFrame, vocabulary: Vocabulary, shared, model: tuple, text: s
             .groupBy("row").agg(F.sum(F.log10(seen / whole)).alias("rare_base"), F.sum(inside).alias("rare_score"),
                                 F.count(F.when(F.col("n").isNull(), 1)).alias("unknown")))
     none = F.lit(0.0)
+    taken = {text, "n_tokens", "n_known", "train_tokens", "base_score", "score"}
     return scored.join(rare, "row", "left").select(
-        *[F.col(f"`{c}`") for c in docs.columns if c != text], "n_tokens",
+        *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken], "n_tokens",
         (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("frequent_base") + F.coalesce("rare_base", none)).alias("base_score"),

@@ -125,6 +125,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
         own = counts[counts["lang"] == name]
         share[k, own["bucket"].to_numpy()] += own["n"].to_numpy()
     share /= share.sum(axis=1, keepdims=True)
+    if not languages:
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0))
     codes = _codewords(len(languages))
     weights, useful = [], []
     for bit in codes.T:

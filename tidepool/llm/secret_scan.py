@@ -66,10 +66,12 @@ def train(labelled: DataFrame) -> list[float]:
                .groupBy("is_random", "pair").agg(F.count("*").alias("n")).collect())
     logs = []
     for label in (True, False):
-        seen = [0.5] * (WIDTH * WIDTH)
-        for r in counted:
-            if r["is_random"] == label:
-                seen[r["pair"]] += r["n"]
+        own = {r["pair"]: r["n"] for r in counted if r["is_random"] == label}
+        single = [0.5] * WIDTH
+        for pair, n in own.items():
+            single[pair % WIDTH] += n
+        # A pair never seen is as likely as its second character alone.
+        seen = [own.get(pair, 0) + 2 * single[pair % WIDTH] / sum(single) for pair in range(WIDTH * WIDTH)]
         rows = [sum(seen[k * WIDTH:(k + 1) * WIDTH]) for k in range(WIDTH)]
         logs.append([math.log(n / rows[k // WIDTH]) for k, n in enumerate(seen)])
     return [a - b for a, b in zip(*logs)]
