@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import fresh_dir
+from tidepool.sources.sinks import materialize
 
+COPIES = 1000  # copies of one text that one task compares, on average
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -70,11 +72,15 @@ def dedup_exact(spark: SparkSession, path: str, key: str = "doc_id", text: str =
     state = update_state(spark, path, state_dir or fresh_dir(spark, "dedup-state"), key, text)
     docs = spark.read.parquet(path).select(F.col(key).alias("id"), _content(text).alias("content"), _locator().alias("at"))
     docs = docs.withColumn("text_sha256", F.sha2("content", 256))
-    known = docs.join(state, "text_sha256")
     shared = F.col("group_size") > 1
+    # Only texts with copies are carried on; the others have nothing to be compared with.
+    known = materialize(docs.join(state, "text_sha256").withColumn("content", F.when(shared, F.col("content"))), "known-texts")
+    # The kept text is repeated for every part of its copies, so a text with very many is compared in many tasks.
+    parts = F.ceil(F.col("group_size") / COPIES)
     originals = (known.where(shared & (F.col("at") == F.col("keep_at")))
-                 .select("text_sha256", F.col("content").alias("original")))
-    checked = known.join(originals, "text_sha256", "left")
+                 .select("text_sha256", F.col("content").alias("original"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")))
+    checked = known.withColumn("part", F.pmod(F.xxhash64("at"), parts)).join(originals, ["text_sha256", "part"], "left")
     same = F.coalesce(F.col("content") == F.col("original"), F.lit(True))
     return checked.select(F.col("id").alias(key), F.when(same, F.col("keep_id")).otherwise(F.col("id")).alias("keep_id"),
                           F.when(same, F.col("group_size")).otherwise(1).cast("long").alias("group_size"),
