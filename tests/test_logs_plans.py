@@ -12,19 +12,17 @@ def _lines(spark, rows):
     return spark.createDataFrame(rows, LINES)
 
 
-def test_ad_sample_counts(spark):
-    # made-up ad log lines for the test
-    click = "INFO 2019-09-24 13:41:07 requestURI:/click?app=1&p=1&adid={a}&industry=469&adid=31"
-    imp = "INFO 2019-09-24 13:41:07 requestURI:/imp?app=1&p=1&adid={a}&industry=469&adid=31"
-    rows = [("ad/c.log", i, click.format(a=a)) for i, a in enumerate([18005472, 18005472, 18005472, 18005474])]
-    rows += [("ad/i.log", i, imp.format(a=a)) for i, a in enumerate([18005472, 18005473])]
-    rows += [("ad/i.log", 10, "INFO 2019-09-24 13:41:07 requestURI:/imp?app=1&adid=&adid=5"),
-             ("ad/i.log", 11, "INFO 2019-09-24 13:41:07 requestURI:/imp?app=1&p=2"),
-             ("ad/i.log", 12, "WARN 2019-09-24 13:41:07 requestURI:/other?adid=1")]
+def test_ad_counts_take_the_first_ad_id(spark):
+    # made-up ad log lines for the test: ad 7 has two clicks and three impressions, ad 8 a click, ad 9 an impression
+    def line(n, kind, query):
+        return (f"ad/{kind}-1.log", n, f"INFO 2024-04-0{n % 9 + 1} 08:15:00 requestURI:/{kind}?{query}")
+
+    rows = [line(1, "click", "adid=7&page=3&adid=900"), line(2, "click", "page=3&adid=7"), line(3, "click", "adid=8"),
+            line(4, "imp", "adid=7"), line(5, "imp", "adid=7&adid=8"), line(6, "imp", "slot=top&adid=7"), line(7, "imp", "adid=9&slot=top"),
+            line(8, "imp", "slot=top"), line(9, "other", "adid=7")]
     ads, rejects = L.ingest_ad_log(_lines(spark, rows))
-    got = sorted(tuple(r) for r in L.ad_click_impressions(ads).collect())
-    assert got == [(18005472, 3, 1), (18005473, 0, 1), (18005474, 1, 0)]
-    assert sorted(r.line_no for r in rejects.collect()) == [10, 11, 12]
+    assert sorted(tuple(r) for r in L.ad_click_impressions(ads).collect()) == [(7, 2, 3), (8, 1, 0), (9, 0, 1)]
+    assert sorted(r.line_no for r in rejects.collect()) == [8, 9]
 
 
 def test_http_ip_city_counts_with_inclusive_bounds(spark):

@@ -63,6 +63,7 @@ def test_knn_is_exact_with_ties_and_small_cells(spark):
     train = [(i, rng.choice(["x", "y", "z"]), [float(rng.randint(0, 6)) for _ in range(4)]) for i in range(300)]
     train += [(1000 + i, "w", [3.0, 3.0, 3.0, 3.0]) for i in range(50)]  # a mass of identical vectors
     test = [(5000 + i, [rng.uniform(-2, 8) for _ in range(4)]) for i in range(60)] + [(9000, [3.0, 3.0, 3.0, 3.0])]
+    test += [(9001, [1e4, 3.0, 3.0, 3.0]), (9002, [-1e4] * 4), (9003, [0.0, 1e20, 0.0, 0.0])]  # far from all training rows
     tr = spark.createDataFrame(train, "sample_id long, species string, features array<double>")
     te = spark.createDataFrame(test, "sample_id long, features array<double>")
     for k, cell in [(2, 0.7), (3, None), (5, 2.5)]:
