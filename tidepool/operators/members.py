@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tidepool.functions.columns import minutes_between, utc_day_start
 
@@ -32,15 +33,18 @@ def _within(clicks: DataFrame, ts: str, first: _dt.date, last: _dt.date) -> Data
 
 def consecutive_runs(df: DataFrame, key: str, day: str, min_len: int = 3,
                      start_name: str = "run_start", length_name: str = "run_length") -> DataFrame:
-    """Maximal runs of consecutive dates per key, of at least ``min_len`` dates.
+    """Maximal runs of consecutive dates, or of consecutive whole numbers such as years, per key.
 
-    Dates are first made distinct per key (a repeated date would break the numbering).
-    Within a run, ``date - row_number`` is constant, so a run is one group of that value.
-    Each window partition holds one key's distinct dates, bounded by the calendar span.
+    Runs have at least ``min_len`` values. Values are first made distinct per key (a repeated
+    one would break the numbering). Within a run, ``value - row_number`` is constant, so a run
+    is one group of that value. Each window partition holds one key's distinct values, which
+    the calendar span bounds.
     """
     days = df.select(key, day).where(F.col(key).isNotNull() & F.col(day).isNotNull()).distinct()
     w = Window.partitionBy(key).orderBy(day)
-    grouped = days.withColumn("_grp", F.date_sub(F.col(day), F.row_number().over(w)))
+    number = F.row_number().over(w)
+    is_date = isinstance(df.schema[day].dataType, DateType)
+    grouped = days.withColumn("_grp", F.date_sub(F.col(day), number) if is_date else F.col(day) - number)
     runs = (grouped.groupBy(key, "_grp")
             .agg(F.min(day).alias(start_name), F.count("*").cast("int").alias(length_name)))
     return runs.where(F.col(length_name) >= min_len).select(key, start_name, length_name)
