@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import members as M
 from tidepool.plans._common import output_dir, table, write_day_partition
-from tidepool.sources.sinks import read_partitioned, replace_partitions
+from tidepool.sources.sinks import materialize, read_partitioned, replace_partitions
 
 AS_OF = _dt.date(2024, 4, 30)
 
@@ -60,7 +60,7 @@ def member_first_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def member_active_days(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Member-day activity table, partitioned by day; recomputed days are replaced."""
-    days = M.member_active_days(table(spark, base_dir, "browse_log"))
+    days = materialize(M.member_active_days(table(spark, base_dir, "browse_log")), "member-days")
     path = table_path or output_dir(spark, "member_active_days")
     replace_partitions(days, path, "dt")
     return read_partitioned(spark, path, days.schema).select(*days.columns)
@@ -68,7 +68,7 @@ def member_active_days(spark: SparkSession, base_dir: str, table_path: str | Non
 
 def daily_active_users(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Distinct members per UTC click day, stored one partition per day."""
-    dau = M.daily_active_users(table(spark, base_dir, "browse_log"))
+    dau = materialize(M.daily_active_users(table(spark, base_dir, "browse_log")), "daily-users")
     path = table_path or output_dir(spark, "daily_active_users")
     replace_partitions(dau, path, "dt")
     return read_partitioned(spark, path, dau.schema).select(*dau.columns)

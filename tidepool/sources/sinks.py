@@ -47,7 +47,8 @@ def replace_partitions(df: DataFrame, table_path: str, column: str, rows_per_tas
     """Rewrite exactly the partitions present in ``df`` (dynamic overwrite); others stay.
 
     Rows are grouped by partition value first (see ``spread_by_key``), so a partition gets
-    a few files instead of one per writing task.
+    a few files instead of one per writing task. That reads ``df`` twice, so store a costly
+    result before (see ``materialize``).
     """
     (spread_by_key(df, column, rows_per_task).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
