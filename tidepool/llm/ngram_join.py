@@ -155,6 +155,14 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return rows.mapInArrow(keep, "a long, b long")
 
 
+def _point_at_roots(edges: DataFrame) -> bool:
+    """Whether every node ``a`` has a single edge and leads to a node that leads nowhere."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")) \
+                .union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")) \
+               .where("out > 0 and out + into > 1").isEmpty()
+
+
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``edges`` (``a``, ``b``): the least node it is connected to.
 
@@ -174,10 +182,8 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                               F.col("m").alias("b"))
         small = materialize(small.where("a != b").distinct(), "links")
-        # Done when every node has one neighbour and that neighbour is no one's larger end.
-        state = small.groupBy("a").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0]
         edges = small
-        if (state or 1) == 1 and small.join(small.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty():
+        if _point_at_roots(edges):
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")) \
                 .union(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
@@ -265,7 +271,6 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     tiles = materialize(members.join(hubs.select("tile", "hub", F.col("second").bitwiseXOR(F.col("tile")).alias("second")),
                                      "tile"), "tiles")
     groups = sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).where("false")
-    links = None
     for step in ("hub", "second", "blocks"):
         if step == "hub":
             pairs = tiles.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).where("a != b")
@@ -282,8 +287,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         texts = materialize(rows.join(named, ["row_1", "row_2"]).select("set_id", "text").dropDuplicates(["set_id"]),
                             "candidate-texts")
         found = materialize(_linked(pairs, texts, size, percent), "links")
-        links = found if links is None else links.union(found)
-        groups = smallest_reachable(links)
+        known = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        groups = smallest_reachable(known.union(found))
     rooted = sets.select("set_id", "id").join(groups, F.col("set_id") == F.col("node"), "left") \
                  .select("set_id", "id", F.coalesce("root", "set_id").alias("root"))
     least = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
