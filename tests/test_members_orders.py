@@ -116,16 +116,16 @@ def test_replay_resumes_and_keeps_each_day(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     root = tempfile.mkdtemp(prefix="replay-") + "/state"
     PS.replay(spark, base, through="2024-03-10", state_root=root)
-    final = PS.replay(spark, base, state_root=root)
+    PS.replay(spark, base, state_root=root)
     cols = D.DIM_COLS
 
     def rows(df):
         return sorted((tuple(r) for r in df.select(*cols).collect()),
                       key=lambda t: tuple((v is None, str(v)) for v in t))
 
-    assert rows(spark.read.parquet(f"{final}/kind=dim")) == rows(PS.replayed_dimension(spark, base))
+    assert rows(PS.replayed_state(spark, root, "2024-04-30")) == rows(PS.replayed_dimension(spark, base))
     days = sorted(n.split("=", 1)[1] for n in os.listdir(root) if n.startswith("day="))
     assert len(days) > 2
     day = days[len(days) // 2]
-    mid = spark.read.parquet(f"{root}/day={day}/kind=dim")
+    mid = PS.replayed_state(spark, root, day)
     assert rows(mid) == rows(PS.replayed_dimension(spark, base, through=day))

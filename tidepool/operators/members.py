@@ -183,3 +183,57 @@ def member_retention(clicks: DataFrame, offsets: tuple[int, ...] = (1, 7, 30), k
     aggs = [F.count_distinct(key).alias("members")]
     aggs += [F.count_distinct(F.when(F.col("_n") == n, F.col(key))).alias(f"retained_{n}") for n in offsets]
     return since.groupBy("first_day").agg(*aggs)
+
+
+def member_daily_report(clicks: DataFrame, key: str = "user_id", ts: str = "click_time") -> DataFrame:
+    """Active, new, streak, silent and lost members of every day on which anyone is active.
+
+    The last three hold for a member over ranges of days that follow from their active days:
+    a third day in a row counts for five days, a lone first day from a week later until the
+    next active day, any last day from 31 days later until the next. Each range adds one on
+    its first day and takes one off after its last, so the reports are running sums over a
+    table of one row per date, and no member is paired with all days.
+    """
+    days = member_clicks(clicks, key, ts).select(F.col(key).alias("member"), F.to_date(ts).alias("day")).distinct()
+    by_day = Window.partitionBy("member").orderBy("day")
+    days = days.select("member", "day", F.lag("day").over(by_day).alias("previous"), F.lead("day").over(by_day).alias("next"),
+                       (F.lag("day", 2).over(by_day) == F.date_sub("day", 2)).alias("third"))
+    next_third = F.min(F.when(F.col("third"), F.col("day"))).over(by_day.rowsBetween(1, Window.unboundedFollowing))
+    days = days.withColumn("next_third", next_third)
+    never = F.lit(_dt.date(9999, 12, 31))
+    until = F.coalesce("next", never)
+    ranges = {"streak_members": (F.col("third"), F.col("day"), F.least(F.date_add("day", 5), F.coalesce("next_third", never))),
+              "silent_members": (F.col("previous").isNull(), F.date_add("day", 7), until),
+              "lost_members": (F.lit(True), F.date_add("day", 31), until)}
+
+    def change(name: str, day: Column, by: int, when: Column) -> Column:
+        return F.when(when, F.struct(day.alias("dt"), F.lit(name).alias("name"), F.lit(by).alias("by")))
+
+    changes = [change("active_members", F.col("day"), 1, F.lit(True)),
+               change("new_members", F.col("day"), 1, F.col("previous").isNull())]
+    for name, (holds, start, end) in ranges.items():
+        changes += [change(name, start, 1, holds & (start < end)), change(name, end, -1, holds & (start < end))]
+    per_date = (days.select(F.explode(F.array_compact(F.array(*changes))).alias("c")).groupBy("c.dt")
+                .agg(*[F.sum(F.when(F.col("c.name") == n, F.col("c.by")).otherwise(0)).alias(n)
+                       for n in ("active_members", "new_members", *ranges)]))
+    so_far = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    return per_date.select("dt", "active_members", "new_members", *[F.sum(n).over(so_far).alias(n) for n in ranges]) \
+                   .where("active_members > 0")
+
+
+def action_funnel(events: DataFrame, steps: tuple[str, ...]) -> DataFrame:
+    """``(step_no, action, members)``: how many members reach each of the ``steps`` in turn.
+
+    A step is reached with the first event of its action at or after the time at which the
+    step before was reached.
+    """
+    reached = events.where(F.col("action") == steps[0]).groupBy("user_id").agg(F.min("act_time").alias("at_1"))
+    for n, step in enumerate(steps[1:], 2):
+        later = events.where(F.col("action") == step).select(F.col("user_id").alias("_user"), "act_time")
+        done = [f"at_{k}" for k in range(1, n)]
+        reached = reached.join(later, (F.col("user_id") == F.col("_user")) & (F.col("act_time") >= F.col(done[-1])), "left") \
+                         .groupBy("user_id", *done).agg(F.min("act_time").alias(f"at_{n}"))
+    counts = reached.agg(*[F.count(f"at_{n}").alias(f"n_{n}") for n in range(1, len(steps) + 1)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("step_no"), F.lit(step).alias("action"), F.col(f"n_{n}").alias("members"))
+        for n, step in enumerate(steps, 1)])))

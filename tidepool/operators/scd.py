@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 OPEN_END = _dt.date(9999, 12, 31)
 SHOP_ATTRS = ["shopid", "userid", "areaid", "shopname", "shoplevel", "status", "createtime", "modifytime"]
 TIES = ["createtime", "shopname", "areaid", "shoplevel", "status", "userid"]
+OLDER = "older than the open version"
 DIM_COLS = SHOP_ATTRS + ["start_date", "end_date"]
 
 
@@ -58,7 +59,8 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, key: str = "shopid",
     later accepted change with an equal start replaces the earlier one, and each version
     ends where the key's next version starts. Closed versions are untouched.
 
-    Returns ``(new_dimension, rejected_changes)``. Windows are per key, over that key's
+    Returns ``(new_dimension, rejected_changes)``; a rejected change carries the start of the
+    version then open as ``open_start``. Windows are per key, over that key's
     changes only.
     """
     open_end = F.lit(OPEN_END)
@@ -69,10 +71,11 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, key: str = "shopid",
     cand = current.unionByName(incoming)
     by_load = Window.partitionBy(key).orderBy(F.col("_load").asc_nulls_first())
     earlier = F.max("start_date").over(by_load.rowsBetween(Window.unboundedPreceding, -1))
-    cand = cand.withColumn("_ok", earlier.isNull() | (F.col("start_date") >= earlier))
+    cand = cand.withColumn("open_start", earlier) \
+               .withColumn("_ok", F.col("open_start").isNull() | (F.col("start_date") >= F.col("open_start")))
     rejected = cand.where(~F.col("_ok")).select(
-        *SHOP_ATTRS, "start_date", F.col("_load").alias(load),
-        F.lit("older than the open version").alias("reason"))
+        *SHOP_ATTRS, "start_date", F.col("_load").alias(load), "open_start",
+        F.lit(OLDER).alias("reason"))
     by_start = Window.partitionBy(key).orderBy(F.col("start_date"), F.col("_load").desc_nulls_last())
     ok = cand.where(F.col("_ok"))
     kept = (ok.withColumn("_prev_start", F.lag("start_date").over(by_start))
@@ -82,9 +85,37 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, key: str = "shopid",
     return closed.unionByName(versions), rejected
 
 
+def merge_day(current: DataFrame, changes: DataFrame, key: str = "shopid") -> DataFrame:
+    """One day's changes met with the open versions: one join, and one row per outcome.
+
+    ``kind`` tells the versions now open, those that the day closed, and the ``rejected`` changes,
+    which carry the start of the version that they are older than. Both inputs hold one row per key.
+    """
+    version = F.struct(*SHOP_ATTRS, "start_date")
+    both = current.select(key, version.alias("old")).join(changes.select(key, version.alias("new")), key, "full")
+    old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
+    stale = old & new & ~F.coalesce(F.col("new.start_date") >= F.col("old.start_date"), F.lit(False))
+
+    def row(when: Column, kind: str, source: str, end: Column, open_start: Column) -> Column:
+        return F.when(when, F.struct(F.lit(kind).alias("kind"), F.col(source).alias("v"), end.alias("end_date"),
+                                     open_start.alias("open_start")))
+
+    none, open_end = F.lit(None).cast("date"), F.lit(OPEN_END)
+    outcomes = F.array_compact(F.array(
+        row(new & ~stale, "open", "new", open_end, none),
+        row(old & (~new | stale), "open", "old", open_end, none),
+        row(old & new & (F.col("new.start_date") > F.col("old.start_date")), "closed", "old", F.col("new.start_date"), none),
+        row(stale, "rejected", "new", none, F.col("old.start_date"))))
+    return both.select(F.inline(outcomes)).select(
+        "v.*", "end_date", "open_start", F.when(F.col("kind") == "rejected", F.lit(OLDER)).alias("reason"), "kind")
+
+
 def scd2_merge(dim: DataFrame, changes: DataFrame, key: str = "shopid") -> tuple[DataFrame, DataFrame]:
-    """Apply one day's changes (one row per key, with ``start_date``); see ``scd2_apply``."""
-    return scd2_apply(dim, changes.withColumn("_day", F.lit("0")), key, "_day")
+    """Apply one day's changes (one row per key, with ``start_date``) by the rules of ``scd2_apply``."""
+    is_open = F.col("end_date") == F.lit(OPEN_END)
+    merged = merge_day(dim.where(is_open), changes, key)
+    return (dim.where(~is_open).select(*DIM_COLS).unionByName(merged.where("kind != 'rejected'").select(*DIM_COLS)),
+            merged.where("kind = 'rejected'").select(*SHOP_ATTRS, "start_date", "open_start", "reason"))
 
 
 def scd2_rollback(dim: DataFrame, to_date: _dt.date) -> DataFrame:

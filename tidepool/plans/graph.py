@@ -45,3 +45,8 @@ def unfriend(spark: SparkSession, base_dir: str, dest: str | None = None) -> Dat
     path = dest or output_dir(spark, "friend_edges")
     left.write.mode("errorifexists").parquet(path)
     return spark.read.schema(edges.schema).parquet(path)
+
+
+def friend_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of friends, direct or through others, that each member belongs to."""
+    return G.friend_groups(graph_build(spark, base_dir), table(spark, base_dir, "friend_edges"))

@@ -106,3 +106,11 @@ def browse_log_import(spark: SparkSession, base_dir: str, day: _dt.date = AS_OF,
 def member_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Install-day cohorts with the members active again 1, 7 and 30 days later."""
     return M.member_retention(table(spark, base_dir, "browse_log"), (1, 7, 30))
+
+
+def member_daily_report(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """The daily member reports of every day with clicks, one partition per day, replaced on rerun."""
+    report = materialize(M.member_daily_report(table(spark, base_dir, "browse_log")), "member-report")
+    path = table_path or output_dir(spark, "member_daily_report")
+    replace_partitions(report, path, "dt")
+    return read_partitioned(spark, path, report.schema).select(*report.columns)

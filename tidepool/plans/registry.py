@@ -73,4 +73,12 @@ JOBS = {
     "topic_offset_ranges": streams.topic_offset_ranges,
     "member_retention": members.member_retention,
     "log_rejects_summary": logs.log_rejects_summary,
+    "friend_groups": graph.friend_groups,
+    "shop_dim_rejects": scd.shop_dim_rejects,
+    "order_facts": orders.order_facts,
+    "member_daily_report": members.member_daily_report,
+    "knn_accuracy": vectors.knn_accuracy,
+    "vehicle_latest_positions": streams.vehicle_latest_positions,
+    "action_funnel": streams.action_funnel,
+    "publish_action_events": streams.publish_action_events,
 }

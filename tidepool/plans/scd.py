@@ -52,65 +52,67 @@ def shop_dim_merge(spark: SparkSession, base_dir: str, base: str = BASE, day: st
     return spark.table(name)
 
 
-def _dim_schema(spark: SparkSession, base_dir: str):
-    return D.scd2_init(_extract(spark, base_dir, BASE)).select(*D.DIM_COLS).schema
-
-
 def replay(spark: SparkSession, base_dir: str, base: str = BASE, through: str = "2024-04-30",
-           state_root: str | None = None, parallel: int = 8) -> str:
+           state_root: str | None = None) -> str:
     """Build the dimension from the ``base`` extract and every later extract up to ``through``.
 
-    The state after each load day is persisted as ``<state_root>/day=<dt>/kind=dim``, with
-    that day's rejected changes in ``kind=rejected`` of the same write. Because applying
-    the days in order equals one pass over all changes up to a day (``scd2_apply``), each
-    day's state is computed from the base extract and the changes up to that day, not
-    from the previous day's files; so up to ``parallel`` days run as concurrent jobs, and
-    days whose state is complete are skipped, which makes a stopped replay resume where
-    it stopped. Returns the folder of the final state.
+    Each day's changes are merged into the open versions that the day before left, and
+    ``<state_root>/day=<dt>`` stores the outcome: the versions now open (``kind=open``), those
+    that the day closed (``closed``) and the changes it rejected (``rejected``). Closed
+    versions are never read or written again, so a day costs the same however long the
+    history is. Complete days are skipped, so a stopped replay resumes after the last one.
+    Returns the state folder, for ``replayed_state``.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     root = state_root or output_dir(spark, "shop_dim_replay")
     snaps = table(spark, base_dir, "shop_snapshots")
     days = [r[0] for r in snaps.select("dt").distinct()
             .where((F.col("dt") > F.lit(base)) & (F.col("dt") <= F.lit(through))).orderBy("dt").collect()]
+    first = D.scd2_init(_extract(spark, base_dir, base)).select(*D.DIM_COLS)
+    if not hadoop_path_exists(spark, f"{root}/day={base}/kind=open/_SUCCESS"):
+        first.write.mode("overwrite").parquet(f"{root}/day={base}/kind=open")
+    before = base
+    for day in days:
+        if not hadoop_path_exists(spark, f"{root}/day={day}/_SUCCESS"):
+            current = spark.read.schema(first.schema).parquet(f"{root}/day={before}/kind=open")
+            changes = D.latest_per_key(snaps.where(F.col("dt") == F.lit(day)))
+            D.merge_day(current, changes).write.mode("overwrite").partitionBy("kind").parquet(f"{root}/day={day}")
+        before = day
+    return root
+
+
+def replayed_state(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """The dimension at the end of load day ``day``, from the folder that ``replay`` filled."""
+    columns = ("shopid long, userid long, areaid int, shopname string, shoplevel tinyint, status tinyint, "
+               "createtime string, modifytime string, start_date date, end_date date, day string, kind string")
+    stored = spark.read.schema(columns).option("basePath", root).parquet(root)
+    last = stored.where((F.col("kind") == "open") & (F.col("day") <= day)).agg(F.max("day")).first()[0]
+    return stored.where(((F.col("kind") == "closed") & (F.col("day") <= day))
+                        | ((F.col("kind") == "open") & (F.col("day") == last))).select(*D.DIM_COLS)
+
+
+def _one_pass(spark: SparkSession, base_dir: str, base: str, through: str) -> tuple[DataFrame, DataFrame]:
+    snaps = table(spark, base_dir, "shop_snapshots")
     dim0 = D.scd2_init(_extract(spark, base_dir, base)).select(*D.DIM_COLS)
-    first = f"{root}/day={base}"
-    if not hadoop_path_exists(spark, f"{first}/_SUCCESS"):
-        dim0.write.mode("overwrite").parquet(f"{first}/kind=dim")
-
-    def build(day: str) -> None:
-        cur = f"{root}/day={day}"
-        if hadoop_path_exists(spark, f"{cur}/_SUCCESS"):
-            return
-        upto = snaps.where((F.col("dt") > F.lit(base)) & (F.col("dt") <= F.lit(day)))
-        merged, rejected = D.scd2_apply(dim0, D.latest_per_key(upto, load="dt"))
-        both = (merged.select(*D.DIM_COLS, F.lit(None).cast("string").alias("reason"), F.lit("dim").alias("kind"))
-                .unionByName(rejected.where(F.col("dt") == F.lit(day))
-                             .select(*D.DIM_COLS[:-1], F.lit(None).cast("date").alias("end_date"),
-                                     "reason", F.lit("rejected").alias("kind"))))
-        both.write.mode("overwrite").partitionBy("kind").parquet(cur)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(build, days))
-    return f"{root}/day={days[-1]}" if days else first
+    later = snaps.where((F.col("dt") > F.lit(base)) & (F.col("dt") <= F.lit(through)))
+    return D.scd2_apply(dim0, D.latest_per_key(later, load="dt"))
 
 
 def replayed_dimension(spark: SparkSession, base_dir: str, base: str = BASE,
                        through: str = "2024-04-30") -> DataFrame:
     """The replayed dimension computed in one pass, for jobs that only read it."""
-    snaps = table(spark, base_dir, "shop_snapshots")
-    dim0 = D.scd2_init(_extract(spark, base_dir, base)).select(*D.DIM_COLS)
-    later = snaps.where((F.col("dt") > F.lit(base)) & (F.col("dt") <= F.lit(through)))
-    merged, _ = D.scd2_apply(dim0, D.latest_per_key(later, load="dt"))
-    return merged.select(*D.DIM_COLS)
+    return _one_pass(spark, base_dir, base, through)[0].select(*D.DIM_COLS)
 
 
 def shop_dim_replay(spark: SparkSession, base_dir: str, base: str = BASE, through: str = "2024-04-30") -> DataFrame:
     """The dimension after replaying every daily extract in load order, persisted per day."""
-    schema = _dim_schema(spark, base_dir)
-    final = replay(spark, base_dir, base, through)
-    return spark.read.schema(schema).parquet(f"{final}/kind=dim").select(*D.DIM_COLS)
+    return replayed_state(spark, replay(spark, base_dir, base, through), through)
+
+
+def shop_dim_rejects(spark: SparkSession, base_dir: str, base: str = BASE, through: str = "2024-04-30") -> DataFrame:
+    """The daily changes that the replay sets aside, as they are older than their shop's open version."""
+    rejected = _one_pass(spark, base_dir, base, through)[1]
+    return rejected.select(*D.SHOP_ATTRS, F.to_date("dt").alias("dt"), F.col("start_date").alias("version_date"),
+                           "open_start", "reason")
 
 
 def shop_dim_rollback(spark: SparkSession, base_dir: str, to_date: _dt.date | str = "2024-04-15",

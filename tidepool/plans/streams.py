@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import devices as DV
+from tidepool.operators import members as M
 from tidepool.plans._common import output_dir, table
 from tidepool.session import ensure_utc
-from tidepool.sources.sinks import hadoop_path_exists, read_partitioned
+from tidepool.sources.sinks import hadoop_path_exists, latest_batch_folder, read_partitioned
 from tidepool.sources.tables import read_table
-from tidepool.sources.topics import TopicSink, TopicSource, stream_messages, stream_topic
+from tidepool.sources.topics import TopicSink, TopicSource, publish, stream_messages, stream_topic
 from tidepool.streaming import actions as A
 from tidepool.streaming import friends as FR
 from tidepool.streaming import liveness as LV
@@ -156,3 +157,28 @@ def stream_batch_counts(spark: SparkSession, base_dir: str, root: str | None = N
 def topic_offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unbroken offset ranges per topic partition; lost messages show as gaps between them."""
     return DV.offset_ranges(table(spark, base_dir, "topic_records"))
+
+
+def vehicle_latest_positions(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
+                             root: str | None = None) -> DataFrame:
+    """The latest reported position of each vehicle, kept current from the bus topic."""
+    ensure_utc(spark)
+    root = root or output_dir(spark, "latest_positions")
+    msgs = stream_topic(spark, source or _topics(base_dir), "bus_info")
+    run_until_drained(msgs.writeStream.foreachBatch(VH.latest_positions_writer(f"{root}/table", f"{root}/rejects")),
+                      f"{root}/checkpoint")
+    columns = "plate_num string, reported_at timestamp, lglat string, deploy_num string"
+    latest = latest_batch_folder(spark, f"{root}/table")
+    return spark.read.schema(columns).parquet(latest) if latest else spark.createDataFrame([], columns)
+
+
+def action_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members who click a job, then collect one, then send a CV."""
+    return M.action_funnel(ingest_action_events(spark, base_dir), ("click", "job_collect", "cv_send"))
+
+
+def publish_action_events(spark: SparkSession, base_dir: str, sink: TopicSink | None = None) -> DataFrame:
+    """The cleaned user actions as uniform JSON messages, published without keys."""
+    messages = A.as_messages(ingest_action_events(spark, base_dir))
+    publish(messages, sink or TopicSink("clean_actions", path=output_dir(spark, "clean_actions_topic")))
+    return messages

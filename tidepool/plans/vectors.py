@@ -39,3 +39,19 @@ def kmeans_assign(spark: SparkSession, base_dir: str, centroids: list[list[float
     s = _samples(spark, base_dir)
     cents = centroids or _lowest_ids(s, 3)
     return V.kmeans_assign(s.select("sample_id", "features"), cents).select("sample_id", "cluster_id", "distance")
+
+
+def knn_accuracy(spark: SparkSession, base_dir: str, k: int = 2, seed: int = 0) -> DataFrame:
+    """Share of held-out labeled samples whose nearest neighbours vote for their own species.
+
+    A sample is held out when the MD5 digest of ``seed:sample_id`` starts with 0, 1 or 2.
+    """
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("sample_id").cast("string")).cast("binary"))
+    s = _samples(spark, base_dir).where(F.col("species").isNotNull()) \
+                                 .withColumn("held_out", F.substring(digest, 1, 1).isin("0", "1", "2"))
+    found = V.knn_classify(s.where(~F.col("held_out")).drop("held_out"), s.where("held_out").drop("held_out"), k,
+                           "sample_id", "species", "features", grid_dims=DIMS)
+    voted = s.join(found.select("sample_id", F.col("species").alias("voted")), "sample_id", "left")
+    counts = voted.agg(F.count_if(~F.col("held_out")).alias("training_rows"), F.count_if("held_out").alias("test_rows"),
+                       F.count_if(F.col("held_out") & (F.col("voted") == F.col("species"))).alias("correct"))
+    return counts.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), "test_rows"))

@@ -54,6 +54,12 @@ def parse_actions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+def as_messages(events: DataFrame) -> DataFrame:
+    """One JSON ``value`` per event, in the form that ``parse_actions`` reads."""
+    at = F.date_format("act_time", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("act_time")
+    return events.select(F.to_json(F.struct("user_id", at, "action", "job_code")).alias("value"))
+
+
 def read_events(spark, path: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).option("basePath", path).parquet(path)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import field
+from tidepool.sources.sinks import latest_batch_folder
 
 FIELDS = 15
 
@@ -74,3 +75,37 @@ def positions_batch_writer(table, quarantine_path: str):
         table.replace_batch(rows, batch_id)
 
     return write
+
+
+def parse_reports(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(plate_num, reported_at, lglat, deploy_num)`` of valid messages, and the others with a reason."""
+    tagged = messages.withColumn("_f", F.split(F.col("value"), ",", -1))
+    text = field(F.col("_f"), 8)
+    at = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+                F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+    tagged = tagged.withColumn("reported_at", at).withColumn(
+        "reason", F.when(F.size("_f") < FIELDS, F.lit(f"fewer than {FIELDS} fields"))
+                   .when(F.col("reported_at").isNull(), F.lit("bad report time")))
+    valid = tagged.where("reason is null and value is not null").select(
+        field(F.col("_f"), 3).alias("plate_num"), "reported_at", field(F.col("_f"), 4).alias("lglat"),
+        field(F.col("_f"), 0).alias("deploy_num"))
+    return valid, tagged.where("reason is not null").select("topic", "partition", "offset", "value", "reason")
+
+
+def latest_positions_writer(state_root: str, quarantine_path: str):
+    """The ``foreachBatch`` function that keeps one row per vehicle, its latest report.
+
+    Each batch is reduced to its latest reports, merged with the table that the batch before
+    left and stored under its own id, so a repeated batch gives the same table.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reports, invalid = parse_reports(batch)
+        invalid.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        before = latest_batch_folder(batch.sparkSession, state_root, below=batch_id)
+        if before:
+            reports = reports.unionByName(batch.sparkSession.read.schema(reports.schema).parquet(before))
+        latest = reports.groupBy("plate_num").agg(F.max(F.struct("reported_at", "lglat", "deploy_num")).alias("r"))
+        latest.select("plate_num", "r.*").write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+
+    return write
