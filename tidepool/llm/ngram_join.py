@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.frames import add_in_python
+from tidepool.operators.graph import smallest_reachable
 from tidepool.sources.sinks import materialize
 
 ROWS = 5  # minhashes of a key
@@ -155,39 +156,6 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return rows.mapInArrow(keep, "a long, b long")
 
 
-def _point_at_roots(edges: DataFrame) -> bool:
-    """Whether every node ``a`` has a single edge and leads to a node that leads nowhere."""
-    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")) \
-                .union(edges.select("b", F.lit(0), F.lit(1)))
-    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")) \
-               .where("out > 0 and out + into > 1").isEmpty()
-
-
-def smallest_reachable(edges: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of ``edges`` (``a``, ``b``): the least node it is connected to.
-
-    Each pass links every node's larger neighbours to its least one, then every node's
-    smaller neighbours to the least of them, which halves distances; it ends when all
-    edges point at roots. A node with very many neighbours is split by the partial
-    aggregation and by skew handling of the join.
-    """
-    edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .where("a != b").distinct(), "links")
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = materialize(large.distinct(), "links")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                                              F.col("m").alias("b"))
-        small = materialize(small.where("a != b").distinct(), "links")
-        edges = small
-        if _point_at_roots(edges):
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")) \
-                .union(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-
-
 def _row_keys(key: str, text: str) -> dict[str, Column]:
     """Two hashes that together name a row by its key and text."""
     return {"row_1": F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`")),
