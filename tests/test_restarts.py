@@ -13,7 +13,7 @@ from tidepool.plans import streams
 from tests.compare import normalize_rows, spark_rows
 
 JOBS = ["stream_redelimit", "stream_vehicle_positions", "ingest_action_events", "action_counts_stream", "stream_liveness",
-        "unfriend_stream"]
+        "unfriend_stream", "vehicle_latest_positions"]
 
 
 @pytest.fixture(scope="module")
