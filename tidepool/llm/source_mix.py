@@ -4,76 +4,91 @@ Every source is cut into blocks of equally many documents. Block ``i`` (from 0)
 with share ``w`` of all slots is released at slot ``floor(i / w)`` and due by slot
 ``ceil((i + 1) / w)``. Giving every slot to the released block with the earliest deadline
 meets all deadlines, so after any number of slots a source is less than one block away from
-its exact share. Shares are whole slots of a period, so the schedule repeats: one period is
-computed, and every block finds its slot in it.
+its exact share. Shares are exact fractions of whole numbers, so nothing drifts however long
+the order gets. The driver takes one step for each block and keeps one entry for each source;
+documents stay distributed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.frames import with_columns_replaced
+from tidepool.session import fresh_dir
 from tidepool.sources.sinks import materialize
 
-RESOLUTION = 1000  # slots of a period, up to rounding
-POOL = "(small sources)"
+UNLISTED = 0.001  # weight of all unlisted sources together, relative to the listed ones
 NO_SOURCE = "(no source)"
+STORED = 1 << 20  # blocks of the schedule that the driver hands over at once
 
 
-def target_streams(counts: DataFrame, weights: dict[str, float] | None, flatten: float) -> DataFrame:
-    """``(source, stream, units)``: the stream of each source and the stream's slots a period.
+def target_weights(sizes: dict[str, int], weights: dict[str, float] | None, flatten: float) -> list[int]:
+    """The weight of each source of ``sizes`` (its number of documents) as a whole number.
 
-    ``counts`` holds ``source`` and its number of documents ``n``. Without ``weights`` a
-    source weighs ``n ** flatten``. Sources due less than one slot a period share one
-    stream, so there are at most ``RESOLUTION + 1`` streams whatever the number of sources.
-    """
-    if weights:
-        listed = F.create_map(*[F.lit(x) for name, w in weights.items() for x in (name, float(w))])
-        weight = F.coalesce(listed[F.col("source")], F.lit(0.0))
-    else:
-        weight = F.pow(F.col("n").cast("double"), F.lit(flatten))
-    weighed = counts.select("source", weight.alias("weight"))
-    total = weighed.agg(F.sum("weight")).first()[0] or 1.0
-    share = F.col("weight") / F.lit(total)
-    placed = weighed.select("source", share.alias("share"), F.when(share < 1 / RESOLUTION, F.lit(POOL))
-                            .otherwise(F.col("source")).alias("stream"))
-    units = placed.groupBy("stream").agg(
-        F.greatest(F.lit(1), F.round(F.sum("share") * RESOLUTION)).cast("long").alias("units"))
-    return placed.select("source", "stream").join(units, "stream")
-
-
-def earliest_deadline_schedule(streams: DataFrame) -> DataFrame:
-    """``(stream, turn, slot, units, period)``: the slot of each of a stream's turns in a period.
-
-    ``streams`` holds ``stream`` and ``units``, at most ``RESOLUTION + 1`` rows. The fold
-    walks the period slot by slot; its state is the number of blocks every stream has run.
+    Without ``weights`` a source weighs ``n ** flatten``. Sources that ``weights`` doesn't
+    list share ``UNLISTED`` of the listed weight in these proportions.
     """
-    listed = streams.agg(F.sort_array(F.collect_list(F.struct("stream", "units"))).alias("s"),
-                         F.sum("units").alias("period")).where(F.col("period") > 0)
-    period = F.col("period")
-
-    def units(k):
-        return F.col("s")[k.cast("int")]["units"]
-
-    def due(run, slot):
-        """Deadline and number of the released block that is due first."""
-        return F.array_min(F.transform(run, lambda done, k: F.when(
-            (done < units(k)) & (F.floor(done * period / units(k)) <= slot),
-            F.struct(F.ceil((done + 1) * period / units(k)).alias("deadline"), k.alias("k")))))["k"]
-
-    def step(state, slot):
-        return F.transform(F.array(due(state["run"], slot)), lambda k: F.struct(
-            F.transform(state["run"], lambda done, i: done + F.when(i == k, 1).otherwise(0).cast("long")).alias("run"),
-            F.array_append(state["order"], k).alias("order")))[0]
-
-    start = F.struct(F.transform("s", lambda x: F.lit(0).cast("long")).alias("run"),
-                     F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), period - 1), start, step)["order"]
-    slots = listed.select("s", "period", F.posexplode(order).alias("slot", "k"))
-    return slots.select(F.col("s")[F.col("k")]["stream"].alias("stream"), F.col("s")[F.col("k")]["units"].alias("units"),
-                        F.col("slot").cast("long"), "period",
-                        (F.row_number().over(Window.partitionBy("k").orderBy("slot")) - 1).cast("long").alias("turn"))
+    flat = {s: float(n) ** flatten for s, n in sizes.items()}
+    listed = {s: float(weights[s]) for s in sizes if weights and weights.get(s, 0) > 0}
+    if listed:
+        rest = sum(w for s, w in flat.items() if s not in listed)
+        flat = {s: listed[s] if s in listed else w / rest * UNLISTED * sum(listed.values()) for s, w in flat.items()}
+    # Floats are fractions with a power of two below the line, so the largest one is a common denominator.
+    ratios = [w.as_integer_ratio() for w in flat.values()]
+    common = max((below for _, below in ratios), default=1)
+    return [above * (common // below) for above, below in ratios]
+
+
+def earliest_deadline_order(blocks: list[int], weights: list[int]) -> Iterator[tuple[int, int]]:
+    """``(source, block)`` in the order of their slots, for sources of so many ``blocks`` and such ``weights``."""
+    total = sum(weights)
+    done = [0] * len(blocks)
+
+    def deadline(k: int) -> int:
+        return -(-(done[k] + 1) * total // weights[k])
+
+    ready = [(deadline(k), k) for k in range(len(blocks))]
+    heapify(ready)
+    waiting: list[tuple[int, int]] = []
+    slot = 0
+    while ready or waiting:
+        if not ready:  # the slots up to the next release belong to sources that have run out
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            k = heappop(waiting)[1]
+            heappush(ready, (deadline(k), k))
+        k = heappop(ready)[1]
+        yield k, done[k]
+        slot += 1
+        done[k] += 1
+        if done[k] < blocks[k]:
+            heappush(waiting, (done[k] * total // weights[k], k))
+
+
+def block_schedule(counts: DataFrame, weights: dict[str, float] | None, flatten: float, block_docs: int) -> DataFrame:
+    """``(source, block, slot)`` for every block of the sources in ``counts`` (``source``, ``n``)."""
+    spark = counts.sparkSession
+    found = counts.groupBy("source").agg(F.sum("n").alias("n")).orderBy("source").toArrow()
+    names = found["source"].combine_chunks()
+    sizes = dict(zip(names.to_pylist(), found["n"].to_pylist()))
+    order = earliest_deadline_order([-(-n // block_docs) for n in sizes.values()], target_weights(sizes, weights, flatten))
+    path = fresh_dir(spark, "source-schedule")
+    slot = 0
+    while (part := list(islice(order, STORED))) or slot == 0:
+        sources, blocks = zip(*part) if part else ((), ())
+        table = pa.table({"source": names.take(pa.array(sources, pa.int64())), "block": pa.array(blocks, pa.int64()),
+                          "slot": pa.array(range(slot, slot + len(part)), pa.int64())})
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+        slot += len(part)
+        if len(part) < STORED:
+            break
+    return spark.read.schema("source string, block long, slot long").parquet(path)
 
 
 def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
@@ -83,36 +98,33 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
 
     Reading in order of (``mix_slot``, ``mix_rank``) yields every source in proportion to its
     weight, off by less than one block of ``block_docs`` documents, for as long as all
-    sources last; a source that runs out leaves its slots empty. Within a source, documents
-    come in the order of a hash of ``key``. Every row is kept exactly once, repeated rows
-    and rows without key too. Rows without a source form a source of their own; listed
-    weights of absent sources have no effect, unlisted sources share the smallest weight.
+    sources last; a source that runs out leaves its slots to the others. ``mix_stream`` names
+    the source and ``mix_rank`` counts its documents, which come in the order of a hash of
+    ``key``. Every row is kept exactly once, repeated rows and rows without key too. Rows
+    without a source form a source of their own; listed weights of absent sources have no
+    effect, unlisted sources share a thousandth of the listed weight.
     """
     name = F.coalesce(F.col(f"`{source}`").cast("string"), F.lit(NO_SOURCE))
     spot = F.xxhash64(F.col(f"`{key}`"))
     counts = materialize(docs.groupBy(name.alias("source"), F.pmod(spot, F.lit(buckets)).alias("bucket"))
                          .agg(F.count("*").alias("n")), "source-counts")
-    streams = materialize(target_streams(counts.groupBy("source").agg(F.sum("n").alias("n")), weights, flatten),
-                          "source-streams")
-    schedule = earliest_deadline_schedule(streams.select("stream", "units").distinct())
+    schedule = block_schedule(counts, weights, flatten, block_docs)
     # Documents are numbered inside (source, bucket) parts; the parts before tell where a part starts.
-    parts = counts.join(streams, "source")
-    before = F.sum("n").over(Window.partitionBy("stream").orderBy("bucket", "source")
-                             .rowsBetween(Window.unboundedPreceding, -1))
-    parts = parts.select(F.col("source").alias("__source__"), F.col("bucket").alias("__bucket__"), "stream", "units",
-                         F.coalesce(before, F.lit(0)).alias("start"))
+    before = F.sum("n").over(Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
+    parts = counts.withColumn("start", F.coalesce(before, F.lit(0)))
+    first = F.floor(F.col("start") / block_docs)
+    blocks = F.sequence(first, F.floor((F.col("start") + F.col("n") - 1) / block_docs))
+    # A source's slots grow with its blocks, so sorting them puts them in the order of the blocks.
+    parts = (parts.select("source", "bucket", "start", F.explode(blocks).alias("block")).join(schedule, ["source", "block"])
+             .groupBy(F.col("source").alias("__source__"), F.col("bucket").alias("__bucket__"), F.col("start").alias("__start__"))
+             .agg(F.sort_array(F.collect_list("slot")).alias("__slots__")))
     placed = docs.withColumns({"__name__": name, "__spot__": spot, "__part__": F.pmod(spot, F.lit(buckets))})
     inside = Window.partitionBy("__name__", "__part__").orderBy("__spot__", F.col(f"`{key}`"))
     placed = placed.withColumn("__at__", F.row_number().over(inside) - 1)
     placed = placed.join(parts, (F.col("__name__") == F.col("__source__")) & (F.col("__part__") == F.col("__bucket__")))
-    rank = F.col("start") + F.col("__at__")
-    placed = placed.withColumns({"__rank__": rank, "__block__": F.floor(rank / block_docs)})
-    turns = schedule.select(F.col("stream").alias("__stream__"), "turn", "slot", "period")
-    # The schedule holds one row a slot of the period, so its size has a fixed bound.
-    timed = placed.join(F.broadcast(turns), (F.col("stream") == F.col("__stream__"))
-                        & (F.col("__block__") % F.col("units") == F.col("turn")))
-    mixed = with_columns_replaced(timed, {
-        "mix_slot": F.floor(F.col("__block__") / F.col("units")) * F.col("period") + F.col("slot"),
-        "mix_stream": F.col("stream"), "mix_rank": F.col("__rank__").cast("long")})
+    rank = F.col("__start__") + F.col("__at__")
+    turn = F.floor(rank / block_docs) - F.floor(F.col("__start__") / block_docs)
+    mixed = with_columns_replaced(placed, {"mix_slot": F.col("__slots__")[turn.cast("int")], "mix_stream": F.col("__name__"),
+                                           "mix_rank": rank.cast("long")})
     own = {"mix_slot", "mix_stream", "mix_rank"}
     return mixed.select(*[f"`{c}`" for c in docs.columns if c.lower() not in own], "mix_slot", "mix_stream", "mix_rank")
