@@ -137,25 +137,38 @@ def _expected_counts(codes: np.ndarray, first: np.ndarray, start, move, emit) ->
     return weight[0][first].sum(axis=0), moves, emitted
 
 
-def _iterate(texts: DataFrame, vocabulary: Vocabulary, shared, model: tuple) -> tuple:
-    """One Baum-Welch step over all rows of ``texts``."""
-    parameters = texts.sparkSession.sparkContext.broadcast(model)
+def _encoded(texts: DataFrame, shared) -> DataFrame:
+    """``(codes, first)``: the symbols of several texts a row, and which runs start a text; see ``_runs``."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(0).to_pylist()
+            for low, high in _slices(rows):
+                codes, owner, _ = _runs(rows[low:high], shared.value)
+                first = np.diff(owner, prepend=-1) > 0
+                yield pa.RecordBatch.from_arrays([pa.array([codes.tobytes()], pa.binary()), pa.array([first.tobytes()], pa.binary())],
+                                                 names=["codes", "first"])
+
+    return materialize(texts.select(F.col("text").cast("binary")).mapInArrow(encode, "codes binary, first binary"), "symbols")
+
+
+def _iterate(encoded: DataFrame, vocabulary: Vocabulary, model: tuple) -> tuple:
+    """One Baum-Welch step over all texts of ``encoded``."""
+    parameters = encoded.sparkSession.sparkContext.broadcast(model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, move, emit = parameters.value
         total = np.zeros((STATES, len(emit) + 1 + STATES))
         for batch in batches:
-            rows = batch.column(0).to_pylist()
-            for low, high in _slices(rows):
-                codes, owner, _ = _runs(rows[low:high], shared.value)
-                starts, moves, emitted = _expected_counts(codes, np.diff(owner, prepend=-1) > 0, start, move, emit)
+            for codes, first in zip(batch.column(0), batch.column(1)):
+                codes = np.frombuffer(codes.as_buffer(), np.int32).reshape(-1, RUN)
+                starts, moves, emitted = _expected_counts(codes, np.frombuffer(first.as_buffer(), bool), start, move, emit)
                 total += np.concatenate([emitted, starts[:, None], moves], axis=1)
         at = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), *[pa.array(row[at]) for row in total]],
                                          names=["at", *[f"s{s}" for s in range(STATES)]])
 
     names = [f"s{s}" for s in range(STATES)]
-    sums = (texts.select(F.col("text").cast("binary")).mapInArrow(expect, "at int, " + ", ".join(f"{n} double" for n in names))
+    sums = (encoded.mapInArrow(expect, "at int, " + ", ".join(f"{n} double" for n in names))
             .groupBy("at").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
     parameters.unpersist()
     total = np.zeros((STATES, len(model[2]) + 1 + STATES))
@@ -177,15 +190,14 @@ def _normalised(vocabulary: Vocabulary, start, move, emit) -> tuple:
             (emit / emit.sum(axis=1, keepdims=True)).T.astype(np.float32))
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, shared, sample: int = 2000, warm_up: int = 6, passes: int = 1) -> tuple:
-    """Train on all of ``texts``: ``warm_up`` steps on at most ``sample`` rows find the states' first shape,
-    ``passes`` steps over all rows fix the parameters."""
+def train(texts: DataFrame, vocabulary: Vocabulary, shared, steps: int = 7) -> tuple:
+    """Train with ``steps`` Baum-Welch steps, each over all of ``texts``."""
     noise = np.random.default_rng(11).gamma(1.0, 1.0, (STATES, len(vocabulary.symbols) + CLASSES))
     move = np.full((STATES, STATES), 1.0) + np.eye(STATES) * 20 * STATES
     model = _normalised(vocabulary, np.ones(STATES), move, noise * _background(vocabulary) * 1e6)
-    few = materialize(texts.orderBy(F.xxhash64("text")).limit(sample).repartition(8), "model-sample")
-    for step in range(warm_up + passes):
-        model = _iterate(few if step < warm_up else texts, vocabulary, shared, model)
+    encoded = _encoded(texts, shared)
+    for _ in range(steps):
+        model = _iterate(encoded, vocabulary, model)
     return model
 
 
