@@ -43,7 +43,8 @@ def update_state(spark: SparkSession, path: str, state_dir: str, key: str = "doc
     schema = spark.read.parquet(path).select(key, text).schema
     # A pattern, here one that only the path itself matches, lets one file be streamed as well as a folder.
     pattern = f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
-    rows = spark.readStream.schema(schema).parquet(pattern)
+    # By default a stream skips new files that are a week older than the newest one it has seen.
+    rows = spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(pattern)
     entries = (rows.select(F.sha2(_content(text), 256).alias("text_sha256"),
                            F.struct(F.col(key).alias("id"), _locator().alias("at")).alias("keep"))
                .groupBy("text_sha256").agg(F.max("keep").alias("keep"), F.count("*").alias("group_size")))
