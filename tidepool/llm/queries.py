@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontaminate, exact_dedup, hidden_markov, html_extract, labelled_pages, language_id, \
-    line_dedup, ngram_join
+from tidepool.llm import collocations, decontaminate, exact_dedup, hidden_markov, html_extract, labelled_pages, \
+    language_id, line_dedup, ngram_join
 from tidepool.llm import personal_data as personal_data_scan
 from tidepool.llm import secret_scan, source_mix
 from tidepool.sources.tables import read_table
@@ -95,3 +95,8 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled = spark.createDataFrame([(p,) for p in labelled_pages.labelled_pages()], "html string")
     pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
     return html_extract.extract(pages, html_extract.train(labelled))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language among phrases of two to five words."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))
