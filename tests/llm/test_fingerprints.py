@@ -43,4 +43,7 @@ def test_columns(spark):
     got = rows.select("id", "print", cut.alias("cut"), fingerprints.likeness(F.col("print"), F.col("print")).alias("same")).collect()
     assert [bytes(r["print"]) for r in got] == [row.tobytes() for row in prints(*texts)]
     assert got[3]["cut"] == got[2]["print"] and got[3]["print"] == got[4]["print"] == got[6]["print"]
+    both = rows.select(fingerprints.before_and_after(F.col("text"), F.lit("two"), F.lit(""), F.lit("one\ntwo")).alias("b")).select("b.*").collect()
+    assert [(r["before"], r["after"]) for r in both] == [(r["print"], r["cut"]) for r in got]
+    assert [r["near_other"] for r in both[3:5]] == [1, 1] and both[0]["near_other"] == 0
     assert all(r["same"] == 1 for r in got) and rows.where("false").collect() == []

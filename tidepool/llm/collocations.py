@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.words import Words, find_words, mix, run_codes
+from tidepool.llm.words import Words, find_words, in_parts, mix, run_codes
 from tidepool.sources.sinks import materialize
 
 PIECE_ENDS = b"\n.,;:!?\x0b\x0c\r"
@@ -63,11 +63,13 @@ def chunk_dictionary(docs: DataFrame, text: str, lang: str, longest: int, chunk_
     """The distinct chunks of all texts: ``(lang, chunk, own, times)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch.column(0)
-            found = list(parse(batch.column(1).to_pylist(), longest, chunk_words))
-            rows, chunks, own = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([langs.take(pa.array(rows, pa.int64())), pa.array(chunks, pa.binary()),
-                                              pa.array(own, pa.int64())], names=["lang", "chunk", "own"])
+            texts = batch.column(1).to_pylist()
+            for part in in_parts(texts):
+                found = list(parse(texts[part.start:part.stop], longest, chunk_words))
+                rows, chunks, own = zip(*found) if found else ((), (), ())
+                langs = batch.column(0).slice(part.start).take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays([langs, pa.array(chunks, pa.binary()), pa.array(own, pa.int64())],
+                                                 names=["lang", "chunk", "own"])
 
     rows = docs.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                        F.col(f"`{text}`").cast("binary").alias("text"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidepool.llm.words import find_words, run_codes
+from tidepool.llm.words import find_words, in_parts, run_codes
 
 EXACT = 32  # numbers that tell different paragraphs apart
 SIMILAR = 128  # numbers that estimate likeness; its standard error is about 1 / (2 * sqrt(SIMILAR))
@@ -30,6 +30,10 @@ _BREAKS = b"\n\r"
 
 def vectors(texts: list[bytes | None]) -> np.ndarray:
     """One fingerprint a row; a text without words has zeros only."""
+    return np.concatenate([np.zeros((0, EXACT + SIMILAR), np.uint32), *(_vectors(texts[p.start:p.stop]) for p in in_parts(texts))])
+
+
+def _vectors(texts: list[bytes | None]) -> np.ndarray:
     sums = np.zeros((len(texts), EXACT + SIMILAR), np.uint32)
     words = find_words(texts, _BLANKS, _BREAKS)
     count = len(words.starts)
@@ -103,3 +107,16 @@ def likeness(left: Column, right: Column) -> Column:
         return pa.array(likeness_of(_rows(a), _rows(b)), pa.float64())
 
     return F.arrow_udf(make, "double")(left, right)
+
+
+def before_and_after(text: Column, removed: Column, inserted: Column, other: Column) -> Column:
+    """All of the above for an edited text, in one pass through Python: a struct of its fingerprint ``before``, the one
+    ``after`` the edit, and how alike the text was to its edited form (``near_after``) and to ``other`` (``near_other``)."""
+    def make(old: pa.Array, out: pa.Array, new: pa.Array, others: pa.Array) -> pa.Array:
+        before = vectors(old.to_pylist())
+        after = before - vectors(out.to_pylist()) + vectors(new.to_pylist())
+        near = [pa.array(likeness_of(before, x), pa.float64()) for x in (after, vectors(others.to_pylist()))]
+        return pa.StructArray.from_arrays([_binary(before), _binary(after), *near], names=["before", "after", "near_after", "near_other"])
+
+    kind = "before binary, after binary, near_after double, near_other double"
+    return F.arrow_udf(make, kind)(*[c.cast("binary") for c in (text, removed, inserted, other)])

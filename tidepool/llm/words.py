@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 _LONG = 256  # bytes; longer words are hashed one by one
+PART = 1 << 20  # bytes of text that are split at a time; the arrays over them take about twenty times as much
 _KEEP = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
@@ -75,3 +76,16 @@ def find_words(texts: Sequence[bytes | None], blanks: bytes, breaks: bytes) -> W
     begins = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
     return Words(body, starts, ends, _codes(body, starts, ends), np.searchsorted(np.flatnonzero(kind == 2), starts),
                  np.searchsorted(begins, starts, "right") - 1)
+
+
+def in_parts(texts: Sequence[bytes | None], part: int = PART) -> Iterator[range]:
+    """Numbers of consecutive texts that hold about ``part`` bytes together; a longer text is on its own."""
+    start = held = 0
+    for k, text in enumerate(texts):
+        size = len(text or b"")
+        if held and held + size > part:
+            yield range(start, k)
+            start, held = k, 0
+        held += size
+    if start < len(texts):
+        yield range(start, len(texts))
