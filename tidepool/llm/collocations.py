@@ -6,10 +6,11 @@ one by one word less than the longest phrase; a phrase belongs to the chunk that
 first word before that overlap, and so is counted once. Each distinct chunk is stored once with
 its number of occurrences, and phrases are counted inside the distinct chunks only.
 
-Phrases are counted length by length. A phrase can only be frequent if the two phrases one
-word shorter inside it are, so the frequent ones of one length leave their hashes in a bitmap
-of fixed size that thins out the next length. A full bitmap lets more phrases through to the
-exact count and changes no result.
+Phrases are counted length by length, first by their hashes alone. The frequent hashes form a
+bitmap of fixed size; the next pass over the chunks counts the phrases in it with their text,
+and the hashes of those one word longer, which can only be frequent if both shorter phrases
+inside them are. A full bitmap lets more phrases through to the exact count and changes no
+result.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from tidepool.sources.sinks import materialize
 PIECE_ENDS = b"\n.,;:!?\x0b\x0c\r"
 CHUNK_WORDS = 64  # mean distance of two chunk starts
 BITS = 1 << 26  # of the bitmap of frequent phrases: 8 MB for each Python worker
-BUFFER = 4 << 20  # bytes of chunks that are counted at a time
+BUFFER = 8 << 20  # bytes of chunks that are counted at a time
 NO_LANGUAGE = "und"
 _PLAIN = bytes.maketrans(b"\t" + PIECE_ENDS, b" " + b"\n" * len(PIECE_ENDS))
 
@@ -83,55 +84,68 @@ def _marked(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 def count_phrases(langs: list[str], chunks: list[bytes], own: np.ndarray, times: np.ndarray, size: int,
-                  frequent: np.ndarray | None) -> tuple[list[str], list[bytes], np.ndarray, np.ndarray]:
-    """Phrases of ``size`` words in some distinct chunks: language, phrase, occurrences in all texts and code.
+                  frequent: np.ndarray | None, longest: int) -> list[tuple[list | None, list | None, np.ndarray, np.ndarray]]:
+    """Counts over some distinct chunks, as ``(languages, phrases, occurrences, codes)``.
 
-    Phrases that hold a shorter one outside the bitmap ``frequent`` are left out.
+    First the phrases of ``size`` words whose codes are in the bitmap ``frequent``; then, without their text, all
+    phrases that are one word longer and hold no others, up to ``longest``. With a ``size`` of 0 these are all words.
     """
     words = _words(chunks)
-    total = len(words.starts) - size + 1
-    if total <= 0:
-        return [], [], np.zeros(0, np.int64), np.zeros(0, np.int64)
     seed = np.array([zlib.crc32(x.encode()) for x in langs], np.uint64)[words.texts]
     place = np.arange(len(words.texts)) - np.searchsorted(words.texts, words.texts)
-    keep = (words.pieces[:total] == words.pieces[size - 1:]) & (place < own[words.texts])[:total]
-    if frequent is not None:
-        shorter = _marked(frequent, mix(run_codes(words.codes, size - 1) ^ seed[:total + 1]))
-        keep &= shorter[:-1] & shorter[1:]
-    at = np.flatnonzero(keep)
-    codes = mix(run_codes(words.codes, size) ^ seed[:total])[at]
-    order = np.argsort(codes)
-    codes, at = codes[order], at[order]
-    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else order
-    counts = np.add.reduceat(times[words.texts[at]], first) if len(codes) else np.zeros(0, np.int64)
-    at = at[first]
-    phrases = [words.body[s:e] for s, e in zip(words.starts[at].tolist(), words.ends[at + size - 1].tolist())]
-    return [langs[k] for k in words.texts[at].tolist()], phrases, counts, codes[first].view(np.int64)
-
-
-def _phrases(chunks: DataFrame, size: int, frequent) -> DataFrame:
-    """``(lang, phrase, f, code)`` of all phrases of ``size`` words that may be frequent."""
+    owned = place < own[words.texts]
+
+    def grouped(length: int, wanted: np.ndarray | None, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keep = (words.pieces[:len(codes)] == words.pieces[length - 1:]) & owned[:len(codes)]
+        at = np.flatnonzero(keep if wanted is None else keep & wanted)
+        at = at[np.argsort(codes[at])]
+        if not len(at):
+            return at, at, at
+        first = np.flatnonzero(np.append(True, codes[at[1:]] != codes[at[:-1]]))
+        return at[first], np.add.reduceat(times[words.texts[at]], first), codes[at[first]].view(np.int64)
+
+    def codes_of(length: int) -> np.ndarray:
+        runs = run_codes(words.codes, length)
+        return mix(runs ^ seed[:len(runs)])
+
+    found, longer = [], None
+    if size and len(words.starts) >= size:
+        codes = codes_of(size)
+        known = _marked(frequent, codes)
+        longer = known[:-1] & known[1:]
+        at, counts, kept = grouped(size, known, codes)
+        phrases = [words.body[s:e] for s, e in zip(words.starts[at].tolist(), words.ends[at + size - 1].tolist())]
+        found.append(([langs[k] for k in words.texts[at].tolist()], phrases, counts, kept))
+    if longest > size and len(words.starts) > size:
+        _, counts, kept = grouped(size + 1, longer, codes_of(size + 1))
+        found.append((None, None, counts, kept))
+    return found
+
+
+def _counted(chunks: DataFrame, size: int, frequent, least: int, longest: int) -> DataFrame:
+    """``(lang, phrase, code, f)``, as of ``count_phrases``, of what occurs ``least`` times or more in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
+        def counted() -> Iterator[pa.RecordBatch]:
             table = pa.Table.from_batches(held)
-            langs, phrases, counts, codes = count_phrases(
-                table.column("lang").to_pylist(), table.column("chunk").to_pylist(), table.column("own").to_numpy(),
-                table.column("times").to_numpy(), size, frequent.value if frequent else None)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
-                 pa.array(codes, pa.int64())], names=["lang", "phrase", "f", "code"])
+            for langs, phrases, counts, codes in count_phrases(
+                    table.column("lang").to_pylist(), table.column("chunk").to_pylist(), table.column("own").to_numpy(),
+                    table.column("times").to_numpy(), size, frequent.value if frequent else None, longest):
+                texts = [pa.nulls(len(counts), pa.string()) if x is None else pa.array(x, kind).cast(pa.string())
+                         for x, kind in ((langs, pa.string()), (phrases, pa.binary()))]
+                yield pa.RecordBatch.from_arrays([*texts, pa.array(codes, pa.int64()), pa.array(counts, pa.int64())],
+                                                 names=["lang", "phrase", "code", "f"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
             if sum(b.nbytes for b in held) >= BUFFER:
-                yield counted()
+                yield from counted()
                 held.clear()
         if held:
-            yield counted()
+            yield from counted()
 
-    found = chunks.mapInArrow(run, "lang string, phrase string, f long, code long")
-    return found.groupBy("lang", "phrase").agg(F.sum("f").alias("f"), F.min("code").alias("code"))
+    found = chunks.mapInArrow(run, "lang string, phrase string, code long, f long")
+    return found.groupBy("lang", "phrase", "code").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
@@ -148,22 +162,16 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 5, least: int = 100,
                      chunk_words: int = CHUNK_WORDS) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, size, f)`` of all phrases that occur ``least`` times or more, and ``(lang, n)``, all words."""
-    spark = docs.sparkSession
     chunks = materialize(chunk_dictionary(docs, text, lang, longest, chunk_words), "chunks")
-    counted, totals, frequent = [], None, None
-    for size in range(1, longest + 1):
-        found = _phrases(chunks, size, frequent)
-        if size == 1:
-            found = materialize(found, "words")
-            totals = found.groupBy("lang").agg(F.sum("f").alias("n"))
-        kept = materialize(found.where(F.col("f") >= least).withColumn("size", F.lit(size)), "phrases")
-        counted.append(kept.select("lang", "phrase", "size", "f"))
+    totals = materialize(chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n")), "word-totals")
+    phrases, frequent = None, None
+    for size in range(longest + 1):
+        found = materialize(_counted(chunks, size, frequent, least, longest), "phrases")
+        named = found.where("phrase is not null").select("lang", "phrase", F.lit(size).alias("size"), "f")
+        phrases = phrases.unionByName(named) if phrases else named
         if size < longest:
-            frequent = spark.sparkContext.broadcast(_bitmap(kept))
-    phrases = counted[0]
-    for more in counted[1:]:
-        phrases = phrases.unionByName(more)
-    return phrases, materialize(totals, "word-totals")
+            frequent = docs.sparkSession.sparkContext.broadcast(_bitmap(found.where("phrase is null")))
+    return phrases, totals
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 5, least: int = 100,
