@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tidepool.operators import devices as DV
-from tidepool.sources.topics import TopicSink, TopicSource, stream_topic
+from tidepool.plans import streams
+from tidepool.sources.sinks import batch_folders
+from tidepool.sources.topics import TOPIC_SCHEMA, TopicSink, TopicSource, stream_topic
 from tidepool.streaming import actions as A
 from tidepool.streaming import relay as R
 from tidepool.streaming.runner import run_until_drained
@@ -90,7 +92,7 @@ def test_action_ingest_resumes_and_stores_each_action_once(spark, sf_dir):
     rejects = tempfile.mkdtemp(prefix="actions-rej-")
 
     def writer(m):
-        return m.writeStream.foreachBatch(A.ingest_batch_writer(target, rejects))
+        return A.news(m).writeStream.foreachBatch(A.ingest_batch_writer(target, rejects))
 
     _run_in_two_goes(spark, sf_dir, writer, "user_actions")
     stored = A.read_events(spark, target).select("user_id", "act_time", "action", "job_code", "dt")
@@ -103,8 +105,8 @@ def test_action_ingest_resumes_and_stores_each_action_once(spark, sf_dir):
                                                         "action": " Click ", "job_code": 2}))],
         "topic string, partition int, offset long, timestamp timestamp, key string, value string")
     w = A.ingest_batch_writer(target, rejects)
-    w(batch, 999)
-    w(batch, 999)
+    w(A.news(batch), 999)
+    w(A.news(batch), 999)
     assert A.read_events(spark, target).where("user_id = 1 and job_code = 2").count() == 1
 
 
@@ -157,18 +159,42 @@ def test_unfriend_stream_empties_a_bucket(spark):
 
 
 def test_action_counts_over_many_batches(spark, sf_dir):
-    target = tempfile.mkdtemp(prefix="actions-") + "/t"
-    rejects = tempfile.mkdtemp(prefix="actions-rej-")
+    root = tempfile.mkdtemp(prefix="actions-")
 
     def ingest(m):
-        return m.writeStream.foreachBatch(A.ingest_batch_writer(target, rejects))
+        rows = A.news(m, with_users=True)
+        return rows.writeStream.foreachBatch(A.ingest_batch_writer(f"{root}/t", f"{root}/rejects", f"{root}/counts"))
 
     _run_in_two_goes(spark, sf_dir, ingest, "user_actions")
-    state, counts = tempfile.mkdtemp(prefix="counts-") + "/s", tempfile.mkdtemp(prefix="counts-") + "/c"
-    ck = tempfile.mkdtemp(prefix="ck-")
-    stream = (spark.readStream.schema(A.EVENT_SCHEMA).option("basePath", target)
-              .option("maxFilesPerTrigger", "5").parquet(target))
-    run_until_drained(stream.writeStream.foreachBatch(A.counts_batch_writer(state, counts)), ck)
-    got = normalize_rows([tuple(r) for r in spark.read.parquet(counts).select("dt", "action", "events", "users").collect()])
-    want = normalize_rows(duck_views(sf_dir).sql(reference_sql("action_counts_stream")).fetchall())
-    assert got == want
+    versions = batch_folders(spark, f"{root}/counts")
+    assert len(versions) >= 4
+    con = duck_views(sf_dir)
+    want = normalize_rows(con.sql(reference_sql("action_counts_stream")).fetchall())
+    assert normalize_rows(map(tuple, spark.read.schema(A.COUNTS).parquet(versions[max(versions)]).collect())) == want
+    assert spark.read.parquet(f"{root}/t").count() == sum(r[2] for r in want)
+
+
+def test_sessions_close_and_leave_the_state(spark):
+    """Made-up actions: a pause of exactly the gap, a repeated message, a late one that joins two sessions."""
+    root = tempfile.mkdtemp(prefix="sessions-")
+    day = dt.datetime(2024, 3, 1)
+
+    def send(name, *minutes):
+        rows = [("user_actions", 0, k, day + dt.timedelta(minutes=at), None, json.dumps(
+            {"user_id": 1, "act_time": f"{day + dt.timedelta(minutes=m):%Y-%m-%dT%H:%M:%S}.000Z", "action": "click", "job_code": 2}))
+            for k, (m, at) in enumerate(minutes)]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{root}/in/{name}")
+
+    def run():
+        source = TopicSource(path=f"{root}/in/*")
+        found = streams.session_windows_stream(spark, root, source=source, root=f"{root}/job").collect()
+        return sorted((int((r[1] - day).total_seconds() // 60), int((r[2] - day).total_seconds() // 60), r[3]) for r in found)
+
+    send("a", (0, 0), (29, 29), (59, 59), (59, 60), (110, 111), (300, 299))
+    assert run() == [(0, 29, 2), (59, 59, 1), (110, 110, 1)]
+    send("b", (85, 200), (9000, 9000), (0, 9001))
+    assert run() == [(0, 29, 2), (59, 110, 3), (9000, 9000, 1)]
+    assert run() == [(0, 29, 2), (59, 110, 3), (9000, 9000, 1)]
+    assert spark.read.parquet(f"{root}/job/closed").count() == 2
+    assert spark.read.parquet(f"{root}/job/late").count() == 2
+    assert spark.read.format("statestore").load(f"{root}/job/checkpoint").count() == 1

@@ -70,6 +70,7 @@ JOBS = {
     "stream_liveness": streams.stream_liveness,
     "unfriend_stream": streams.unfriend_stream,
     "stream_batch_counts": streams.stream_batch_counts,
+    "session_windows_stream": streams.session_windows_stream,
     "topic_offset_ranges": streams.topic_offset_ranges,
     "member_retention": members.member_retention,
     "log_rejects_summary": logs.log_rejects_summary,

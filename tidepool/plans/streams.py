@@ -19,15 +19,16 @@ from tidepool.operators import devices as DV
 from tidepool.operators import members as M
 from tidepool.plans._common import output_dir, table
 from tidepool.session import ensure_utc
-from tidepool.sources.sinks import hadoop_path_exists, latest_batch_folder, read_partitioned
+from tidepool.sources.sinks import hadoop_path_exists, latest_batch_folder
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import TopicSink, TopicSource, publish, stream_messages, stream_topic
 from tidepool.streaming import actions as A
 from tidepool.streaming import friends as FR
 from tidepool.streaming import liveness as LV
 from tidepool.streaming import relay as R
+from tidepool.streaming import sessions as SE
 from tidepool.streaming import vehicles as VH
-from tidepool.streaming.runner import run_until_drained
+from tidepool.streaming.runner import run_until_drained, state_on_disk
 
 
 def _topics(base_dir: str) -> TopicSource:
@@ -70,36 +71,50 @@ def stream_vehicle_positions(spark: SparkSession, base_dir: str, source: TopicSo
     return spark.read.schema(columns).parquet(f"{target.path}/batch_id=*")
 
 
-def _ingest_actions(spark: SparkSession, base_dir: str, root: str, source: TopicSource | None) -> str:
-    """Drain the action topic into ``<root>/events`` and return that folder."""
-    msgs = stream_topic(spark, source or _topics(base_dir), "user_actions")
-    writer = msgs.writeStream.foreachBatch(A.ingest_batch_writer(f"{root}/events", f"{root}/rejects"))
-    run_until_drained(writer, f"{root}/ingest-checkpoint")
-    return f"{root}/events"
+def _ingest_actions(spark: SparkSession, base_dir: str, root: str, source: TopicSource | None, counts: str | None = None) -> None:
+    """Drain the action topic into ``<root>/events``, and keep the table ``counts`` current if it is given."""
+    rows = A.news(stream_topic(spark, source or _topics(base_dir), "user_actions"), with_users=counts is not None)
+    with state_on_disk(spark):
+        run_until_drained(rows.writeStream.foreachBatch(A.ingest_batch_writer(f"{root}/events", f"{root}/rejects", counts)),
+                          f"{root}/checkpoint")
 
 
 def ingest_action_events(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
                          root: str | None = None) -> DataFrame:
     """User actions parsed into a day-partitioned table, each distinct action once."""
     ensure_utc(spark)
-    target = _ingest_actions(spark, base_dir, root or output_dir(spark, "user_actions"), source)
-    if not hadoop_path_exists(spark, target):
+    root = root or output_dir(spark, "user_actions")
+    _ingest_actions(spark, base_dir, root, source)
+    if not hadoop_path_exists(spark, f"{root}/events"):
         return spark.createDataFrame([], A.EVENT_SCHEMA)
-    return read_partitioned(spark, target, A.EVENT_SCHEMA).select(*[f.name for f in A.EVENT_SCHEMA])
+    return A.read_events(spark, f"{root}/events")
 
 
 def action_counts_stream(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
                          root: str | None = None) -> DataFrame:
-    """Running events and distinct users per day and action, from the ingested action table."""
+    """Running events and distinct users per day and action, brought up to date by every batch of the ingest."""
     ensure_utc(spark)
     root = root or output_dir(spark, "action_counts")
-    events, counts = _ingest_actions(spark, base_dir, root, source), f"{root}/counts"
-    if not hadoop_path_exists(spark, events):
-        return spark.createDataFrame([], "dt date, action string, events long, users long")
-    stream = spark.readStream.schema(A.EVENT_SCHEMA).option("basePath", events).parquet(events)
-    run_until_drained(stream.writeStream.foreachBatch(A.counts_batch_writer(f"{root}/state", counts)),
-                      f"{root}/counts-checkpoint")
-    return read_partitioned(spark, counts, A.COUNT_SCHEMA).select("dt", "action", "events", "users")
+    _ingest_actions(spark, base_dir, root, source, f"{root}/counts")
+    latest = latest_batch_folder(spark, f"{root}/counts")
+    return spark.read.schema(A.COUNTS).parquet(latest) if latest else spark.createDataFrame([], A.COUNTS)
+
+
+def session_windows_stream(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
+                           root: str | None = None) -> DataFrame:
+    """Sessions of each user's actions, split at pauses of 30 minutes; actions over a day late are set aside."""
+    ensure_utc(spark)
+    root = root or output_dir(spark, "action_sessions")
+
+    def actions() -> DataFrame:
+        return SE.on_time(stream_topic(spark, source or _topics(base_dir), "user_actions"))
+
+    late = actions().where("not on_time").select("topic", "partition", "offset", "timestamp", "value")
+    run_until_drained(late.writeStream.format("parquet").option("path", f"{root}/late"), f"{root}/late-checkpoint")
+    closed = SE.sessions(actions().where("on_time")).writeStream.format("parquet").option("path", f"{root}/closed")
+    with state_on_disk(spark):
+        run_until_drained(closed, f"{root}/checkpoint")
+    return SE.all_sessions(spark, f"{root}/closed", f"{root}/checkpoint")
 
 
 def heartbeat_liveness(spark: SparkSession, base_dir: str, timeout_s: float = 5) -> DataFrame:

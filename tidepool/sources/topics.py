@@ -71,8 +71,9 @@ def stream_topic(spark: SparkSession, source: TopicSource, topic: str,
 
 
 def stream_messages(spark: SparkSession, source: TopicSource, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored messages of all topics as a stream, file by file."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    """The stored messages of all topics as a stream, file by file, however old a file is."""
+    # By default a stream skips new files that are a week older than the newest one it has seen.
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_stream_path(spark, source.path))

@@ -1,21 +1,18 @@
-"""User-action stream: JSON actions into a day-partitioned table, and running counts.
-
-Ingest commits each micro-batch with ``foreachBatch``: invalid messages go to a
-quarantine table with their topic, partition and offset; valid ones are de-duplicated
-within the batch and against the days they touch in the target, then appended. A batch
-replayed after a failure therefore adds nothing twice, and redelivered messages (the
-same action at a later offset) are stored once. The counts job streams the ingested
-table and adds each batch's increments (new events, new distinct users per day and
-action) to the days it touches.
+"""User-action stream: JSON actions into a day-partitioned table, running counts and sessions.
+
+Spark's state store remembers which actions have been seen, and for the counts also which users
+acted on a day, so a batch reads nothing but its own messages. A redelivered message (the same
+action at a later offset) is dropped however late it comes. Each batch writes its rows under its
+own id, so a batch that is repeated after a failure replaces what it wrote before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from tidepool.sources.sinks import hadoop_path_exists
+from tidepool.sources.sinks import latest_batch_folder
 
 ACTIONS = ("click", "job_collect", "cv_send", "cv_upload")
 KEY = ["user_id", "act_time", "action", "job_code"]
@@ -23,14 +20,19 @@ EVENT_SCHEMA = StructType([
     StructField("user_id", LongType()), StructField("act_time", TimestampType()),
     StructField("action", StringType()), StructField("job_code", LongType()), StructField("dt", DateType()),
 ])
-COUNT_SCHEMA = StructType([
-    StructField("action", StringType()), StructField("events", LongType()),
-    StructField("users", LongType()), StructField("dt", DateType()),
-])
+REJECT = ["topic", "partition", "offset", "value", "reason"]
+COUNTS = "dt date, action string, events long, users long"
 
 
 def parse_actions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid actions ``(user_id, act_time, action, job_code, dt)`` and rejects with a reason.
+    """Valid actions ``(user_id, act_time, action, job_code, dt)`` and rejects with a reason."""
+    tagged = tag_actions(messages)
+    return (tagged.where("reason is null").select(*[f.name for f in EVENT_SCHEMA]),
+            tagged.where("reason is not null").select(*REJECT))
+
+
+def tag_actions(messages: DataFrame) -> DataFrame:
+    """``messages`` with the fields of their action, and the ``reason`` why one is invalid (null if it is valid).
 
     The time is ``click_time``, else ``act_time``: ISO-8601 with milliseconds and ``Z``.
     Actions are trimmed and lower-cased and must be one of the four known ones.
@@ -46,12 +48,8 @@ def parse_actions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(F.col("_m.job_code").isNull(), F.lit("job_code is not an integer"))
               .when(ts.isNull(), F.lit("bad action time"))
               .when(~F.coalesce(action.isin(*ACTIONS), F.lit(False)), F.lit("unknown action")))
-    t = t.withColumn("reason", reason)
-    rows = t.where(F.col("reason").isNull()).select(
-        F.col("_m.user_id").alias("user_id"), ts.alias("act_time"), action.alias("action"),
-        F.col("_m.job_code").alias("job_code"), F.to_date(ts).alias("dt"))
-    rejects = t.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
-    return rows, rejects
+    return t.withColumns({"user_id": F.col("_m.user_id"), "act_time": ts, "action": action, "job_code": F.col("_m.job_code"),
+                          "dt": F.to_date(ts), "reason": reason}).drop("_m")
 
 
 def as_messages(events: DataFrame) -> DataFrame:
@@ -61,93 +59,59 @@ def as_messages(events: DataFrame) -> DataFrame:
 
 
 def read_events(spark, path: str) -> DataFrame:
-    return spark.read.schema(EVENT_SCHEMA).option("basePath", path).parquet(path)
-
-
-def ingest_batch_writer(target: str, quarantine: str):
-    """``foreachBatch`` function appending new, distinct valid actions to ``target``."""
+    return spark.read.schema(EVENT_SCHEMA).option("basePath", path).parquet(path).select(*[f.name for f in EVENT_SCHEMA])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows, rejects = parse_actions(batch)
-        rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        fresh = rows.dropDuplicates(KEY).persist()
-        try:
-            days = [r[0] for r in fresh.select("dt").distinct().collect()]
-            if not days:
-                return
-            if hadoop_path_exists(spark, target):
-                known = read_events(spark, target).where(F.col("dt").isin(days)).select(*KEY)
-                fresh_new = fresh.join(known, KEY, "left_anti")
-            else:
-                fresh_new = fresh
-            (fresh_new.select(*[f.name for f in EVENT_SCHEMA]).repartition("dt")
-             .write.mode("append").partitionBy("dt").parquet(target))
-        finally:
-            fresh.unpersist()
-
-    return write
 
+def news(messages: DataFrame, with_users: bool = False) -> DataFrame:
+    """What a stream of action messages says for the first time, one row each.
 
-def action_counts(events: DataFrame) -> DataFrame:
-    """Events and distinct users per day and action."""
-    return events.groupBy("dt", "action").agg(F.count("*").alias("events"),
-                                              F.count_distinct("user_id").alias("users"))
+    ``kind`` tells valid actions (``event``), invalid messages (``reject``) and, ``with_users``, the users that did an
+    action on a day (``user``). One state store on disk knows all three by their key columns.
+    """
+    names = ["kind", *[f.name for f in EVENT_SCHEMA], *REJECT]
 
+    def row(kind: str, *columns: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), *[(F.col(n) if n in columns else F.lit(None).cast(types[n])).alias(n)
+                                                     for n in names[1:]])
 
-PAIR_SCHEMA = StructType([
-    StructField("action", StringType()), StructField("user_id", LongType()),
-    StructField("batch_id", LongType()), StructField("dt", DateType()),
-])
+    tagged = tag_actions(messages)
+    types = {f.name: f.dataType for f in tagged.schema}
+    valid = F.array(row("event", *[f.name for f in EVENT_SCHEMA]), *[row("user", "user_id", "action", "dt")] * with_users)
+    rows = tagged.select(F.inline(F.when(F.col("reason").isNull(), valid).otherwise(F.array(row("reject", *REJECT)))))
+    return rows.dropDuplicates([n for n in names if n not in ("value", "reason")])
 
 
-def counts_batch_writer(state_root: str, counts_path: str):
-    """``foreachBatch`` function keeping per-day action counts current from new events.
+def ingest_batch_writer(target: str, quarantine: str, counts_root: str | None = None):
+    """``foreachBatch`` function for a stream of ``news``.
 
-    The ingested table holds each action once, so a batch of its new rows adds its own
-    event counts; its new users are the ``(dt, action, user_id)`` pairs no earlier batch
-    has seen, found by an anti join against the pairs of the days it touches. Pairs and
-    increments are stored under the batch id (a replayed batch replaces its own), and the
-    touched days of the counts table are rewritten from the increments, which are small.
-    Work per batch grows with the batch and the distinct users of its days, not with
-    all events of those days.
+    New actions go to ``target``, partitioned by day and batch, invalid messages to ``quarantine``. With ``counts_root``
+    the counts of the batch are added to those that the batch before left there.
     """
-    pairs_root, inc_root = f"{state_root}/pairs", f"{state_root}/increments"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ev = batch.select("dt", "action", "user_id").persist()
+        batch = batch.persist()
         try:
-            days = [r[0] for r in ev.select("dt").distinct().collect()]
-            if not days:
-                return
-            pairs = ev.distinct()
-            if hadoop_path_exists(spark, pairs_root):
-                prior = (spark.read.schema(PAIR_SCHEMA).option("basePath", pairs_root).parquet(pairs_root)
-                         .where(F.col("dt").isin(days) & (F.col("batch_id") < batch_id))
-                         .select("dt", "action", "user_id"))
-                pairs = pairs.join(prior, ["dt", "action", "user_id"], "left_anti")
-            pairs = pairs.persist()
-            (pairs.select("action", "user_id", "dt").repartition("dt").write.mode("overwrite")
-             .partitionBy("dt").parquet(f"{pairs_root}/batch_id={batch_id}"))
-            users = pairs.groupBy("dt", "action").agg(F.count("*").alias("users"))
-            events = ev.groupBy("dt", "action").agg(F.count("*").alias("events"))
-            inc = events.join(users, ["dt", "action"], "left").fillna(0, ["users"])
-            inc.write.mode("overwrite").parquet(f"{inc_root}/batch_id={batch_id}")
-            pairs.unpersist()
-            totals = (spark.read.schema(INC_SCHEMA).parquet(inc_root).where(F.col("dt").isin(days))
-                      .groupBy("dt", "action")
-                      .agg(F.sum("events").cast("long").alias("events"), F.sum("users").cast("long").alias("users")))
-            (totals.select("action", "events", "users", "dt").repartition("dt")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("dt").parquet(counts_path))
+            batch.where("kind = 'reject'").select(*REJECT).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            # The hint lets Spark give a busy day several tasks and put quiet days together.
+            (batch.where("kind = 'event'").select(*[f.name for f in EVENT_SCHEMA], F.lit(batch_id).cast("long").alias("batch_id"))
+             .hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("dt", "batch_id").parquet(target))
+            if counts_root:
+                counts = (batch.where("kind != 'reject'").groupBy("dt", "action")
+                          .agg(F.count_if(F.col("kind") == "event").alias("events"), F.count_if(F.col("kind") == "user").alias("users")))
+                before = latest_batch_folder(spark, counts_root, below=batch_id)
+                if before:
+                    counts = counts.unionByName(spark.read.schema(counts.schema).parquet(before))
+                (counts.groupBy("dt", "action").agg(F.sum("events").alias("events"), F.sum("users").alias("users"))
+                 .coalesce(1).write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}"))
         finally:
-            ev.unpersist()
+            batch.unpersist()
 
     return write
 
 
-INC_SCHEMA = StructType([
-    StructField("dt", DateType()), StructField("action", StringType()),
-    StructField("events", LongType()), StructField("users", LongType()),
-])
+def action_counts(events: DataFrame) -> DataFrame:
+    """Events and distinct users per day and action."""
+    return events.groupBy("dt", "action").agg(F.count("*").alias("events"),
+                                              F.count_distinct("user_id").alias("users"))
