@@ -1,8 +1,11 @@
 """Log parsing on small built lines, and plan shapes that matter at scale."""
 
+import tempfile
+
 import pytest
 
 from tidepool.operators import logs as L
+from tidepool.plans import logs as plans
 from tidepool.plans.registry import JOBS
 
 LINES = "file string, line_no long, value string"
@@ -99,3 +102,13 @@ def test_rejects_and_rows_partition_every_line(spark, sf_dir, odd_dir):
         ranges = spark.read.parquet(f"{base}/ip_ranges.parquet")
         kept, _ = L.ingest_ip_ranges(ranges)
         assert kept.count() + sum(v for (k, _), v in summary.items() if k == "ip_ranges") == ranges.count()
+
+
+def test_rejects_are_where_the_caller_wants_them(spark, sf_dir):
+    root = tempfile.mkdtemp(prefix="rejects-")
+    want = {r[0]: r[1] for r in plans.log_rejects_summary(spark, sf_dir).groupBy("kind").sum("lines").collect()}
+    for log, job in (("http", plans.ingest_http_log), ("ip_ranges", plans.ingest_ip_ranges), ("cdn", plans.ingest_cdn_log),
+                     ("ad", plans.ingest_ad_log)):
+        job(spark, sf_dir, f"{root}/{log}")
+        stored = spark.read.parquet(f"{root}/{log}")
+        assert stored.count() == want[log] > 0 and stored.where("reason is null").count() == 0

@@ -129,3 +129,10 @@ def test_replay_resumes_and_keeps_each_day(spark, data_root):
     day = days[len(days) // 2]
     mid = PS.replayed_state(spark, root, day)
     assert rows(mid) == rows(PS.replayed_dimension(spark, base, through=day))
+    shops = spark.read.parquet(f"{base}/shop_snapshots.parquet")
+    for day in days[1:6]:
+        changed = shops.where(F.col("dt") == day).select("shopid").distinct().count()
+        assert spark.read.schema("shopid long").parquet(f"{root}/day={day}/kind=open").count() == changed
+    other = tempfile.mkdtemp(prefix="replay-") + "/state"
+    for day in (days[9], days[12], days[3]):
+        assert rows(PS.replay_further(spark, base, other, day)) == rows(PS.replayed_dimension(spark, base, through=day))

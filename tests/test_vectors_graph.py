@@ -5,9 +5,11 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidepool.operators import graph as G
 from tidepool.operators import vectors as V
+from tidepool.plans import orders
 from tidepool.plans import vectors as PV
 
 
@@ -103,3 +105,38 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     for n in names:
         assert before[n] == after[n], n
+
+
+def test_seeded_start_finds_separated_clusters_whatever_the_partitioning(spark):
+    rng = np.random.default_rng(4)
+    centres = [(0.0, 0.0), (50.0, 0.0), (0.0, 50.0), (50.0, 50.0), (200.0, 200.0)]
+    rows = [([float(x + rng.normal()), float(y + rng.normal())],) for x, y in centres for _ in range(40 if x < 200 else 3)]
+    rows += rows[:50]
+    points = spark.createDataFrame(rows, "features array<double>")
+    start = V.kmeans_start(points, 5, seed=3)
+    assert start == V.kmeans_start(points.repartition(7).sortWithinPartitions(F.rand()), 5, seed=3)
+    assert start != V.kmeans_start(points, 5, seed=4)
+    assert sorted((round(x / 50), round(y / 50)) for x, y in start) == [(0, 0), (0, 1), (1, 0), (1, 1), (4, 4)]
+    assert len(V.kmeans_start(points.limit(2), 5)) == 2 and V.kmeans_start(points.limit(0), 5) == []
+
+
+def test_buyers_are_segmented_nearly_as_well_as_by_any_start(spark, sf_dir):
+    rows = orders.member_segments(spark, sf_dir).toPandas()
+    logs = np.log1p(np.maximum(rows[["recency_days", "orders", "amount"]].astype(float).to_numpy(), 0))
+    points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
+
+    def cost(own):
+        return sum(((points[own == k] - points[own == k].mean(axis=0)) ** 2).sum() for k in set(own))
+
+    best, rng = np.inf, np.random.default_rng(1)
+    for _ in range(30):
+        means = points[rng.choice(len(points), 3, replace=False)]
+        for _ in range(60):
+            own = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+            means = np.array([points[own == k].mean(axis=0) if (own == k).any() else means[k] for k in range(3)])
+        best = min(best, cost(own))
+    segments = rows.segment.to_numpy()
+    assert set(segments) == {0, 1, 2} and cost(segments) <= 1.1 * best
+    means = np.array([points[segments == k].mean(axis=0) for k in range(3)])
+    apart = np.sqrt(((points[:, None] - means) ** 2).sum(axis=2))
+    assert (apart[np.arange(len(points)), segments] - apart.min(axis=1)).max() <= 0.1

@@ -92,8 +92,12 @@ def silent_members(clicks: DataFrame, as_of: _dt.date, days: int = 7, cohort_onl
 
     With ``cohort_only`` the first day must be exactly ``as_of - days``.
     """
+    return count_silent(_span_per_member(clicks, as_of, key, ts), as_of, days, cohort_only)
+
+
+def count_silent(per: DataFrame, as_of: _dt.date, days: int = 7, cohort_only: bool = False) -> DataFrame:
+    """``silent_members`` from the first and last active day of every member."""
     limit = F.lit(as_of - _dt.timedelta(days=days))
-    per = _span_per_member(clicks, as_of, key, ts)
     old = (F.col("first_day") == limit) if cohort_only else (F.col("first_day") <= limit)
     silent = (F.col("first_day") == F.col("last_day")) & old
     return per.agg(F.count(F.when(silent, 1)).alias("silent_count")).select(
@@ -103,8 +107,12 @@ def silent_members(clicks: DataFrame, as_of: _dt.date, days: int = 7, cohort_onl
 def lost_members(clicks: DataFrame, as_of: _dt.date, days: int = 30,
                  key: str = "user_id", ts: str = "click_time") -> DataFrame:
     """Exactly one row: members whose last active day is before ``as_of - days``."""
+    return count_lost(_span_per_member(clicks, as_of, key, ts), as_of, days)
+
+
+def count_lost(per: DataFrame, as_of: _dt.date, days: int = 30) -> DataFrame:
+    """``lost_members`` from the last active day of every member."""
     limit = F.lit(as_of - _dt.timedelta(days=days))
-    per = _span_per_member(clicks, as_of, key, ts)
     return per.agg(F.count(F.when(F.col("last_day") < limit, 1)).alias("lost_count")).select(
         F.lit(as_of).alias("dt"), "lost_count")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import graph, logs, members, orders, scd, sequences, streams, text, vectors
+from tidepool.plans import graph, logs, members, nightly, orders, scd, sequences, streams, text, vectors
 
 JOBS = {
     "active_streaks_daily": members.active_streaks_daily,
@@ -77,6 +77,8 @@ JOBS = {
     "friend_groups": graph.friend_groups,
     "shop_dim_rejects": scd.shop_dim_rejects,
     "order_facts": orders.order_facts,
+    "member_segments": orders.member_segments,
+    "nightly_run": nightly.nightly_run,
     "member_daily_report": members.member_daily_report,
     "knn_accuracy": vectors.knn_accuracy,
     "vehicle_latest_positions": streams.vehicle_latest_positions,

@@ -52,42 +52,73 @@ def shop_dim_merge(spark: SparkSession, base_dir: str, base: str = BASE, day: st
     return spark.table(name)
 
 
+_STORED = ("shopid long, userid long, areaid int, shopname string, shoplevel tinyint, status tinyint, "
+           "createtime string, modifytime string, start_date date, end_date date, day string, kind string")
+
+
+def _stored(spark: SparkSession, root: str, day: str) -> DataFrame:
+    return spark.read.schema(_STORED).option("basePath", root).parquet(root).where(F.col("day") <= day)
+
+
+def _open_versions(spark: SparkSession, root: str, day: str, of: DataFrame | None = None) -> DataFrame:
+    """The version open after ``day`` of each shop, or of the shops in ``of``: from the last full listing, or from the
+    last day after it that changed the shop."""
+    stored = _stored(spark, root, day)
+    listed = stored.where("kind = 'full'").agg(F.max("day")).first()[0]
+    rows = stored.where(((F.col("kind") == "full") & (F.col("day") == listed)) | ((F.col("kind") == "open") & (F.col("day") > listed)))
+    if of is not None:
+        rows = rows.join(of.select("shopid"), "shopid", "left_semi")
+    return rows.groupBy("shopid").agg(F.max_by(F.struct(*D.DIM_COLS), "day").alias("v")).select("v.*")
+
+
 def replay(spark: SparkSession, base_dir: str, base: str = BASE, through: str = "2024-04-30",
-           state_root: str | None = None) -> str:
+           state_root: str | None = None, full_every: int = 30) -> str:
     """Build the dimension from the ``base`` extract and every later extract up to ``through``.
 
-    Each day's changes are merged into the open versions that the day before left, and
-    ``<state_root>/day=<dt>`` stores the outcome: the versions now open (``kind=open``), those
-    that the day closed (``closed``) and the changes it rejected (``rejected``). Closed
-    versions are never read or written again, so a day costs the same however long the
-    history is. Complete days are skipped, so a stopped replay resumes after the last one.
-    Returns the state folder, for ``replayed_state``.
+    ``<state_root>/day=<dt>`` stores what a day changed, and nothing about other shops: new open versions
+    (``kind=open``), versions that it closed (``closed``) and changes that it rejected (``rejected``). Readers
+    merge these; every ``full_every`` days all open versions are listed anew (``full``), so they never merge more
+    days than that. Complete days are skipped, so a stopped replay resumes after the last one. Returns the state
+    folder, for ``replayed_state``.
     """
     root = state_root or output_dir(spark, "shop_dim_replay")
     snaps = table(spark, base_dir, "shop_snapshots")
-    days = [r[0] for r in snaps.select("dt").distinct()
+    days = [str(r[0]) for r in snaps.select("dt").distinct()
             .where((F.col("dt") > F.lit(base)) & (F.col("dt") <= F.lit(through))).orderBy("dt").collect()]
-    first = D.scd2_init(_extract(spark, base_dir, base)).select(*D.DIM_COLS)
-    if not hadoop_path_exists(spark, f"{root}/day={base}/kind=open/_SUCCESS"):
-        first.write.mode("overwrite").parquet(f"{root}/day={base}/kind=open")
+    if not any(hadoop_path_exists(spark, f"{root}/day={base}/{done}") for done in ("_SUCCESS", "kind=full/_SUCCESS")):
+        D.scd2_init(_extract(spark, base_dir, base)).select(*D.DIM_COLS).write.mode("overwrite").parquet(f"{root}/day={base}/kind=full")
     before = base
-    for day in days:
+    for number, day in enumerate(days, 1):
         if not hadoop_path_exists(spark, f"{root}/day={day}/_SUCCESS"):
-            current = spark.read.schema(first.schema).parquet(f"{root}/day={before}/kind=open")
             changes = D.latest_per_key(snaps.where(F.col("dt") == F.lit(day)))
-            D.merge_day(current, changes).write.mode("overwrite").partitionBy("kind").parquet(f"{root}/day={day}")
+            (D.merge_day(_open_versions(spark, root, before, changes), changes).write.mode("overwrite").partitionBy("kind")
+             .parquet(f"{root}/day={day}"))
+        if number % full_every == 0 and not hadoop_path_exists(spark, f"{root}/day={day}/kind=full/_SUCCESS"):
+            _open_versions(spark, root, day).write.mode("overwrite").parquet(f"{root}/day={day}/kind=full")
         before = day
     return root
 
 
 def replayed_state(spark: SparkSession, root: str, day: str) -> DataFrame:
     """The dimension at the end of load day ``day``, from the folder that ``replay`` filled."""
-    columns = ("shopid long, userid long, areaid int, shopname string, shoplevel tinyint, status tinyint, "
-               "createtime string, modifytime string, start_date date, end_date date, day string, kind string")
-    stored = spark.read.schema(columns).option("basePath", root).parquet(root)
-    last = stored.where((F.col("kind") == "open") & (F.col("day") <= day)).agg(F.max("day")).first()[0]
-    return stored.where(((F.col("kind") == "closed") & (F.col("day") <= day))
-                        | ((F.col("kind") == "open") & (F.col("day") == last))).select(*D.DIM_COLS)
+    closed = _stored(spark, root, day).where("kind = 'closed'").select(*D.DIM_COLS)
+    return closed.unionByName(_open_versions(spark, root, day))
+
+
+def replay_further(spark: SparkSession, base_dir: str, root: str, day: str) -> DataFrame:
+    """The dimension at the end of load ``day``, from the replay kept in ``root``, which goes on from its last day.
+
+    A new replay starts with all earlier loads, merged in one pass. So does the answer for a day before its start.
+    """
+    if not hadoop_path_exists(spark, root):
+        before = table(spark, base_dir, "shop_snapshots").where(F.col("dt") < F.lit(day)).agg(F.max("dt")).first()[0]
+        dim = replayed_dimension(spark, base_dir, through=str(before or day))
+        kind = F.when(F.col("end_date") == F.lit(D.OPEN_END), "full").otherwise("closed")
+        dim.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(f"{root}/day={before or day}")
+    start = _stored(spark, root, "9999").where("kind = 'full'").agg(F.min("day")).first()[0]
+    if start is None or day < start:
+        return replayed_dimension(spark, base_dir, through=day)
+    return replayed_state(spark, replay(spark, base_dir, start, day, root), day)
 
 
 def _one_pass(spark: SparkSession, base_dir: str, base: str, through: str) -> tuple[DataFrame, DataFrame]:

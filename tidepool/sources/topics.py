@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from tidepool.sources.sinks import append_table, hadoop_is_file
+
 TOPIC_SCHEMA = StructType([
     StructField("topic", StringType()),
     StructField("partition", IntegerType()),
@@ -36,8 +38,6 @@ class TopicSource:
 def _stream_path(spark: SparkSession, path: str) -> str:
     # A file stream source lists a directory or a glob; a single stored file is given as
     # a one-character glob of itself.
-    from tidepool.sources.sinks import hadoop_is_file
-
     if hadoop_is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
@@ -98,4 +98,4 @@ def publish(df: DataFrame, sink: TopicSink) -> None:
         (msgs.write.format("kafka").option("kafka.bootstrap.servers", sink.servers)
          .option("topic", sink.topic).save())
     else:
-        msgs.withColumn("topic", F.lit(sink.topic)).write.mode("append").parquet(sink.path)
+        append_table(msgs.withColumn("topic", F.lit(sink.topic)), sink.path)
