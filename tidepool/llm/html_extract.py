@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.frames import add_in_python
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+#: A comment, a tag or a declaration. A quote opens a value only after "=", and only if a blank or the tag's end follows its
+#: closing quote; so neither stray nor missing quotes hide text. Possessive repeats read every character once.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>=]++|=\s*+(?:"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>])|[^\s<>]*+))*+)"""
+                     r"""(?:>|(?=<)|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""([A-Za-z-]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 _NAME = re.compile(r"[a-z]+")
 
@@ -36,17 +39,19 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "body": {"head"}}
 
 
+#: Without text or telling names these only wrap other elements, and share the state of what they stand in.
+WRAPPERS = {"body", "div", "section", "p", "table", "tbody", "tr", "td", "center", "span"}
 #: Tags that sites use for anything; they count as one.
 PLAIN = {"html", "body", "div", "section", "p", "table", "tbody", "tr", "td", "ul", "ol", "li", "span", "center", "h3", "h4"}
 
 
 class Element:
-    """A block element: its features' raw material and the text pieces directly in it."""
+    """A block element, or an inline one with names, and what its features are made of."""
 
-    __slots__ = ("tag", "names", "parent", "label", "chars", "linked")
+    __slots__ = ("tag", "names", "parent", "label", "chars", "linked", "inline")
 
-    def __init__(self, tag: str, attributes: str, parent: int):
-        self.tag, self.parent, self.chars, self.linked, self.label = tag, parent, 0, 0, None
+    def __init__(self, tag: str, attributes: str, parent: int, inline: bool = False):
+        self.tag, self.parent, self.chars, self.linked, self.label, self.inline = tag, parent, 0, 0, None, inline
         self.names: set[str] = set()
         for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
             if name.lower() in ("class", "id", "role"):
@@ -55,27 +60,39 @@ class Element:
                 self.label = value.strip("\"'") == "1"
 
 
-def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
-    """The block elements in page order, and the blocks of text as ``(element, text)``.
+def parse(html: str) -> tuple[list[Element], list[list[tuple[int, str]]]]:
+    """The elements in page order, and the blocks of text, each a list of ``(element, piece of text)``.
 
-    Inline markup is dropped within its block and ``<br>`` is white space. Unclosed and
-    stray tags are tolerated: an element ends with its parent, and a new block ends an open
+    Inline markup is dropped within its block, but elements with a class, id or role are told apart, and ``<br>`` is
+    white space. Unclosed and stray tags are tolerated: an element ends with its parent, and a new block ends an open
     paragraph.
     """
     root = Element("html", "", -1)
     elements, blocks = [root], []
-    open_at, pieces, links, at = [0], [], 0, 0
-    end = len(html)
+    open_at, inline_at, pieces, links, at = [0], [], [], 0, 0
+    end, unclosed = len(html), set()
+    opened: Counter = Counter()  # block elements in open_at after the root, and inline ones in inline_at, by tag
+
+    def leave(stack: list[int]) -> str:
+        tag = elements[stack.pop()].tag
+        opened[tag] -= 1
+        return tag
+
+    def close(stack: list[int], tag: str) -> None:
+        """End the innermost open element with this tag, and what is open inside it."""
+        while opened[tag] and leave(stack) != tag:
+            pass
 
     def flush() -> None:
-        text = " ".join(unescape("".join(pieces)).split())
-        if text:
-            blocks.append((open_at[-1], text))
+        if pieces:
+            blocks.append(pieces.copy())
         pieces.clear()
+        while inline_at:
+            leave(inline_at)
 
     def add(text: str) -> None:
         if text:
-            pieces.append(text)
+            pieces.append((inline_at[-1] if inline_at else open_at[-1], text))
             size = len(text) - text.count(" ")
             element = elements[open_at[-1]]
             element.chars += size
@@ -92,35 +109,58 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
             continue
         tag, closing = found[2].lower(), bool(found[1])
         if tag in RAW and not closing:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            ending = None if tag in unclosed else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            if not ending:
+                unclosed.add(tag)
             if not found[3].endswith("/"):
-                at = close.end() if close else end if tag in ("script", "style", "textarea", "title") else at
+                at = ending.end() if ending else end if tag in ("script", "style", "textarea", "title") else at
             continue
         if tag in INLINE:
             if tag == "br":
-                pieces.append(" ")
+                pieces.append((open_at[-1], " "))
             elif tag == "a":
                 links = 0 if closing else 1
+            if closing:
+                close(inline_at, tag)
+            elif tag not in VOID:
+                above = inline_at[-1] if inline_at else open_at[-1]
+                elements.append(Element(tag, found[3], above, inline=True))
+                inline_at.append(len(elements) - 1)
+                opened[tag] += 1
             continue
         flush()
         links = 0
         if closing:
-            depth = next((k for k in range(len(open_at) - 1, 0, -1) if elements[open_at[k]].tag == tag), 0)
-            if depth:
-                del open_at[depth:]
+            close(open_at, tag)
             continue
         if elements[open_at[-1]].tag == "p":
-            open_at.pop()
+            leave(open_at)
         while len(open_at) > 1 and elements[open_at[-1]].tag in ENDS.get(tag, ()):
-            open_at.pop()
+            leave(open_at)
         elements.append(Element(tag, found[3], open_at[-1]))
         if tag not in VOID and tag != "html":
             open_at.append(len(elements) - 1)
+            opened[tag] += 1
     flush()
     return elements, blocks
 
 
+def heads(elements: list[Element], known: dict[str, float] | None = None) -> list[int]:
+    """The element whose state each one has: its own, or for mere wrappers that of the element around it.
+
+    Names outside the model ``known`` tell nothing.
+    """
+    found = [0]
+    for k, e in enumerate(elements[1:], 1):
+        named = any(known is None or f"name={n}" in known for n in e.names)
+        wraps = e.inline or (e.tag in WRAPPERS and not e.chars)
+        found.append(found[e.parent] if wraps and not named else k)
+    return found
+
+
 def features(element: Element) -> list[str]:
+    if element.inline:
+        return ["name=" + n for n in element.names]
     found = ["tag=" + ("block" if element.tag in PLAIN else element.tag), *["name=" + n for n in element.names]]
     if element.chars:
         found.append(f"linked={4 * element.linked // element.chars}")
@@ -133,11 +173,11 @@ def count_factors(html: str, counts: Counter) -> None:
     ``data-content="1"`` or ``"0"`` on an element labels it and all below it up to the next label.
     """
     elements, _ = parse(html)
-    for element in elements:
+    for element, head in zip(elements, heads(elements)):
         above = elements[element.parent].label if element.parent >= 0 else None
         if element.label is None:
             element.label = above
-        if element.label is None:
+        if element.label is None or element is not elements[head]:
             continue
         state = int(element.label)
         counts["state", state] += 1
@@ -190,17 +230,21 @@ def content_odds(elements: list[Element], model: dict[str, float]) -> list[float
     Elements that can't be read as text are boilerplate for certain, with all below them.
     """
     move = [[model[f"move {a} {s}"] for s in (0, 1)] for a in (0, 1)]
+    head = heads(elements, model)
     own = [-50.0 if e.tag in UNREAD else sum(model.get(f, 0.0) for f in features(e)) for e in elements]
     own[0] = 50.0  # the page itself
     up, gathered = [0.0] * len(elements), list(own)
     for k in range(len(elements) - 1, 0, -1):  # children follow their parents
-        if own[k] <= -40:
+        if own[k] <= -40 or head[k] != k:
             continue  # a form or menu says nothing about what it stands in
         up[k] = _add(move[1][0], move[1][1] + gathered[k]) - _add(move[0][0], move[0][1] + gathered[k])
-        gathered[elements[k].parent] += up[k]
+        gathered[head[elements[k].parent]] += up[k]
     odds = list(gathered)
     for k in range(1, len(elements)):
-        parent = elements[k].parent
+        if head[k] != k:
+            odds[k] = odds[head[k]]
+            continue
+        parent = head[elements[k].parent]
         above = odds[parent] - up[k]  # what the parent knows without this child
         odds[k] = gathered[k] + _add(move[0][1], move[1][1] + above) - _add(move[0][0], move[1][0] + above)
         if odds[parent] <= -40 and own[parent] <= -40:
@@ -214,7 +258,9 @@ def main_text(html: str | None, model: dict[str, float], certainty: float = 0.8)
         return ""
     elements, blocks = parse(html)
     odds = content_odds(elements, model)
-    return " ".join(text for element, text in blocks if odds[element] > log(1 / certainty - 1))
+    least = log(1 / certainty - 1)
+    texts = (" ".join(unescape("".join(text for element, text in block if odds[element] > least)).split()) for block in blocks)
+    return " ".join(filter(None, texts))
 
 
 def extract(pages: DataFrame, model: dict[str, float], html: str = "html", text: str = "text") -> DataFrame:
