@@ -60,11 +60,11 @@ def _stored(spark: SparkSession, root: str, day: str) -> DataFrame:
     return spark.read.schema(_STORED).option("basePath", root).parquet(root).where(F.col("day") <= day)
 
 
-def _open_versions(spark: SparkSession, root: str, day: str, of: DataFrame | None = None) -> DataFrame:
+def _open_versions(spark: SparkSession, root: str, day: str, of: DataFrame | None = None, listed: str | None = None) -> DataFrame:
     """The version open after ``day`` of each shop, or of the shops in ``of``: from the last full listing, or from the
-    last day after it that changed the shop."""
+    last day after it that changed the shop. ``listed`` is the day of that listing, if it is known."""
     stored = _stored(spark, root, day)
-    listed = stored.where("kind = 'full'").agg(F.max("day")).first()[0]
+    listed = listed or stored.where("kind = 'full'").agg(F.max("day")).first()[0]
     rows = stored.where(((F.col("kind") == "full") & (F.col("day") == listed)) | ((F.col("kind") == "open") & (F.col("day") > listed)))
     if of is not None:
         rows = rows.join(of.select("shopid"), "shopid", "left_semi")
@@ -87,14 +87,16 @@ def replay(spark: SparkSession, base_dir: str, base: str = BASE, through: str =
             .where((F.col("dt") > F.lit(base)) & (F.col("dt") <= F.lit(through))).orderBy("dt").collect()]
     if not any(hadoop_path_exists(spark, f"{root}/day={base}/{done}") for done in ("_SUCCESS", "kind=full/_SUCCESS")):
         D.scd2_init(_extract(spark, base_dir, base)).select(*D.DIM_COLS).write.mode("overwrite").parquet(f"{root}/day={base}/kind=full")
-    before = base
+    before = listed = base
     for number, day in enumerate(days, 1):
         if not hadoop_path_exists(spark, f"{root}/day={day}/_SUCCESS"):
             changes = D.latest_per_key(snaps.where(F.col("dt") == F.lit(day)))
-            (D.merge_day(_open_versions(spark, root, before, changes), changes).write.mode("overwrite").partitionBy("kind")
+            (D.merge_day(_open_versions(spark, root, before, changes, listed), changes).write.mode("overwrite").partitionBy("kind")
              .parquet(f"{root}/day={day}"))
-        if number % full_every == 0 and not hadoop_path_exists(spark, f"{root}/day={day}/kind=full/_SUCCESS"):
-            _open_versions(spark, root, day).write.mode("overwrite").parquet(f"{root}/day={day}/kind=full")
+        if number % full_every == 0:
+            if not hadoop_path_exists(spark, f"{root}/day={day}/kind=full/_SUCCESS"):
+                _open_versions(spark, root, day, None, listed).write.mode("overwrite").parquet(f"{root}/day={day}/kind=full")
+            listed = day
         before = day
     return root
 
