@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
+import pytest
 
 from tidepool.operators import devices as DV
 from tidepool.plans import streams
@@ -114,13 +114,14 @@ def test_liveness_stream_in_many_batches_equals_batch_rules(spark, sf_dir, odd_d
     from tidepool.streaming import liveness as LV
 
     for base in (sf_dir, odd_dir):
-        state = tempfile.mkdtemp(prefix="live-") + "/s"
-
-        def writer(m):
-            return m.writeStream.foreachBatch(LV.liveness_batch_writer(state))
-
-        _run_in_two_goes(spark, base, writer, "device_heartbeat")
-        got = normalize_rows([tuple(r) for r in LV.current_liveness(spark, state).collect()])
+        root, files = _split_topic(os.path.join(base, "topic_records.parquet"), 4)
+        checkpoint = tempfile.mkdtemp(prefix="live-") + "/c"
+        for part in (files[:2], files[2:]):
+            for path, piece in part:
+                pq.write_table(piece, path)
+            messages = stream_topic(spark, TopicSource(path=root), "device_heartbeat", max_files_per_trigger=1)
+            run_until_drained(LV.follow_devices(messages).writeStream.outputMode("update").format("noop"), checkpoint)
+        got = normalize_rows([tuple(r) for r in LV.current_liveness(spark, checkpoint).collect()])
         want = normalize_rows(duck_views(base).sql(reference_sql("heartbeat_liveness")).fetchall())
         assert got == want
 
@@ -141,21 +142,28 @@ def test_unfriend_stream_resumes(spark, sf_dir):
     assert got == want
 
 
-def test_unfriend_stream_empties_a_bucket(spark):
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_unfriend_stream_merges_requests_and_compacts(spark, compact_every):
     from tidepool.streaming import friends as FR
 
     root = tempfile.mkdtemp(prefix="edges-")
     start = os.path.join(root, "start")
-    edges = spark.createDataFrame([(1, 2, 5), (2, 1, 5), (3, 4, 1)], "uid long, friend_id long, weight int")
+    edges = spark.createDataFrame([(1, 2, 5), (2, 1, 5), (3, 4, 1), (5, 6, 1), (5, 6, 1), (None, 4, 2)],
+                                  "uid long, friend_id long, weight int")
     edges.write.parquet(start)
     versions = os.path.join(root, "v")
-    write = FR.unfriend_batch_writer(start, versions, edges.schema, buckets=1)
-    # made-up deletion messages for the test
-    msgs = spark.createDataFrame([("friend_delete", 0, 0, None, None, '{"uid": 1, "friend_id": 2}')],
-                                 "topic string, partition int, offset long, timestamp timestamp, key string, value string")
-    write(msgs, 0)
-    write(msgs.withColumn("value", F.lit('{"uid": 4, "friend_id": 3}')), 1)
-    assert FR.current_edges(spark, start, versions, edges.schema).count() == 0
+    write = FR.unfriend_batch_writer(start, versions, edges.schema, compact_every)
+
+    def send(batch_id, request):  # made-up deletion messages for the test
+        write(spark.createDataFrame([("friend_delete", 0, 0, None, None, request)], TOPIC_SCHEMA), batch_id)
+        return sorted((r.uid or 0, r.friend_id) for r in FR.current_edges(spark, start, versions, edges.schema).collect())
+
+    assert len(FR.current_edges(spark, start, versions, edges.schema).collect()) == 6
+    assert send(0, '{"uid": 1, "friend_id": 2}') == [(0, 4), (3, 4), (5, 6), (5, 6)]
+    assert send(1, '{"uid": 4, "friend_id": 3}') == [(0, 4), (5, 6), (5, 6)]
+    assert send(1, '{"uid": 4, "friend_id": 3}') == [(0, 4), (5, 6), (5, 6)]
+    assert send(2, "no request") == [(0, 4), (5, 6), (5, 6)]
+    assert send(3, '{"uid": 5, "friend_id": 6}') == [(0, 4)]
 
 
 def test_action_counts_over_many_batches(spark, sf_dir):

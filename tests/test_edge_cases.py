@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tidepool.operators import devices as DV
 from tidepool.operators import orders as O
+from tidepool.streaming.liveness import UNSEEN, apply_events
 from tidepool.streaming.relay import redelimit
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
@@ -39,19 +41,22 @@ def test_batch_liveness_rules(spark):
     assert got == WANT
 
 
-def test_runs_state_in_any_arrival_order(spark):
-    state_schema = "device string, kind string, start timestamp, end timestamp, last_report timestamp"
+def test_device_state_in_any_arrival_order():
+    def micros(seconds):
+        return round(seconds * 1_000_000)
+
     for order in (ROWS, list(reversed(ROWS)), ROWS[1::2] + ROWS[::2]):
-        state = spark.createDataFrame([], state_schema)
-        for i in range(0, len(order), 3):
-            batch = _events(spark, order[i:i + 3])
-            touched = batch.select("device").distinct()
-            state = (state.join(touched, "device", "left_anti")
-                     .unionByName(DV.update_runs_state(state, batch)))
-            state = spark.createDataFrame(state.collect(), state_schema)
-        got = {r.device: (r.last_seen, r.alive)
-               for r in DV.alive_flags(DV.liveness_from_runs(state), AS_OF).collect()}
-        assert got == WANT
+        for size in (1, 3, len(ROWS)):
+            state = {}
+            for i in range(0, len(order), size):
+                for device in {r[0] for r in order[i:i + size]}:
+                    own = [r for r in order[i:i + size] if r[0] == device]
+                    state[device] = apply_events(state.get(device, UNSEEN), np.array([micros(r[2]) for r in own]),
+                                                 np.array([micros(r[2]) for r in own if r[1] == "register"]), 5_000_000)
+            for device, (registered, _, ends, _) in state.items():
+                seen, alive = WANT[device]
+                assert (None if registered is None else ends[0]) == (None if seen is None else micros((seen - T0).total_seconds()))
+                assert (registered is not None and len(ends) == 1 and micros((AS_OF - T0).total_seconds()) - ends[0] < 5_000_000) == alive
 
 
 def test_redelimit_drops_only_trailing_empty_fields(spark):

@@ -1,8 +1,10 @@
 """Log parsing on small built lines, and plan shapes that matter at scale."""
 
+import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.operators import logs as L
 from tidepool.plans import logs as plans
@@ -48,6 +50,26 @@ def test_http_ip_city_counts_with_inclusive_bounds(spark):
     assert row.referer is None and row.cookie is None and row.ip_num == 1 << 24
 
 
+def test_ip_ranges_of_any_width_match_brute_force(spark):
+    random.seed(5)
+    top = (1 << 32) - 1
+    ranges = [(0, top), (0, 0), (top, top), (1, top - 1), (15, 16), (16, 31)]
+    for _ in range(60):
+        lo = random.randrange(top)
+        ranges.append((lo, min(top, lo + random.randrange(1 << random.randrange(1, 32)))))
+    ips = {0, 1, 15, 16, 31, 32, top, top - 1} | {random.randrange(top) for _ in range(200)} | {n for r in ranges for n in r}
+    requests = spark.createDataFrame([(i,) for i in ips] * 2 + [(None,)], "ip_num long")
+    cities = spark.createDataFrame([(lo, hi, f"c{k % 50}") for k, (lo, hi) in enumerate(ranges)] + [(0, top, None)],
+                                   "lo long, hi long, city string")
+    want = {}
+    for k, (lo, hi) in enumerate(ranges):
+        want[f"c{k % 50}"] = want.get(f"c{k % 50}", 0) + sum(lo <= i <= hi for i in ips)
+    for step in (1, 4, 8):
+        assert {r.city: r.ip_count for r in L.ip_city_counts(requests, cities, step).collect()} == want
+    whole = spark.range(1).select(F.size(L._aligned_blocks(F.lit(0).cast("long"), F.lit(top).cast("long"), 4))).first()[0]
+    assert whole == 1
+
+
 def test_cdn_sample(spark):
     # made-up CDN access lines for the test
     fmt = '{ip} HIT 102 [15/Feb/2017:11:17:23 +0800] "GET {url} HTTP/1.1" 200 {b} "-" "agent"'

@@ -85,63 +85,6 @@ def heartbeat_liveness(events: DataFrame, as_of=None, timeout_s: float = 5) -> D
     return alive_flags(liveness_state(cut, timeout_s), as_of, timeout_s)
 
 
-# Compact liveness state, for applying events batch by batch in any arrival order.
-#
-# Only events at or after a device's latest register can matter, and among those only
-# the runs of times whose consecutive gaps stay below the timeout: a later event can
-# only fill gaps, merging runs. So the state of a device is its latest register time
-# (``kind = 'reg'``) and its runs ``[start, end]`` (``kind = 'run'``), which a new batch
-# updates from the batch's events alone; late events, however late, land exactly.
-
-STATE_COLS = ["device", "kind", "start", "end", "last_report"]
-
-
-def update_runs_state(old: DataFrame, events: DataFrame, timeout_s: float = 5) -> DataFrame:
-    """New state rows for the devices in ``events``, from their ``old`` state rows.
-
-    ``old`` has ``STATE_COLS``; ``events`` has ``device, kind, report_ts``.
-    """
-    timeout = int(round(timeout_s * 1_000_000))
-    ev = events.select("device", "kind", "report_ts").distinct()
-    touched = ev.select("device").distinct()
-    prev = old.join(touched, "device", "left_semi")
-    regs = (prev.where(F.col("kind") == "reg").select("device", F.col("start").alias("_r"))
-            .unionByName(ev.where(F.col("kind") == "register").select("device", F.col("report_ts").alias("_r")))
-            .groupBy("device").agg(F.max("_r").alias("_r")))
-    points = (prev.where(F.col("kind") == "run").select("device", "start", "end")
-              .unionByName(ev.where(F.col("kind") == "heartbeat")
-                           .select("device", F.col("report_ts").alias("start"), F.col("report_ts").alias("end")))
-              .unionByName(regs.select("device", F.col("_r").alias("start"), F.col("_r").alias("end"))))
-    points = points.join(regs, "device", "left")
-    points = (points.where(F.col("_r").isNull() | (F.col("end") >= F.col("_r")))
-              .withColumn("start", F.when(F.col("_r").isNull(), F.col("start"))
-                          .otherwise(F.greatest("start", "_r"))))
-    w = Window.partitionBy("device").orderBy("start", "end")
-    reach = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.unix_micros(F.col("start")) - F.unix_micros(reach)
-    flagged = points.withColumn("_new", F.when(reach.isNull() | (gap >= timeout), 1).otherwise(0))
-    flagged = flagged.withColumn("_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = flagged.groupBy("device", "_g").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    latest = (prev.select("device", "last_report")
-              .unionByName(ev.select("device", F.col("report_ts").alias("last_report")))
-              .groupBy("device").agg(F.max("last_report").alias("last_report")))
-    rows = (regs.select("device", F.lit("reg").alias("kind"), F.col("_r").alias("start"), F.col("_r").alias("end"))
-            .unionByName(runs.select("device", F.lit("run").alias("kind"), "start", "end")))
-    return rows.join(latest, "device").select(*STATE_COLS)
-
-
-def liveness_from_runs(state: DataFrame) -> DataFrame:
-    """``(device, last_seen, registered, last_report)`` from compact state rows."""
-    per = state.groupBy("device").agg(
-        F.max(F.when(F.col("kind") == "reg", F.col("start"))).alias("_r"),
-        F.min_by(F.col("end"), F.when(F.col("kind") == "run", F.col("start"))).alias("_first_end"),
-        F.count_if(F.col("kind") == "run").alias("_runs"),
-        F.max("last_report").alias("last_report"))
-    registered = F.col("_r").isNotNull()
-    return per.select("device", F.when(registered, F.col("_first_end")).alias("last_seen"),
-                      (registered & (F.col("_runs") == 1)).alias("registered"), "last_report")
-
-
 def offset_ranges(messages: DataFrame, span: int = 100_000) -> DataFrame:
     """``(topic, partition, first_offset, last_offset, messages, missing_before)`` per unbroken range.
 

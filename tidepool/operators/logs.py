@@ -62,20 +62,45 @@ def ingest_ip_ranges(lines: DataFrame, radix: int = 256) -> tuple[DataFrame, Dat
     return _quarantine(src, reason, ["value"], out)
 
 
-def ip_city_counts(requests: DataFrame, ranges: DataFrame, bucket_bits: int = 16) -> DataFrame:
+IP_BITS = 32
+
+
+def _aligned_blocks(lo: Column, hi: Column, step: int) -> Column:
+    """``(bits, block)`` of the fewest blocks that make up ``lo..hi``.
+
+    A block holds the ``2^bits`` numbers whose higher bits are ``block``; ``bits`` is a multiple of ``step``.
+    """
+    def blocks(bits: int, first: Column, after: Column) -> Column:
+        numbered = F.transform(F.sequence(first, after - 1), lambda b: F.struct(F.lit(bits).alias("bits"), b.alias("block")))
+        return F.when(first < after, numbered).otherwise(F.array().cast("array<struct<bits:int,block:bigint>>"))
+
+    parts = []
+    for bits in range(0, IP_BITS + 1, step):
+        first, after = F.shiftright(lo + ((1 << bits) - 1), bits), F.shiftright(hi + 1, bits)
+        # What the next larger blocks cover is left to them.
+        wide_first = F.shiftleft(F.shiftright(first + ((1 << step) - 1), step), step)
+        wide_after = F.shiftleft(F.shiftright(after, step), step)
+        nothing_wider = (wide_first >= wide_after) if bits + step <= IP_BITS else F.lit(True)
+        parts += [blocks(bits, first, F.when(nothing_wider, after).otherwise(wide_first)),
+                  blocks(bits, F.when(nothing_wider, after).otherwise(wide_after), after)]
+    return F.concat(*parts)
+
+
+def ip_city_counts(requests: DataFrame, ranges: DataFrame, step: int = 4) -> DataFrame:
     """Distinct client IPs per city; an IP counts once per range containing it (inclusive).
 
-    A range join as an equi-join: each IP falls in the bucket ``ip >> bucket_bits``; each
-    range is listed once for every bucket it spans, and the bucket join is followed by the
-    exact bound test. No nested loop, and since each IP has one bucket, no pair repeats.
-    The range side is a fixed lookup; adaptive execution broadcasts it when it is small.
+    A range join as an equi-join: every range is cut into aligned blocks, few however wide it
+    is, and every IP looks up the one block of each size that it lies in. Blocks of a range
+    don't overlap, so no pair repeats and no bound is left to test. Larger ``step`` means fewer
+    sizes to look up and more blocks a range. Adaptive execution broadcasts the blocks when they are few.
     """
-    ips = requests.select("ip_num").where(F.col("ip_num").isNotNull()).distinct()
-    ips = ips.withColumn("_b", F.shiftright("ip_num", bucket_bits))
-    r = ranges.where(F.col("city").isNotNull())
-    r = r.withColumn("_b", F.explode(F.sequence(F.shiftright("lo", bucket_bits), F.shiftright("hi", bucket_bits))))
-    pairs = ips.join(r, "_b").where((F.col("lo") <= F.col("ip_num")) & (F.col("ip_num") <= F.col("hi")))
-    return pairs.groupBy("city").agg(F.count("*").alias("ip_count"))
+    sizes = F.array(*[F.lit(bits) for bits in range(0, IP_BITS + 1, step)])
+    ips = (requests.select("ip_num").where(F.col("ip_num").isNotNull()).distinct()
+           .select("ip_num", F.explode(sizes).alias("bits"))
+           .select("bits", F.expr("shiftright(ip_num, bits)").alias("block")))
+    blocks = (ranges.where(F.col("city").isNotNull())
+              .select("city", F.explode(_aligned_blocks(F.col("lo"), F.col("hi"), step)).alias("b")).select("city", "b.*"))
+    return ips.join(blocks, ["bits", "block"]).groupBy("city").agg(F.count("*").alias("ip_count"))
 
 
 _CDN_TIME = r"^\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"

@@ -128,16 +128,16 @@ def stream_liveness(spark: SparkSession, base_dir: str, timeout_s: float = 5,
     """Device liveness kept current from the heartbeat topic as a stream."""
     ensure_utc(spark)
     root = root or output_dir(spark, "liveness")
-    state_root = f"{root}/state"
+    checkpoint = f"{root}/checkpoint"
     msgs = stream_topic(spark, source or _topics(base_dir), "device_heartbeat")
-    writer = msgs.writeStream.foreachBatch(LV.liveness_batch_writer(state_root, timeout_s))
-    run_until_drained(writer, f"{root}/checkpoint")
-    return LV.current_liveness(spark, state_root, timeout_s)
+    with state_on_disk(spark):
+        run_until_drained(LV.follow_devices(msgs, timeout_s).writeStream.outputMode("update").format("noop"), checkpoint)
+        return LV.current_liveness(spark, checkpoint, timeout_s)
 
 
 def unfriend_stream(spark: SparkSession, base_dir: str, source: TopicSource | None = None,
                     root: str | None = None) -> DataFrame:
-    """Friend edges after applying the delete topic as a stream, one edge version per batch."""
+    """Friend edges after applying the delete topic as a stream; each batch stores its requests only."""
     ensure_utc(spark)
     edges = read_table(spark, base_dir, "friend_edges")
     start = f"{base_dir.rstrip('/')}/friend_edges.parquet"

@@ -1,95 +1,41 @@
-"""Friendship deletions as a stream: the edge table is updated after every micro-batch.
+"""Friendship deletions as a stream: the edge table is current after every micro-batch.
 
-The edge table is stored in ``buckets`` folders by a hash of ``uid``. A request ``(a, b)``
-touches the buckets of ``a`` and ``b``, so batch ``n`` rewrites only those buckets: it reads
-each touched bucket's latest earlier version, removes the batch's requests in both
-directions and writes ``batch_id=n/bucket=<k>``. Untouched buckets are never copied. A
-replayed batch rewrites its own versions from the same predecessors, and deleting is
-idempotent, so redelivered requests change nothing more. Every touched bucket also gets
-one marker row (``_marker`` true) in the same write, so a bucket whose edges are all
-deleted still has a current, empty version; readers drop the marker rows.
+A batch writes its deletion requests and nothing else, so its work doesn't depend on how many
+edges there are or how they are spread. Readers take the latest stored edge table and remove what
+was requested since. Every ``compact_every`` batches the writer stores that result as a new edge
+table, which keeps the requests to merge few.
+
+Files lie in ``<root>/deleted/batch_id=<n>`` and ``<root>/edges/batch_id=<n>``, the edge table as of
+batch ``n``. A repeated batch replaces its own requests, and deleting twice changes nothing more.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tidepool.operators.graph import parse_deletions, unfriend
-from tidepool.sources.sinks import batch_folders, hadoop_path_exists
-
-BUCKETS = 64
-
-
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _bucket_paths(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
-    """Latest folder of every bucket: ``{bucket: path}`` over the base and the batch versions."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out: dict[int, str] = {}
-    sources = [(-1, f"{root}/base")] + sorted((k, v) for k, v in batch_folders(spark, root).items()
-                                              if below is None or k < below)
-    for _, folder in sources:
-        p = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            continue
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("bucket="):
-                out[int(name.split("=", 1)[1])] = st.getPath().toString()
-    return out
-
-
-def _read(spark: SparkSession, paths: list[str], schema) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], schema)
-    with_marker = StructType(list(schema.fields) + [StructField("_marker", BooleanType())])
-    rows = spark.read.schema(with_marker).parquet(*paths)
-    return rows.where(F.col("_marker").isNull()).select(*[f.name for f in schema.fields])
-
+from tidepool.sources.sinks import batch_folders
 
-def ensure_bucketed_base(spark: SparkSession, start_edges: str, root: str, schema, buckets: int = BUCKETS) -> None:
-    """Store the starting edges as ``<root>/base/bucket=<k>`` once."""
-    if not hadoop_path_exists(spark, f"{root}/base/_SUCCESS"):
-        edges = spark.read.schema(schema).parquet(start_edges)
-        (edges.withColumn("bucket", _bucket("uid", buckets)).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/base"))
+REQUESTS = "uid bigint, friend_id bigint"
 
 
-def unfriend_batch_writer(start_edges: str, root: str, schema, buckets: int = BUCKETS):
+def unfriend_batch_writer(start_edges: str, root: str, schema: StructType, compact_every: int = 100):
+    """Store each batch's requests. ``start_edges`` must stay readable until the first edge table is stored."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_bucketed_base(spark, start_edges, root, schema, buckets)
-        requests = parse_deletions(batch).persist()
-        try:
-            ends = (requests.select(F.col("uid").alias("u")).unionByName(requests.select(F.col("friend_id").alias("u")))
-                    .select(_bucket("u", buckets).alias("b")).distinct().collect())
-            touched = sorted(r.b for r in ends)
-            if not touched:
-                return
-            current = _bucket_paths(spark, root, below=batch_id)
-            edges = _read(spark, [current[b] for b in touched if b in current], schema)
-            left = unfriend(edges, requests).withColumn("bucket", _bucket("uid", buckets))
-            markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
-            for f in schema.fields:
-                markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
-            out = (left.withColumn("_marker", F.lit(None).cast("boolean"))
-                   .unionByName(markers.withColumn("_marker", F.lit(True))))
-            (out.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{root}/batch_id={batch_id}"))
-        finally:
-            requests.unpersist()
+        parse_deletions(batch).distinct().write.mode("overwrite").parquet(f"{root}/deleted/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0 and batch_id not in batch_folders(spark, f"{root}/edges"):
+            (current_edges(spark, start_edges, root, schema).write.mode("overwrite")
+             .parquet(f"{root}/edges/batch_id={batch_id}"))
 
     return write
 
 
-def current_edges(spark: SparkSession, start_edges: str, root: str, schema) -> DataFrame:
+def current_edges(spark: SparkSession, start_edges: str, root: str, schema: StructType) -> DataFrame:
     """The edge table as of the latest batch (the starting edges before any batch)."""
-    if not hadoop_path_exists(spark, f"{root}/base/_SUCCESS"):
-        return spark.read.schema(schema).parquet(start_edges)
-    return _read(spark, sorted(_bucket_paths(spark, root).values()), schema)
+    tables = batch_folders(spark, f"{root}/edges")
+    latest = max(tables, default=-1)
+    edges = spark.read.schema(schema).parquet(tables.get(latest, start_edges))
+    since = [path for batch, path in batch_folders(spark, f"{root}/deleted").items() if batch > latest]
+    return unfriend(edges, spark.read.schema(REQUESTS).parquet(*since)) if since else edges

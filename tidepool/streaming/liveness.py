@@ -1,52 +1,72 @@
-"""Device liveness as a stream: per-device state kept current across micro-batches.
-
-The state of a device is compact and exact (see ``operators.devices``): its latest
-register time and the runs of later heartbeat times whose gaps stay below the timeout.
-Each batch merges its own events into the state of the devices it touches and writes the
-new state version under its batch id; a replayed batch rewrites its version from the
-same predecessor. Late events, however late, are applied in report-time order, and a
-restart from the checkpoint gives the same state as an uninterrupted run. Work per batch
-grows with the batch and the touched devices' runs, not with their whole history.
+"""Device liveness as a stream: what matters about a device is kept in Spark's keyed state.
+
+Heartbeats may come in any order and however late, so a device can't be followed with its last
+time alone. Its state is compact and exact all the same: the time of the latest register, and the
+runs of later times whose gaps stay below the timeout. A later event can only fill gaps, which
+joins runs. A batch loads and stores the state of its own devices only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
-
-from tidepool.operators.devices import STATE_COLS, alive_flags, liveness_from_runs, parse_heartbeats, update_runs_state
-from tidepool.sources.sinks import latest_batch_folder
-
-STATE_SCHEMA = StructType([StructField("device", StringType()), StructField("kind", StringType()),
-                           StructField("start", TimestampType()), StructField("end", TimestampType()),
-                           StructField("last_report", TimestampType())])
-
-
-def liveness_batch_writer(state_root: str, timeout_s: float = 5):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = parse_heartbeats(batch).persist()
-        try:
-            prev = latest_batch_folder(spark, state_root, below=batch_id)
-            old = (spark.read.schema(STATE_SCHEMA).parquet(prev) if prev
-                   else spark.createDataFrame([], STATE_SCHEMA))
-            touched = events.select("device").distinct()
-            fresh = update_runs_state(old, events, timeout_s)
-            kept = old.join(touched, "device", "left_anti")
-            kept.select(*STATE_COLS).unionByName(fresh).write.mode("overwrite").parquet(
-                f"{state_root}/batch_id={batch_id}")
-        finally:
-            events.unpersist()
-
-    return write
-
-
-def current_liveness(spark, state_root: str, timeout_s: float = 5) -> DataFrame:
-    """``(device, last_seen, alive)`` from the latest state, judged at the latest report time."""
-    latest = latest_batch_folder(spark, state_root)
-    if latest is None:
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tidepool.operators.devices import alive_flags, parse_heartbeats
+from tidepool.sources.sinks import hadoop_path_exists
+
+#: All times in microseconds; run ``i`` goes from ``starts[i]`` to ``ends[i]``.
+STATE = "registered long, starts array<long>, ends array<long>, last_report long"
+UNSEEN = (None, [], [], None)
+
+
+def apply_events(state: tuple, times: np.ndarray, registers: np.ndarray, timeout: int) -> tuple:
+    """A device's state after events at ``times``, of which ``registers`` are the register messages' times."""
+    registered, starts, ends, last_report = state
+    if len(registers):
+        latest = int(registers.max())
+        registered = latest if registered is None else max(registered, latest)
+    starts, ends = np.append(np.array(starts, np.int64), times), np.append(np.array(ends, np.int64), times)
+    if registered is not None:
+        counts = ends >= registered
+        starts, ends = np.maximum(starts[counts], registered), ends[counts]
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    opens = np.append(True, starts[1:] - reach[:-1] >= timeout)[:len(starts)]
+    closes = np.append(opens[1:], True)[:len(starts)]
+    newest = int(times.max())
+    return (registered, starts[opens].tolist(), reach[closes].tolist(),
+            newest if last_report is None else max(last_report, newest))
+
+
+def follow_devices(messages: DataFrame, timeout_s: float = 5) -> DataFrame:
+    """A stream of ``(device, last_report)`` for every batch's devices; the liveness itself is in the state."""
+    timeout = int(round(timeout_s * 1_000_000))
+
+    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = tuple(state.get) if state.exists else UNSEEN
+        for chunk in chunks:  # a busy device's batch comes in several
+            times = chunk["at"].to_numpy(np.int64)
+            now = apply_events(now, times, times[(chunk["kind"] == "register").to_numpy()], timeout)
+        state.update(now)
+        yield pd.DataFrame({"device": [key[0]], "last_report": [now[3]]})
+
+    events = parse_heartbeats(messages).select("device", "kind", F.unix_micros("report_ts").alias("at"))
+    return events.groupBy("device").applyInPandasWithState(update, "device string, last_report long", STATE, "update",
+                                                           GroupStateTimeout.NoTimeout)
+
+
+def current_liveness(spark: SparkSession, checkpoint: str, timeout_s: float = 5) -> DataFrame:
+    """``(device, last_seen, alive)`` from the state of the query with this checkpoint, judged at the latest report time."""
+    if not hadoop_path_exists(spark, f"{checkpoint}/state"):
         return spark.createDataFrame([], "device string, last_seen timestamp, alive boolean")
-    state = liveness_from_runs(spark.read.schema(STATE_SCHEMA).parquet(latest))
-    as_of = state.agg(F.max("last_report")).collect()[0][0]
-    return alive_flags(state, as_of, timeout_s)
+    kept = spark.read.format("statestore").load(checkpoint).select("key.device", "value.groupState.*")
+    registered = F.col("registered").isNotNull()
+    devices = kept.select("device", F.when(registered, F.timestamp_micros(F.get("ends", F.lit(0)))).alias("last_seen"),
+                          (registered & (F.size("ends") == 1)).alias("registered"))
+    as_of = kept.agg(F.timestamp_micros(F.max("last_report"))).first()[0]
+    return alive_flags(devices, as_of, timeout_s)
