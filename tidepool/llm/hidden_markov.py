@@ -1,16 +1,16 @@
 """Scoring of texts with a hidden Markov language model.
 
-The model's symbols are the most frequent words of the training texts, and classes that
-hold all other words. Baum-Welch trains it: tasks run the forward-backward recursion on
-their texts, Spark adds up the expected counts, and the driver turns the sums into the next
-parameters. A text's likelihood is exact: the scaled forward recursion over its symbols,
-times each rare word's share of its class. Word counts cover the whole vocabulary and stay
-distributed; only the fixed number of frequent words travels to the workers.
+Every word of the training texts has its own probability in every state. The workers hold those
+of the most frequent words; all others share one symbol there, and a table that stays distributed
+tells how each state divides that symbol among them.
+
+Baum-Welch trains the model: tasks run the forward-backward recursion on whole texts, Spark adds
+up the expected counts, and the driver turns the sums into the next parameters. A last pass gives
+the rare words their shares. A text's likelihood is exact: the scaled forward recursion over its words.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,24 +24,29 @@ from tidepool.llm.frames import add_in_python
 from tidepool.sources.sinks import materialize
 
 END = b" "  # no word holds a blank
-FREQUENT = 1 << 17  # words with a symbol of their own
-CLASSES = 64  # symbols for all other words
+FREQUENT = 1 << 17  # words whose probabilities every worker holds
 STATES = 4
-RUN = 256  # words the recursion handles in one piece
+RUN = 256  # words of a text that are gone through one by one; the runs of a text advance side by side
 SMOOTH = 0.1
+OWN = 0.9  # weight of a rare word's own counts per state; the rest is alike in all states
 
 
 @dataclass
 class Vocabulary:
-    """Counts of all training tokens, and how the frequent ones map to symbols."""
+    """What the training texts hold. The symbol after those of the frequent words stands for all rare ones."""
 
-    counts: DataFrame  # word binary, n long
     tokens: int
     types: int
     symbols: dict[bytes, int]
     frequent: np.ndarray
-    class_tokens: np.ndarray
-    class_types: np.ndarray
+
+    @property
+    def rare_tokens(self) -> float:
+        return self.tokens - self.frequent.sum()
+
+    @property
+    def rare_types(self) -> int:
+        return self.types - len(self.symbols)
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -67,35 +72,26 @@ def learn_vocabulary(texts: DataFrame, frequent: int = FREQUENT) -> Vocabulary:
     counts = materialize(texts.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long")
                          .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    symbols = {bytes(w): k for k, w in enumerate(top["word"])}
     total = counts.agg(F.sum("n"), F.count("*")).first()
-    class_tokens, class_types = np.zeros(CLASSES), np.zeros(CLASSES)
-    if len(top) == frequent:
-        last_n, last_word = int(top["n"].iloc[-1]), bytes(top["word"].iloc[-1])
-        rare = counts.where((F.col("n") < last_n) | ((F.col("n") == last_n) & (F.col("word") > F.lit(last_word))))
-        for k, n, types in rare.groupBy(F.crc32("word") % CLASSES).agg(F.sum("n"), F.count("*")).collect():
-            class_tokens[k], class_types[k] = n, types
-    return Vocabulary(counts, total[0] or 0, total[1], symbols, top["n"].to_numpy(np.float64), class_tokens, class_types)
-
-
-def _runs(texts: list[bytes | None], symbols: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-    """Symbols in rows of ``RUN`` (-1 pads the end), the text each row belongs to, and each text's rare words."""
-    rows, owner, rare = [], [], []
-    for k, text in enumerate(texts):
-        words = tokens_of(text)
-        codes = [symbols.get(w, -1) for w in words]
-        own = []
-        if -1 in codes:
-            for at, code in enumerate(codes):
-                if code < 0:
-                    own.append(words[at])
-                    codes[at] = len(symbols) + zlib.crc32(words[at]) % CLASSES
-        rare.append(own)
-        line = np.full(-(-len(codes) // RUN) * RUN, -1, np.int32)
-        line[:len(codes)] = codes
-        rows.append(line.reshape(-1, RUN))
-        owner += [k] * len(rows[-1])
-    return np.concatenate(rows), np.array(owner), rare
+    return Vocabulary(total[0] or 0, total[1], {bytes(w): k for k, w in enumerate(top["word"])}, top["n"].to_numpy(np.float64))
+
+
+def _symbols(text: bytes | None, symbols: dict[bytes, int]) -> tuple[np.ndarray, list[bytes]]:
+    """The symbols of a text's tokens, and those tokens that are rare."""
+    words, rare = tokens_of(text), len(symbols)
+    codes = [symbols.get(w, rare) for w in words]
+    return np.array(codes, np.int32), [w for w, code in zip(words, codes) if code == rare] if rare in codes else []
+
+
+def _in_runs(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols in rows of ``RUN`` (-1 pads a text's last), and which rows start a text."""
+    rows = np.array([-(-len(t) // RUN) for t in texts])
+    begins = np.cumsum(rows) - rows
+    codes, first = np.full(rows.sum() * RUN, -1, np.int32), np.zeros(rows.sum(), bool)
+    first[begins] = True
+    for at, text in zip(begins * RUN, texts):
+        codes[at:at + len(text)] = text
+    return codes.reshape(-1, RUN), first
 
 
 def _slices(texts: list[bytes | None], size: int = 4 << 20) -> Iterator[tuple[int, int]]:
@@ -110,45 +106,94 @@ def _slices(texts: list[bytes | None], size: int = 4 << 20) -> Iterator[tuple[in
         yield start, len(texts)
 
 
-def _expected_counts(codes: np.ndarray, first: np.ndarray, start, move, emit) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves between states, and emissions (per state and symbol) of runs of symbols."""
-    steps = int((codes >= 0).sum(axis=1).max())
-    codes = codes[:, :steps].T
+def _passages(likely: np.ndarray, real: np.ndarray, first: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each run's probability for every state before it and at its end, scaled to a sum of one, and the scale's log10.
+
+    ``likely`` holds every word's probability per state; a text's first word needs no move.
+    """
+    passages = np.broadcast_to(np.eye(STATES, dtype=move.dtype), (len(likely), STATES, STATES)).copy()
+    logs = np.zeros(len(likely))
+    for t in range(int(real.sum(axis=1).max())):
+        live = np.flatnonzero(real[:, t])
+        now = passages[live]
+        stepped = now @ move
+        if t == 0:
+            stepped[first[live]] = now[first[live]]
+        stepped *= likely[live, t][:, None, :]
+        size = stepped.sum(axis=(1, 2))
+        logs[live] += np.log10(size)
+        passages[live] = stepped / size[:, None, None]
+    return passages, logs
+
+
+def _surroundings(passages: np.ndarray, first: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states' probabilities before each run, and how well each state at its end explains the rest of the text."""
+    before, after = np.tile(start, (len(first), 1)), np.ones((len(first), STATES), start.dtype)
+    place = np.arange(len(first)) - np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+    order = np.argsort(place, kind="stable")
+    later = np.split(order, np.flatnonzero(np.diff(place[order])) + 1)[1:]
+    for runs in later:
+        now = np.einsum("ri,rij->rj", before[runs - 1], passages[runs - 1])
+        before[runs] = now / now.sum(axis=1, keepdims=True)
+    for runs in reversed(later):
+        now = np.einsum("rij,rj->ri", passages[runs], after[runs])
+        after[runs - 1] = now / now.sum(axis=1, keepdims=True)
+    return before, after
+
+
+def _expected_counts(codes: np.ndarray, first: np.ndarray, start, move, emit) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves between states, and emissions (per state and symbol) of whole texts in runs.
+
+    Last come the states' probabilities at each rare word, in the order of the texts.
+    """
     real = codes >= 0
+    steps = int(real.sum(axis=1).max())
     likely = np.where(real[..., None], emit[codes], 1).astype(np.float32)
-    ahead, scale = np.empty_like(likely), np.empty(codes.shape, np.float32)
-    now = np.where(first[:, None], start, start @ move) * likely[0]
+    before, after = np.tile(start, (len(codes), 1)), np.ones((len(codes), STATES), np.float32)
+    several = ~first | np.append(~first[1:], False)  # runs of texts that have more than one
+    if several.any():
+        passages, _ = _passages(likely[several], real[several], first[several], move)
+        before[several], after[several] = _surroundings(passages, first[several], start)
+    likely, there = np.ascontiguousarray(likely[:, :steps].swapaxes(0, 1)), real[:, :steps].T
+    ahead, scale = np.empty_like(likely), np.empty(there.shape, np.float32)
+    now = np.where(first[:, None], before, before @ move) * likely[0]
     for t in range(steps):
         if t:
             now = (ahead[t - 1] @ move) * likely[t]
         scale[t] = now.sum(axis=1)
         ahead[t] = now = now / scale[t][:, None]
-    moves, back = np.zeros_like(move), np.ones_like(ahead[0])
-    weight = np.empty_like(ahead)
+    ends = ahead[there.sum(axis=0) - 1, np.arange(len(codes))]
+    back = after / (ends * after).sum(axis=1, keepdims=True)
+    moves, weight = np.zeros((STATES, STATES)), np.empty_like(ahead)
     for t in range(steps - 1, -1, -1):
-        weight[t] = ahead[t] * back * real[t][:, None]
-        if t:
-            after = likely[t] * back / scale[t][:, None]
-            moves += move * ((ahead[t - 1] * real[t][:, None]).T @ after)
-            # Behind a text's end nothing is observed, so nothing is learned there.
-            back = np.where(real[t][:, None], after @ move.T, 1)
-    flat, symbols = weight.reshape(-1, STATES), np.where(real, codes, 0).ravel()
+        weight[t] = ahead[t] * back * there[t][:, None]
+        onward = likely[t] * back / scale[t][:, None]
+        earlier, moved = (ahead[t - 1], there[t]) if t else (before, ~first)
+        moves += move * ((earlier * moved[:, None]).T @ onward)
+        back = np.where(there[t][:, None], onward @ move.T, back)
+    flat, symbols = weight.reshape(-1, STATES), np.where(there, codes[:, :steps].T, 0).ravel()
     emitted = np.stack([np.bincount(symbols, flat[:, s], len(emit)) for s in range(STATES)])
-    return weight[0][first].sum(axis=0), moves, emitted
+    return weight[0][first].sum(axis=0), moves, emitted, weight.swapaxes(0, 1)[codes[:, :steps] == len(emit) - 1]
 
 
 def _encoded(texts: DataFrame, shared) -> DataFrame:
-    """``(codes, first)``: the symbols of several texts a row, and which runs start a text; see ``_runs``."""
+    """``(codes, first, rare)``: several texts a row as runs of symbols, see ``_in_runs``, and their rare words."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_pylist()
             for low, high in _slices(rows):
-                codes, owner, _ = _runs(rows[low:high], shared.value)
-                first = np.diff(owner, prepend=-1) > 0
-                yield pa.RecordBatch.from_arrays([pa.array([codes.tobytes()], pa.binary()), pa.array([first.tobytes()], pa.binary())],
-                                                 names=["codes", "first"])
+                coded = [_symbols(text, shared.value) for text in rows[low:high]]
+                codes, first = _in_runs([c for c, _ in coded])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([codes.tobytes()], pa.binary()), pa.array([first.tobytes()], pa.binary()),
+                     pa.array([[w for _, rare in coded for w in rare]], pa.list_(pa.binary()))], names=["codes", "first", "rare"])
+
+    return materialize(texts.select(F.col("text").cast("binary"))
+                       .mapInArrow(encode, "codes binary, first binary, rare array<binary>"), "symbols")
 
-    return materialize(texts.select(F.col("text").cast("binary")).mapInArrow(encode, "codes binary, first binary"), "symbols")
+
+def _counts_of(codes: pa.Scalar, first: pa.Scalar, model: tuple) -> tuple:
+    return _expected_counts(np.frombuffer(codes.as_buffer(), np.int32).reshape(-1, RUN), np.frombuffer(first.as_buffer(), bool), *model)
 
 
 def _iterate(encoded: DataFrame, vocabulary: Vocabulary, model: tuple) -> tuple:
@@ -156,19 +201,17 @@ def _iterate(encoded: DataFrame, vocabulary: Vocabulary, model: tuple) -> tuple:
     parameters = encoded.sparkSession.sparkContext.broadcast(model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, move, emit = parameters.value
-        total = np.zeros((STATES, len(emit) + 1 + STATES))
+        total = np.zeros((STATES, len(parameters.value[2]) + 1 + STATES))
         for batch in batches:
             for codes, first in zip(batch.column(0), batch.column(1)):
-                codes = np.frombuffer(codes.as_buffer(), np.int32).reshape(-1, RUN)
-                starts, moves, emitted = _expected_counts(codes, np.frombuffer(first.as_buffer(), bool), start, move, emit)
+                starts, moves, emitted, _ = _counts_of(codes, first, parameters.value)
                 total += np.concatenate([emitted, starts[:, None], moves], axis=1)
         at = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), *[pa.array(row[at]) for row in total]],
                                          names=["at", *[f"s{s}" for s in range(STATES)]])
 
     names = [f"s{s}" for s in range(STATES)]
-    sums = (encoded.mapInArrow(expect, "at int, " + ", ".join(f"{n} double" for n in names))
+    sums = (encoded.select("codes", "first").mapInArrow(expect, "at int, " + ", ".join(f"{n} double" for n in names))
             .groupBy("at").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
     parameters.unpersist()
     total = np.zeros((STATES, len(model[2]) + 1 + STATES))
@@ -178,7 +221,7 @@ def _iterate(encoded: DataFrame, vocabulary: Vocabulary, model: tuple) -> tuple:
 
 def _background(vocabulary: Vocabulary) -> np.ndarray:
     """Symbol frequencies over all states."""
-    seen = np.concatenate([vocabulary.frequent, vocabulary.class_tokens]) + SMOOTH
+    seen = np.append(vocabulary.frequent, vocabulary.rare_tokens) + SMOOTH
     return seen / seen.sum()
 
 
@@ -190,93 +233,101 @@ def _normalised(vocabulary: Vocabulary, start, move, emit) -> tuple:
             (emit / emit.sum(axis=1, keepdims=True)).T.astype(np.float32))
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, shared, steps: int = 7) -> tuple:
-    """Train with ``steps`` Baum-Welch steps, each over all of ``texts``."""
-    noise = np.random.default_rng(11).gamma(1.0, 1.0, (STATES, len(vocabulary.symbols) + CLASSES))
+def train(encoded: DataFrame, vocabulary: Vocabulary, steps: int = 7) -> tuple:
+    """Train with ``steps`` Baum-Welch steps, each over all texts of ``encoded``."""
+    noise = np.random.default_rng(11).gamma(1.0, 1.0, (STATES, len(vocabulary.symbols) + 1))
     move = np.full((STATES, STATES), 1.0) + np.eye(STATES) * 20 * STATES
     model = _normalised(vocabulary, np.ones(STATES), move, noise * _background(vocabulary) * 1e6)
-    encoded = _encoded(texts, shared)
     for _ in range(steps):
         model = _iterate(encoded, vocabulary, model)
     return model
 
 
-def _log10_forward(codes: np.ndarray, owner: np.ndarray, model: tuple, texts: int) -> np.ndarray:
-    """Exact log10 probability of each text's symbols.
+def _share(n: Column | float, vocabulary: Vocabulary) -> Column | float:
+    """A rare word's smoothed share of all rare tokens; with no count, that of an unseen word."""
+    return (n + SMOOTH) / float(vocabulary.rare_tokens + SMOOTH * (vocabulary.rare_types + 1))
 
-    All runs advance together, each from every state it may start in; a text's runs are
-    then chained, so a long text needs no more steps than a short one.
+
+def learn_rare_words(encoded: DataFrame, vocabulary: Vocabulary, model: tuple) -> DataFrame:
+    """``(word, n, shares)`` of every rare word: its count, and its share of the rare tokens in each state.
+
+    The shares of all rare words and one unseen word add up to one in every state.
     """
+    parameters = encoded.sparkSession.sparkContext.broadcast(model)
+    names = [f"s{s}" for s in range(STATES)]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for codes, first, rare in zip(*batch.columns):
+                if len(rare):
+                    weight = _counts_of(codes, first, parameters.value)[3].astype(np.float64)
+                    found = pa.table([rare.values, pa.array(np.ones(len(weight), np.int64)), *map(pa.array, weight.T)], names=["word", "n", *names])
+                    summed = found.group_by("word").aggregate([(c, "sum") for c in ("n", *names)])
+                    yield from summed.select(["word", *[f"{c}_sum" for c in ("n", *names)]]).rename_columns(["word", "n", *names]).to_batches()
+
+    counts = materialize(encoded.mapInArrow(weigh, "word binary, n long, " + ", ".join(f"{n} double" for n in names))
+                         .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", *names)]), "rare-words")
+    totals = counts.agg(*[F.sum(n) for n in names]).first()
+    own = [F.col(n) * float(vocabulary.rare_tokens / max(total or 0, 1e-9)) for n, total in zip(names, totals)]
+    return counts.select("word", "n", F.array(*[_share(OWN * o + (1 - OWN) * F.col("n"), vocabulary) for o in own])
+                         .cast("array<float>").alias("shares"))
+
+
+def _log10_likelihoods(texts: list[np.ndarray], shares: np.ndarray, model: tuple) -> np.ndarray:
+    """Exact log10 probability of each text, given as symbols; ``shares`` are those of its rare words, in order."""
     start, move, emit = (x.astype(np.float64) for x in model)
-    steps = int((codes >= 0).sum(axis=1).max())
-    reach = np.broadcast_to(np.eye(STATES), (len(codes), STATES, STATES)).copy()
-    logs = np.zeros(len(codes))
-    first = np.diff(owner, prepend=-1) > 0
-    for t in range(steps):
-        live = np.flatnonzero(codes[:, t] >= 0)
-        now = reach[live]
-        stepped = now @ move
-        if t == 0:
-            stepped[first[live]] = now[first[live]]  # a text's first word needs no move
-        stepped *= emit[codes[live, t]][:, None, :]
-        size = stepped.sum(axis=(1, 2))
-        logs[live] += np.log10(size)
-        reach[live] = stepped / size[:, None, None]
-    out, state = np.zeros(texts), np.tile(start, (texts, 1))
-    turn = np.arange(len(owner)) - np.maximum.accumulate(np.where(first, np.arange(len(owner)), 0))
-    for k in range(turn.max() + 1):
-        runs = np.flatnonzero(turn == k)
-        now = np.einsum("ri,rij->rj", state[owner[runs]], reach[runs])
-        size = now.sum(axis=1)
-        out[owner[runs]] += np.log10(size) + logs[runs]
-        state[owner[runs]] = now / size[:, None]
-    return out
-
-
-def score(docs: DataFrame, vocabulary: Vocabulary, shared, model: tuple, text: str = "text") -> DataFrame:
+    codes, first = _in_runs(texts)
+    likely = emit[codes]
+    likely[codes == len(emit) - 1] *= shares.reshape(-1, STATES)
+    passages, logs = _passages(likely, codes >= 0, first, move)
+    before, _ = _surroundings(passages, first, start)
+    return np.bincount(np.cumsum(first) - 1, logs + np.log10(np.einsum("ri,rij->r", before, passages)))
+
+
+def score(docs: DataFrame, vocabulary: Vocabulary, shared, model: tuple, rare_words: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text plus ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     ``score`` is the hidden Markov model's log10 probability of the whole text,
     ``base_score`` that of independent words. Null and empty texts consist of the end token
     alone; repeated rows are scored one by one. With an empty training set all words are
-    unknown and both scores stay finite.
+    unknown and both scores stay finite. Columns with the names of the added ones give way.
     """
-    known = docs.sparkSession.sparkContext.broadcast((model, vocabulary.frequent))
+    context = docs.sparkSession.sparkContext
+    frequent, parameters = context.broadcast(vocabulary.frequent), context.broadcast(model)
     whole = vocabulary.tokens + SMOOTH * (vocabulary.types + 1)
 
-    def measure(texts: pa.Array) -> list[pa.Array]:
-        parameters, frequent = known.value
-        base = np.append(np.log10((frequent + SMOOTH) / whole), np.zeros(CLASSES + 1))
-        rows = texts.to_pylist()
-        sizes, bases, scores, rares = [], [], [], []
-        for low, high in _slices(rows):
-            codes, owner, rare = _runs(rows[low:high], shared.value)
-            sizes.append(np.bincount(owner, (codes >= 0).sum(axis=1), high - low))
-            bases.append(np.bincount(owner, base[codes].sum(axis=1), high - low))
-            scores.append(_log10_forward(codes, owner, parameters, high - low))
-            rares += rare
-        return [pa.array(np.concatenate(sizes).astype(np.int64)), pa.array(np.concatenate(bases)),
-                pa.array(np.concatenate(scores)), pa.array(rares, pa.list_(pa.binary()))]
-
-    added = add_in_python(docs, text, "n_tokens long, frequent_base double, frequent_score double, rare array<binary>", measure)
-    scored = materialize(added.drop(text).withColumn("row", F.monotonically_increasing_id()), "scored")
-
-    def per_class(values: np.ndarray) -> Column:
-        return F.array(*[F.lit(float(v)) for v in values])[(F.crc32("word") % CLASSES).cast("int")]
-
-    seen = F.coalesce("n", F.lit(0)) + SMOOTH
-    inside = F.log10(seen / (per_class(vocabulary.class_tokens) + SMOOTH * (per_class(vocabulary.class_types) + 1)))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(vocabulary.counts, "word", "left")
-            .groupBy("row").agg(F.sum(F.log10(seen / whole)).alias("rare_base"), F.sum(inside).alias("rare_score"),
-                                F.count(F.when(F.col("n").isNull(), 1)).alias("unknown")))
-    none = F.lit(0.0)
-    taken = {text, "n_tokens", "n_known", "train_tokens", "base_score", "score"}
-    return scored.join(rare, "row", "left").select(
-        *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken], "n_tokens",
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        base = np.append(np.log10((frequent.value + SMOOTH) / whole), 0)
+        coded = [_symbols(t, shared.value) for t in texts.to_pylist()]
+        return [pa.array([len(c) for c, _ in coded], pa.int64()), pa.array([base[c].sum() for c, _ in coded], pa.float64()),
+                pa.array([c.tobytes() for c, _ in coded], pa.binary()), pa.array([r for _, r in coded], pa.list_(pa.binary()))]
+
+    def measure(codes: pa.Array, shares: pa.Array) -> list[pa.Array]:
+        rows = codes.to_pylist()
+        found = [_log10_likelihoods([np.frombuffer(c, np.int32) for c in rows[low:high]],
+                                    shares.slice(low, high - low).flatten().to_numpy(zero_copy_only=False), parameters.value)
+                 for low, high in _slices(rows, 2 << 20)]
+        return [pa.array(np.concatenate(found) if found else [], pa.float64())]
+
+    taken = {text.lower(), "n_tokens", "n_known", "train_tokens", "base_score", "score"}
+    kept = [c for c in docs.columns if c.lower() not in taken]
+    packed = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), *[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(kept)])
+                         .alias("doc"), F.col(f"`{text}`").alias("text"))
+    coded = materialize(add_in_python(packed, "text", "n_tokens long, frequent_base double, codes binary, rare array<binary>", encode)
+                        .drop("text"), "coded")
+    unseen = F.array_repeat(F.lit(_share(0.0, vocabulary)).cast("float"), STATES)
+    n = F.coalesce("n", F.lit(0))
+    looked_up = (coded.select(F.col("doc.row").alias("row"), F.posexplode("rare").alias("place", "word")).join(rare_words, "word", "left")
+                 .groupBy("row").agg(F.sum(F.log10((n + SMOOTH) / whole)).alias("rare_base"), F.count_if(F.col("n").isNull()).alias("unknown"),
+                                     F.array_sort(F.collect_list(F.struct("place", F.coalesce("shares", unseen).alias("shares")))).alias("words"))
+                 .withColumn("shares", F.flatten(F.col("words.shares"))).drop("words"))
+    scored = add_in_python(coded.drop("rare").join(looked_up, F.col("doc.row") == F.col("row"), "left").drop("row"),
+                           ["codes", "shares"], "score double", measure)
+    return scored.select(
+        *[F.col(f"doc.c{k}").alias(c) for k, c in enumerate(kept)], "n_tokens",
         (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent_base") + F.coalesce("rare_base", none)).alias("base_score"),
-        (F.col("frequent_score") + F.coalesce("rare_score", none)).alias("score"))
+        (F.col("frequent_base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score")
 
 
 def train_and_score(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
@@ -284,4 +335,6 @@ def train_and_score(docs: DataFrame, training: Column, text: str = "text") -> Da
     texts = docs.where(training).select(F.col(f"`{text}`").alias("text"))
     vocabulary = learn_vocabulary(texts)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.symbols)
-    return score(docs, vocabulary, shared, train(texts, vocabulary, shared), text)
+    encoded = _encoded(texts, shared)
+    model = train(encoded, vocabulary)
+    return score(docs, vocabulary, shared, model, learn_rare_words(encoded, vocabulary, model), text)
