@@ -37,9 +37,8 @@ def plain_counts(codes, start, move, emit):
 
 def test_counts_and_likelihoods_cross_the_runs_of_long_texts():
     rng, model = np.random.default_rng(1), model_of(6)
-    texts = [rng.integers(0, 6, n).astype(np.int32) for n in (601, 1, 256, 257, 30, 512, 1500)]
-    codes, first = HM._in_runs(texts)
-    starts, moves, emitted, rare = HM._expected_counts(codes, first, *model)
+    texts = [rng.integers(0, 6, n).astype(np.int32) for n in (601, 1, 1024, 1025, 30, 2048, 5000)]
+    starts, moves, emitted, rare = HM._expected_counts(np.concatenate(texts), np.array([len(t) for t in texts]), *model)
     plain = [plain_counts(t, *model) for t in texts]
     assert moves.sum() == pytest.approx(sum(len(t) - 1 for t in texts), rel=1e-4)
     for got, k in ((starts, 0), (moves, 1), (emitted, 2)):

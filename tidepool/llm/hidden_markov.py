@@ -26,7 +26,7 @@ from tidepool.sources.sinks import materialize
 END = b" "  # no word holds a blank
 FREQUENT = 1 << 17  # words whose probabilities every worker holds
 STATES = 4
-RUN = 256  # words of a text that are gone through one by one; the runs of a text advance side by side
+RUN = 1024  # words of a text that are gone through one by one; the runs of a longer text advance side by side
 SMOOTH = 0.1
 OWN = 0.9  # weight of a rare word's own counts per state; the rest is alike in all states
 
@@ -83,15 +83,26 @@ def _symbols(text: bytes | None, symbols: dict[bytes, int]) -> tuple[np.ndarray,
     return np.array(codes, np.int32), [w for w, code in zip(words, codes) if code == rare] if rare in codes else []
 
 
-def _in_runs(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols in rows of ``RUN`` (-1 pads a text's last), and which rows start a text."""
-    rows = np.array([-(-len(t) // RUN) for t in texts])
-    begins = np.cumsum(rows) - rows
-    codes, first = np.full(rows.sum() * RUN, -1, np.int32), np.zeros(rows.sum(), bool)
-    first[begins] = True
-    for at, text in zip(begins * RUN, texts):
-        codes[at:at + len(text)] = text
-    return codes.reshape(-1, RUN), first
+def _runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the runs of texts that follow each other begin, their sizes, and which of them start a text."""
+    count = -(-lengths // RUN)
+    after = np.cumsum(count)
+    sizes, first = np.full(after[-1], RUN), np.zeros(after[-1], bool)
+    sizes[after - 1] = lengths - (count - 1) * RUN
+    first[after - count] = True
+    return np.cumsum(sizes) - sizes, sizes, first
+
+
+def _steps(begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the runs, longest first, and where their first, second, ... words lie.
+
+    Step ``t`` is ``at[bounds[t]:bounds[t + 1]]``; the runs that reach it are the first ones of the order.
+    """
+    order = np.argsort(-sizes, kind="stable")
+    reached = len(sizes) - np.searchsorted(sizes[order[::-1]], np.arange(sizes.max()), "right")
+    bounds = np.append(0, np.cumsum(reached))
+    run = np.arange(bounds[-1]) - np.repeat(bounds[:-1], reached)
+    return order, begins[order][run] + np.repeat(np.arange(len(reached)), reached), bounds
 
 
 def _slices(texts: list[bytes | None], size: int = 4 << 20) -> Iterator[tuple[int, int]]:
@@ -106,24 +117,25 @@ def _slices(texts: list[bytes | None], size: int = 4 << 20) -> Iterator[tuple[in
         yield start, len(texts)
 
 
-def _passages(likely: np.ndarray, real: np.ndarray, first: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _passages(likely: np.ndarray, begins: np.ndarray, sizes: np.ndarray, first: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each run's probability for every state before it and at its end, scaled to a sum of one, and the scale's log10.
 
     ``likely`` holds every word's probability per state; a text's first word needs no move.
     """
-    passages = np.broadcast_to(np.eye(STATES, dtype=move.dtype), (len(likely), STATES, STATES)).copy()
-    logs = np.zeros(len(likely))
-    for t in range(int(real.sum(axis=1).max())):
-        live = np.flatnonzero(real[:, t])
-        now = passages[live]
-        stepped = now @ move
+    order, at, bounds = _steps(begins, sizes)
+    now = np.broadcast_to(np.eye(STATES, dtype=move.dtype), (len(sizes), STATES, STATES)).copy()
+    logs = np.zeros(len(sizes))
+    for t, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        live = now[:high - low]
+        stepped = (live.reshape(-1, STATES) @ move).reshape(live.shape)
         if t == 0:
-            stepped[first[live]] = now[first[live]]
-        stepped *= likely[live, t][:, None, :]
+            stepped[first[order]] = live[first[order]]
+        stepped *= likely[at[low:high], None, :]
         size = stepped.sum(axis=(1, 2))
-        logs[live] += np.log10(size)
-        passages[live] = stepped / size[:, None, None]
-    return passages, logs
+        logs[:high - low] += np.log10(size)
+        now[:high - low] = stepped / size[:, None, None]
+    back = np.argsort(order)
+    return now[back], logs[back]
 
 
 def _surroundings(passages: np.ndarray, first: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,59 +153,61 @@ def _surroundings(passages: np.ndarray, first: np.ndarray, start: np.ndarray) ->
     return before, after
 
 
-def _expected_counts(codes: np.ndarray, first: np.ndarray, start, move, emit) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves between states, and emissions (per state and symbol) of whole texts in runs.
+def _expected_counts(codes: np.ndarray, lengths: np.ndarray, start, move, emit) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves between states, and emissions (per state and symbol) of texts that follow each other.
 
     Last come the states' probabilities at each rare word, in the order of the texts.
     """
-    real = codes >= 0
-    steps = int(real.sum(axis=1).max())
-    likely = np.where(real[..., None], emit[codes], 1).astype(np.float32)
-    before, after = np.tile(start, (len(codes), 1)), np.ones((len(codes), STATES), np.float32)
+    begins, sizes, first = _runs(lengths)
+    likely = emit[codes]
+    before, after = np.tile(start, (len(sizes), 1)), np.ones((len(sizes), STATES), np.float32)
     several = ~first | np.append(~first[1:], False)  # runs of texts that have more than one
     if several.any():
-        passages, _ = _passages(likely[several], real[several], first[several], move)
+        passages, _ = _passages(likely, begins[several], sizes[several], first[several], move)
         before[several], after[several] = _surroundings(passages, first[several], start)
-    likely, there = np.ascontiguousarray(likely[:, :steps].swapaxes(0, 1)), real[:, :steps].T
-    ahead, scale = np.empty_like(likely), np.empty(there.shape, np.float32)
-    now = np.where(first[:, None], before, before @ move) * likely[0]
-    for t in range(steps):
-        if t:
-            now = (ahead[t - 1] @ move) * likely[t]
-        scale[t] = now.sum(axis=1)
-        ahead[t] = now = now / scale[t][:, None]
-    ends = ahead[there.sum(axis=0) - 1, np.arange(len(codes))]
-    back = after / (ends * after).sum(axis=1, keepdims=True)
-    moves, weight = np.zeros((STATES, STATES)), np.empty_like(ahead)
-    for t in range(steps - 1, -1, -1):
-        weight[t] = ahead[t] * back * there[t][:, None]
-        onward = likely[t] * back / scale[t][:, None]
-        earlier, moved = (ahead[t - 1], there[t]) if t else (before, ~first)
-        moves += move * ((earlier * moved[:, None]).T @ onward)
-        back = np.where(there[t][:, None], onward @ move.T, back)
-    flat, symbols = weight.reshape(-1, STATES), np.where(there, codes[:, :steps].T, 0).ravel()
-    emitted = np.stack([np.bincount(symbols, flat[:, s], len(emit)) for s in range(STATES)])
-    return weight[0][first].sum(axis=0), moves, emitted, weight.swapaxes(0, 1)[codes[:, :steps] == len(emit) - 1]
+    order, at, bounds = _steps(begins, sizes)
+    before, after, first, likely = before[order], after[order], first[order], likely[at]
+    ahead, scale = np.empty_like(likely), np.empty((len(likely), 1), np.float32)
+    for t, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        now = (now[:high - low] @ move if t else np.where(first[:, None], before, before @ move)) * likely[low:high]
+        scale[low:high] = now.sum(axis=1, keepdims=True)
+        now /= scale[low:high]
+        ahead[low:high] = now
+    onward = likely / scale
+    moves, weight, back = np.zeros((STATES, STATES)), np.empty_like(ahead), np.empty((0, STATES), np.float32)
+    for t in range(len(bounds) - 2, -1, -1):
+        low, high = bounds[t:t + 2]
+        ending = after[len(back):high - low]
+        back = np.concatenate([back, ending / (ahead[low + len(back):high] * ending).sum(axis=1, keepdims=True)])
+        weight[low:high] = ahead[low:high] * back
+        back = onward[low:high] * back
+        earlier = ahead[bounds[t - 1]:bounds[t - 1] + high - low] if t else before * ~first[:, None]
+        moves += move * (earlier.T @ back)
+        back = back @ move.T
+    emitted = np.stack([np.bincount(codes[at], weight[:, s], len(emit)) for s in range(STATES)])
+    in_texts = np.empty_like(weight)
+    in_texts[at] = weight
+    return weight[:len(first)][first].sum(axis=0), moves, emitted, in_texts[codes == len(emit) - 1]
 
 
 def _encoded(texts: DataFrame, shared) -> DataFrame:
-    """``(codes, first, rare)``: several texts a row as runs of symbols, see ``_in_runs``, and their rare words."""
+    """``(codes, lengths, rare)``: the symbols of several texts a row, the texts' lengths, and their rare words."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_pylist()
             for low, high in _slices(rows):
                 coded = [_symbols(text, shared.value) for text in rows[low:high]]
-                codes, first = _in_runs([c for c, _ in coded])
+                lengths = np.array([len(c) for c, _ in coded])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([codes.tobytes()], pa.binary()), pa.array([first.tobytes()], pa.binary()),
-                     pa.array([[w for _, rare in coded for w in rare]], pa.list_(pa.binary()))], names=["codes", "first", "rare"])
+                    [pa.array([np.concatenate([c for c, _ in coded]).tobytes()], pa.binary()), pa.array([lengths.tobytes()], pa.binary()),
+                     pa.array([[w for _, rare in coded for w in rare]], pa.list_(pa.binary()))], names=["codes", "lengths", "rare"])
 
     return materialize(texts.select(F.col("text").cast("binary"))
-                       .mapInArrow(encode, "codes binary, first binary, rare array<binary>"), "symbols")
+                       .mapInArrow(encode, "codes binary, lengths binary, rare array<binary>"), "symbols")
 
 
-def _counts_of(codes: pa.Scalar, first: pa.Scalar, model: tuple) -> tuple:
-    return _expected_counts(np.frombuffer(codes.as_buffer(), np.int32).reshape(-1, RUN), np.frombuffer(first.as_buffer(), bool), *model)
+def _counts_of(codes: pa.Scalar, lengths: pa.Scalar, model: tuple) -> tuple:
+    return _expected_counts(np.frombuffer(codes.as_buffer(), np.int32), np.frombuffer(lengths.as_buffer(), np.int64), *model)
 
 
 def _iterate(encoded: DataFrame, vocabulary: Vocabulary, model: tuple) -> tuple:
@@ -203,15 +217,15 @@ def _iterate(encoded: DataFrame, vocabulary: Vocabulary, model: tuple) -> tuple:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((STATES, len(parameters.value[2]) + 1 + STATES))
         for batch in batches:
-            for codes, first in zip(batch.column(0), batch.column(1)):
-                starts, moves, emitted, _ = _counts_of(codes, first, parameters.value)
+            for codes, lengths in zip(batch.column(0), batch.column(1)):
+                starts, moves, emitted, _ = _counts_of(codes, lengths, parameters.value)
                 total += np.concatenate([emitted, starts[:, None], moves], axis=1)
         at = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), *[pa.array(row[at]) for row in total]],
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), *[pa.array(row[at], pa.float32()) for row in total]],
                                          names=["at", *[f"s{s}" for s in range(STATES)]])
 
     names = [f"s{s}" for s in range(STATES)]
-    sums = (encoded.select("codes", "first").mapInArrow(expect, "at int, " + ", ".join(f"{n} double" for n in names))
+    sums = (encoded.select("codes", "lengths").mapInArrow(expect, "at int, " + ", ".join(f"{n} float" for n in names))
             .groupBy("at").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
     parameters.unpersist()
     total = np.zeros((STATES, len(model[2]) + 1 + STATES))
@@ -255,17 +269,18 @@ def learn_rare_words(encoded: DataFrame, vocabulary: Vocabulary, model: tuple) -
     """
     parameters = encoded.sparkSession.sparkContext.broadcast(model)
     names = [f"s{s}" for s in range(STATES)]
+    types = [pa.binary(), pa.int64(), *[pa.float32()] * STATES]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for codes, first, rare in zip(*batch.columns):
+            for codes, lengths, rare in zip(*batch.columns):
                 if len(rare):
-                    weight = _counts_of(codes, first, parameters.value)[3].astype(np.float64)
+                    weight = _counts_of(codes, lengths, parameters.value)[3].astype(np.float64)
                     found = pa.table([rare.values, pa.array(np.ones(len(weight), np.int64)), *map(pa.array, weight.T)], names=["word", "n", *names])
-                    summed = found.group_by("word").aggregate([(c, "sum") for c in ("n", *names)])
-                    yield from summed.select(["word", *[f"{c}_sum" for c in ("n", *names)]]).rename_columns(["word", "n", *names]).to_batches()
+                    summed = found.group_by("word").aggregate([(c, "sum") for c in ("n", *names)]).select(["word", *[f"{c}_sum" for c in ("n", *names)]])
+                    yield from summed.cast(pa.schema(zip(summed.column_names, types))).rename_columns(["word", "n", *names]).to_batches()
 
-    counts = materialize(encoded.mapInArrow(weigh, "word binary, n long, " + ", ".join(f"{n} double" for n in names))
+    counts = materialize(encoded.mapInArrow(weigh, "word binary, n long, " + ", ".join(f"{n} float" for n in names))
                          .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", *names)]), "rare-words")
     totals = counts.agg(*[F.sum(n) for n in names]).first()
     own = [F.col(n) * float(vocabulary.rare_tokens / max(total or 0, 1e-9)) for n, total in zip(names, totals)]
@@ -276,10 +291,11 @@ def learn_rare_words(encoded: DataFrame, vocabulary: Vocabulary, model: tuple) -
 def _log10_likelihoods(texts: list[np.ndarray], shares: np.ndarray, model: tuple) -> np.ndarray:
     """Exact log10 probability of each text, given as symbols; ``shares`` are those of its rare words, in order."""
     start, move, emit = (x.astype(np.float64) for x in model)
-    codes, first = _in_runs(texts)
+    codes = np.concatenate(texts)
+    begins, sizes, first = _runs(np.array([len(t) for t in texts]))
     likely = emit[codes]
     likely[codes == len(emit) - 1] *= shares.reshape(-1, STATES)
-    passages, logs = _passages(likely, codes >= 0, first, move)
+    passages, logs = _passages(likely, begins, sizes, first, move)
     before, _ = _surroundings(passages, first, start)
     return np.bincount(np.cumsum(first) - 1, logs + np.log10(np.einsum("ri,rij->r", before, passages)))
 
