@@ -54,24 +54,22 @@ def test_rare_words_have_their_own_probabilities(spark):
     kinds = [[f"{name}{k}" for k in range(300)] for name in ("sun", "moon")]
     texts = [" ".join(["and", "so"] + [rng.choice(["day", "it"] if k % 2 else ["night", "he"]) if rng.random() < 0.5 else rng.choice(kinds[k % 2])
                                        for _ in range(40)]) for k in range(300)]
-    docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    vocabulary = HM.learn_vocabulary(docs, frequent=7)
-    shared = spark.sparkContext.broadcast(vocabulary.symbols)
-    encoded = HM._encoded(docs, shared)
-    model = HM.train(encoded, vocabulary)
-    words = HM.learn_rare_words(encoded, vocabulary, model)
-    rows = words.collect()
+    mixed = " ".join(w for pair in zip(kinds[0][:30], kinds[1][:30]) for w in pair)
+    tried = [mixed, *[" ".join(kind[:60]) for kind in kinds], "never seen", None, ""]
+    docs = spark.createDataFrame([(k, t, 1.0, "x") for k, t in enumerate(tried + texts)], "id int, text string, codes double, `a.b` string")
+    learns = F.col("id") >= len(tried)
+    vocabulary = HM.learn_vocabulary(docs.where(learns), frequent=7)
+    coded = HM.encode(docs, learns, vocabulary, spark.sparkContext.broadcast(vocabulary.symbols))
+    model = HM.train(coded, vocabulary)
+    rows = HM.learn_rare_words(coded, vocabulary, model).collect()
     assert len(rows) == vocabulary.rare_types and sum(r["n"] for r in rows) == vocabulary.rare_tokens
     total = np.sum([r["shares"] for r in rows], axis=0) + HM._share(0.0, vocabulary)
     np.testing.assert_allclose(total, 1, rtol=1e-3)
-    mixed = " ".join(w for pair in zip(kinds[0][:30], kinds[1][:30]) for w in pair)
-    pure = [" ".join(kind[:60]) for kind in kinds]
-    tried = spark.createDataFrame([(k, t, 1.0, "x") for k, t in enumerate([mixed, *pure, "never seen", None, ""])],
-                                  "id int, text string, codes double, `a.b` string")
-    found = HM.score(tried, vocabulary, shared, model, words).orderBy("id").collect()
+    found = HM.train_and_score(docs, learns, frequent=7).orderBy("id").collect()
+    assert len(found) == len(tried + texts)
     assert found[0].__fields__ == ["id", "codes", "a.b", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     assert min(found[1]["score"], found[2]["score"]) > found[0]["score"] + 5  # the states know which rare words belong together
-    assert [r["n_known"] for r in found] == [61, 61, 61, 1, 1, 1]
+    assert [r["n_known"] for r in found[:6]] == [61, 61, 61, 1, 1, 1]
     assert found[4]["score"] == found[5]["score"] < 0
 
 

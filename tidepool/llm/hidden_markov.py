@@ -190,42 +190,56 @@ def _expected_counts(codes: np.ndarray, lengths: np.ndarray, start, move, emit)
     return weight[:len(first)][first].sum(axis=0), moves, emitted, in_texts[codes == len(emit) - 1]
 
 
-def _encoded(texts: DataFrame, shared) -> DataFrame:
-    """``(codes, lengths, rare)``: the symbols of several texts a row, the texts' lengths, and their rare words."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column(0).to_pylist()
-            for low, high in _slices(rows):
-                coded = [_symbols(text, shared.value) for text in rows[low:high]]
-                lengths = np.array([len(c) for c, _ in coded])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([np.concatenate([c for c, _ in coded]).tobytes()], pa.binary()), pa.array([lengths.tobytes()], pa.binary()),
-                     pa.array([[w for _, rare in coded for w in rare]], pa.list_(pa.binary()))], names=["codes", "lengths", "rare"])
+def encode(docs: DataFrame, training: Column, vocabulary: Vocabulary, shared, text: str = "text") -> DataFrame:
+    """Every row of ``docs`` with its text as symbols, its rare words, and its score under single words, as far as it is known.
+
+    ``doc`` holds the row's number, whether ``training`` holds, and the columns other than the text as ``c0``, ``c1``, ...
+    """
+    frequent = docs.sparkSession.sparkContext.broadcast(vocabulary.frequent)
+    whole = vocabulary.tokens + SMOOTH * (vocabulary.types + 1)
+
+    def code(texts: pa.Array) -> list[pa.Array]:
+        base = np.append(np.log10((frequent.value + SMOOTH) / whole), 0)
+        coded = [_symbols(t, shared.value) for t in texts.to_pylist()]
+        return [pa.array([len(c) for c, _ in coded], pa.int64()), pa.array([base[c].sum() for c, _ in coded], pa.float64()),
+                pa.array([c.tobytes() for c, _ in coded], pa.binary()), pa.array([r for _, r in coded], pa.list_(pa.binary()))]
 
-    return materialize(texts.select(F.col("text").cast("binary"))
-                       .mapInArrow(encode, "codes binary, lengths binary, rare array<binary>"), "symbols")
+    others = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(_others(docs, text))]
+    packed = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), training.alias("learns"), *others).alias("doc"),
+                         F.col(f"`{text}`").alias("text"))
+    return materialize(add_in_python(packed, "text", "n_tokens long, frequent_base double, codes binary, rare array<binary>", code)
+                       .drop("text"), "coded")
 
 
-def _counts_of(codes: pa.Scalar, lengths: pa.Scalar, model: tuple) -> tuple:
-    return _expected_counts(np.frombuffer(codes.as_buffer(), np.int32), np.frombuffer(lengths.as_buffer(), np.int64), *model)
+def _others(docs: DataFrame, text: str) -> list[str]:
+    """The columns that stay beside the scores."""
+    taken = {text.lower(), "n_tokens", "n_known", "train_tokens", "base_score", "score"}
+    return [c for c in docs.columns if c.lower() not in taken]
+
 
+def _counts_in(texts: pa.Array, model: tuple) -> Iterator[tuple[int, int, tuple]]:
+    """Expected counts of some texts at a time, after the numbers of the first and of the one behind the last."""
+    rows = texts.to_pylist()
+    for low, high in _slices(rows, 2 << 20):
+        codes = np.frombuffer(b"".join(rows[low:high]), np.int32)
+        yield low, high, _expected_counts(codes, np.array([len(r) // codes.itemsize for r in rows[low:high]]), *model)
 
-def _iterate(encoded: DataFrame, vocabulary: Vocabulary, model: tuple) -> tuple:
-    """One Baum-Welch step over all texts of ``encoded``."""
-    parameters = encoded.sparkSession.sparkContext.broadcast(model)
+
+def _iterate(coded: DataFrame, vocabulary: Vocabulary, model: tuple) -> tuple:
+    """One Baum-Welch step over the training texts of ``coded``."""
+    parameters = coded.sparkSession.sparkContext.broadcast(model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((STATES, len(parameters.value[2]) + 1 + STATES))
         for batch in batches:
-            for codes, lengths in zip(batch.column(0), batch.column(1)):
-                starts, moves, emitted, _ = _counts_of(codes, lengths, parameters.value)
+            for _, _, (starts, moves, emitted, _) in _counts_in(batch.column(0), parameters.value):
                 total += np.concatenate([emitted, starts[:, None], moves], axis=1)
         at = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), *[pa.array(row[at], pa.float32()) for row in total]],
                                          names=["at", *[f"s{s}" for s in range(STATES)]])
 
     names = [f"s{s}" for s in range(STATES)]
-    sums = (encoded.select("codes", "lengths").mapInArrow(expect, "at int, " + ", ".join(f"{n} float" for n in names))
+    sums = (coded.where("doc.learns").select("codes").mapInArrow(expect, "at int, " + ", ".join(f"{n} float" for n in names))
             .groupBy("at").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
     parameters.unpersist()
     total = np.zeros((STATES, len(model[2]) + 1 + STATES))
@@ -247,13 +261,13 @@ def _normalised(vocabulary: Vocabulary, start, move, emit) -> tuple:
             (emit / emit.sum(axis=1, keepdims=True)).T.astype(np.float32))
 
 
-def train(encoded: DataFrame, vocabulary: Vocabulary, steps: int = 7) -> tuple:
-    """Train with ``steps`` Baum-Welch steps, each over all texts of ``encoded``."""
+def train(coded: DataFrame, vocabulary: Vocabulary, steps: int = 7) -> tuple:
+    """Train with ``steps`` Baum-Welch steps, each over all training texts of ``coded``."""
     noise = np.random.default_rng(11).gamma(1.0, 1.0, (STATES, len(vocabulary.symbols) + 1))
     move = np.full((STATES, STATES), 1.0) + np.eye(STATES) * 20 * STATES
     model = _normalised(vocabulary, np.ones(STATES), move, noise * _background(vocabulary) * 1e6)
     for _ in range(steps):
-        model = _iterate(encoded, vocabulary, model)
+        model = _iterate(coded, vocabulary, model)
     return model
 
 
@@ -262,25 +276,25 @@ def _share(n: Column | float, vocabulary: Vocabulary) -> Column | float:
     return (n + SMOOTH) / float(vocabulary.rare_tokens + SMOOTH * (vocabulary.rare_types + 1))
 
 
-def learn_rare_words(encoded: DataFrame, vocabulary: Vocabulary, model: tuple) -> DataFrame:
+def learn_rare_words(coded: DataFrame, vocabulary: Vocabulary, model: tuple) -> DataFrame:
     """``(word, n, shares)`` of every rare word: its count, and its share of the rare tokens in each state.
 
     The shares of all rare words and one unseen word add up to one in every state.
     """
-    parameters = encoded.sparkSession.sparkContext.broadcast(model)
+    parameters = coded.sparkSession.sparkContext.broadcast(model)
     names = [f"s{s}" for s in range(STATES)]
     types = [pa.binary(), pa.int64(), *[pa.float32()] * STATES]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for codes, lengths, rare in zip(*batch.columns):
-                if len(rare):
-                    weight = _counts_of(codes, lengths, parameters.value)[3].astype(np.float64)
-                    found = pa.table([rare.values, pa.array(np.ones(len(weight), np.int64)), *map(pa.array, weight.T)], names=["word", "n", *names])
+            for low, high, (_, _, _, weight) in _counts_in(batch.column(0), parameters.value):
+                if len(weight):
+                    weight = weight.astype(np.float64)
+                    found = pa.table([batch.column(1).slice(low, high - low).flatten(), pa.array(np.ones(len(weight), np.int64)), *map(pa.array, weight.T)], names=["word", "n", *names])
                     summed = found.group_by("word").aggregate([(c, "sum") for c in ("n", *names)]).select(["word", *[f"{c}_sum" for c in ("n", *names)]])
                     yield from summed.cast(pa.schema(zip(summed.column_names, types))).rename_columns(["word", "n", *names]).to_batches()
 
-    counts = materialize(encoded.mapInArrow(weigh, "word binary, n long, " + ", ".join(f"{n} float" for n in names))
+    counts = materialize(coded.where("doc.learns").select("codes", "rare").mapInArrow(weigh, "word binary, n long, " + ", ".join(f"{n} float" for n in names))
                          .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", *names)]), "rare-words")
     totals = counts.agg(*[F.sum(n) for n in names]).first()
     own = [F.col(n) * float(vocabulary.rare_tokens / max(total or 0, 1e-9)) for n, total in zip(names, totals)]
@@ -300,24 +314,11 @@ def _log10_likelihoods(texts: list[np.ndarray], shares: np.ndarray, model: tuple
     return np.bincount(np.cumsum(first) - 1, logs + np.log10(np.einsum("ri,rij->r", before, passages)))
 
 
-def score(docs: DataFrame, vocabulary: Vocabulary, shared, model: tuple, rare_words: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without its text plus ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
-
-    ``score`` is the hidden Markov model's log10 probability of the whole text,
-    ``base_score`` that of independent words. Null and empty texts consist of the end token
-    alone; repeated rows are scored one by one. With an empty training set all words are
-    unknown and both scores stay finite. Columns with the names of the added ones give way.
-    """
-    context = docs.sparkSession.sparkContext
-    frequent, parameters = context.broadcast(vocabulary.frequent), context.broadcast(model)
+def score(coded: DataFrame, names: list[str], vocabulary: Vocabulary, model: tuple, rare_words: DataFrame) -> DataFrame:
+    """The columns ``names`` of encoded rows plus ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``."""
+    parameters = coded.sparkSession.sparkContext.broadcast(model)
     whole = vocabulary.tokens + SMOOTH * (vocabulary.types + 1)
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        base = np.append(np.log10((frequent.value + SMOOTH) / whole), 0)
-        coded = [_symbols(t, shared.value) for t in texts.to_pylist()]
-        return [pa.array([len(c) for c, _ in coded], pa.int64()), pa.array([base[c].sum() for c, _ in coded], pa.float64()),
-                pa.array([c.tobytes() for c, _ in coded], pa.binary()), pa.array([r for _, r in coded], pa.list_(pa.binary()))]
-
     def measure(codes: pa.Array, shares: pa.Array) -> list[pa.Array]:
         rows = codes.to_pylist()
         found = [_log10_likelihoods([np.frombuffer(c, np.int32) for c in rows[low:high]],
@@ -325,12 +326,6 @@ def score(docs: DataFrame, vocabulary: Vocabulary, shared, model: tuple, rare_wo
                  for low, high in _slices(rows, 2 << 20)]
         return [pa.array(np.concatenate(found) if found else [], pa.float64())]
 
-    taken = {text.lower(), "n_tokens", "n_known", "train_tokens", "base_score", "score"}
-    kept = [c for c in docs.columns if c.lower() not in taken]
-    packed = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), *[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(kept)])
-                         .alias("doc"), F.col(f"`{text}`").alias("text"))
-    coded = materialize(add_in_python(packed, "text", "n_tokens long, frequent_base double, codes binary, rare array<binary>", encode)
-                        .drop("text"), "coded")
     unseen = F.array_repeat(F.lit(_share(0.0, vocabulary)).cast("float"), STATES)
     n = F.coalesce("n", F.lit(0))
     looked_up = (coded.select(F.col("doc.row").alias("row"), F.posexplode("rare").alias("place", "word")).join(rare_words, "word", "left")
@@ -340,17 +335,22 @@ def score(docs: DataFrame, vocabulary: Vocabulary, shared, model: tuple, rare_wo
     scored = add_in_python(coded.drop("rare").join(looked_up, F.col("doc.row") == F.col("row"), "left").drop("row"),
                            ["codes", "shares"], "score double", measure)
     return scored.select(
-        *[F.col(f"doc.c{k}").alias(c) for k, c in enumerate(kept)], "n_tokens",
+        *[F.col(f"doc.c{k}").alias(c) for k, c in enumerate(names)], "n_tokens",
         (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("frequent_base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score")
 
 
-def train_and_score(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
-    """Learn from the rows where ``training`` holds and score all rows; see ``score``."""
-    texts = docs.where(training).select(F.col(f"`{text}`").alias("text"))
-    vocabulary = learn_vocabulary(texts)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.symbols)
-    encoded = _encoded(texts, shared)
-    model = train(encoded, vocabulary)
-    return score(docs, vocabulary, shared, model, learn_rare_words(encoded, vocabulary, model), text)
+def train_and_score(docs: DataFrame, training: Column, text: str = "text", frequent: int = FREQUENT) -> DataFrame:
+    """Learn from the rows where ``training`` holds and score all rows.
+
+    The result is ``docs`` without its text plus ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and
+    ``score``. ``score`` is the hidden Markov model's log10 probability of the whole text,
+    ``base_score`` that of independent words. Null and empty texts consist of the end token
+    alone; repeated rows are scored one by one. With an empty training set all words are
+    unknown and both scores stay finite. Columns with the names of the added ones give way.
+    """
+    vocabulary = learn_vocabulary(docs.where(training).select(F.col(f"`{text}`").alias("text")), frequent)
+    coded = encode(docs, training, vocabulary, docs.sparkSession.sparkContext.broadcast(vocabulary.symbols), text)
+    model = train(coded, vocabulary)
+    return score(coded, _others(docs, text), vocabulary, model, learn_rare_words(coded, vocabulary, model))
