@@ -61,3 +61,14 @@ def test_bounds_hold_every_score_and_rule_blocks_out():
         assert (scores >= low[:, None]).all() and (scores <= high[:, None]).all()
         ruled_out += (high < norms.max() * np.linalg.norm(anchors, axis=1) * 0.9).sum()
     assert ruled_out > 500
+
+
+def test_no_copies_of_anchors_are_gathered_on_the_driver(spark):
+    rng = np.random.default_rng(7)
+    rows = [(k, rng.normal(size=6).tolist(), k % 3, None, None, None) for k in range(100)]
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1000")  # a larger broadcast fails
+    try:
+        got = H.hard_negatives(spark.createDataFrame(rows, COLUMNS), F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted(map(tuple, got)) == mined(rows, 10, 5, 3)

@@ -13,6 +13,7 @@ and each task keeps only the best partners of an anchor.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from tidepool.sources.sinks import materialize
 
 BLOCK = 4096  # vectors
 ANCHORS = 512  # in a block of anchors
+SHARD = 64  # blocks
 REFERENCES = 16
 _SLACK = 1e-6  # radians, and share of the norms' product; far above the rounding errors of angles and cosines
 
@@ -133,13 +135,17 @@ def _matrix(raw: bytes, rows: int, width: int) -> np.ndarray:
 
 
 def _met(anchors: DataFrame, blocks: DataFrame, same_label: bool) -> DataFrame:
-    """Every block of anchors with every block of vectors that has the same label, or another one."""
-    shards = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Every block of anchors with every block of vectors that has the same label, or another one.
+
+    The anchors are copied to every shard, so the sides are merged: a broadcast would gather all the copies on the driver.
+    A task holds one shard's vectors, of which there are never more than ``SHARD`` blocks on average.
+    """
+    shards = max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(blocks.count() / SHARD))
     left = anchors.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumnRenamed("label", "own_label")
     right = blocks.select(F.pmod(F.xxhash64("block"), F.lit(shards)).cast("int").alias("shard"), "label",
                           F.col("ids").alias("block_ids"), F.col("vectors").alias("block_vectors"))
     labels = F.col("own_label") == F.col("label")
-    return left.join(right, "shard").where(labels if same_label else ~labels).drop("shard", "own_label", "label", "block")
+    return left.hint("merge").join(right, "shard").where(labels if same_label else ~labels).drop("shard", "own_label", "label", "block")
 
 
 def _search(pairs: DataFrame, references: np.ndarray, count: int) -> DataFrame:
@@ -220,12 +226,12 @@ def hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id", vec
     window = F.struct("rank", F.expr(f"({least_percent} * score + 99) div 100").alias("low"),
                       F.expr(f"{most_percent} * score div 100").alias("high"))
     windows = (near.where("score >= 0").groupBy("anchor_id").agg(F.sort_array(F.collect_list(window)).alias("windows")))
-    of_block = (chosen.select("block", F.posexplode("ids").alias("place", "anchor_id")).join(windows, "anchor_id", "left")
+    of_block = (chosen.select("block", F.posexplode("ids").alias("place", "anchor_id")).join(windows.hint("merge"), "anchor_id", "left")
                 .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "windows"))).alias("all"))
                 .select("block", F.transform("all", lambda a: F.coalesce(a["windows"], F.array())).alias("windows")))
-    far = _search(_met(chosen.join(of_block, "block"), blocks, False), references, negatives)
+    far = _search(_met(chosen.join(of_block.hint("merge"), "block"), blocks, False), references, negatives)
     mined = _first(far, ["anchor_id", "window"], negatives).withColumns({"place": F.col("window") + 1, "negative_score": F.col("score")})
     return (mined.select("anchor_id", "place", "rank", F.col("partner_id").alias("negative_id"), "negative_score")
             .join(near.select("anchor_id", F.col("rank").alias("place"), F.col("partner_id").alias("positive_id"),
-                              F.col("score").alias("positive_score")), ["anchor_id", "place"])
+                              F.col("score").alias("positive_score")).hint("merge"), ["anchor_id", "place"])
             .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"))
