@@ -140,3 +140,17 @@ def test_buyers_are_segmented_nearly_as_well_as_by_any_start(spark, sf_dir):
     means = np.array([points[segments == k].mean(axis=0) for k in range(3)])
     apart = np.sqrt(((points[:, None] - means) ** 2).sum(axis=2))
     assert (apart[np.arange(len(points)), segments] - apart.min(axis=1)).max() <= 0.1
+
+
+def test_knn_gathers_no_table_on_the_driver(spark):
+    rng = random.Random(5)
+    train = [(i, rng.choice("xyz"), [rng.gauss(0, 1) for _ in range(4)]) for i in range(400)]
+    test = [(5000 + i, [rng.gauss(0, 2) for _ in range(4)]) for i in range(100)]
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1000")  # a larger broadcast fails
+    try:
+        got = V.knn_classify(spark.createDataFrame(train, "sample_id long, species string, features array<double>"),
+                             spark.createDataFrame(test, "sample_id long, features array<double>"), k=3).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    want = _knn_brute(train, test, 3)
+    assert {r.sample_id: r.species for r in got} == {t: label for t, (label, _) in want.items()}
