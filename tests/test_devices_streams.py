@@ -206,3 +206,14 @@ def test_sessions_close_and_leave_the_state(spark):
     assert spark.read.parquet(f"{root}/job/closed").count() == 2
     assert spark.read.parquet(f"{root}/job/late").count() == 2
     assert spark.read.format("statestore").load(f"{root}/job/checkpoint").count() == 1
+
+
+def test_counts_are_summed_in_separate_tasks(spark, capsys):
+    from tidepool.streaming.actions import COUNTS, total_counts
+
+    day = dt.date(2024, 3, 6)
+    total = total_counts(spark.createDataFrame([(day, "click", 2, 1), (day, "click", 3, 0), (day, "cv_send", 1, 1)], COUNTS))
+    total.explain()
+    assert "Coalesce" not in capsys.readouterr().out
+    assert total.rdd.getNumPartitions() == 1
+    assert sorted(map(tuple, total.collect())) == [(day, "click", 5, 1), (day, "cv_send", 1, 1)]

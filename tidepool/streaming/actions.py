@@ -81,6 +81,12 @@ def news(messages: DataFrame, with_users: bool = False) -> DataFrame:
     return rows.dropDuplicates([n for n in names if n not in ("value", "reason")])
 
 
+def total_counts(counts: DataFrame) -> DataFrame:
+    """The sums of several counts per day and action, in one partition."""
+    # With coalesce one task would make all partitions of the sum and hold the memory of each.
+    return counts.groupBy("dt", "action").agg(F.sum("events").alias("events"), F.sum("users").alias("users")).repartition(1)
+
+
 def ingest_batch_writer(target: str, quarantine: str, counts_root: str | None = None):
     """``foreachBatch`` function for a stream of ``news``.
 
@@ -103,8 +109,7 @@ def ingest_batch_writer(target: str, quarantine: str, counts_root: str | None =
                 before = latest_batch_folder(spark, counts_root, below=batch_id)
                 if before:
                     counts = counts.unionByName(spark.read.schema(counts.schema).parquet(before))
-                (counts.groupBy("dt", "action").agg(F.sum("events").alias("events"), F.sum("users").alias("users"))
-                 .coalesce(1).write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}"))
+                total_counts(counts).write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
