@@ -90,3 +90,17 @@ def test_calendar_report_export(spark, sf_dir):
     csv = spark.read.option("header", "true").csv(path + "-csv")
     assert csv.count() == report.count() > 0
     assert set(csv.columns) == set(report.columns)
+
+
+def test_a_frequent_key_is_exported_by_many_tasks(spark):
+    from tidepool.operators.text import export_by_key
+
+    dest = tempfile.mkdtemp(prefix="export-") + "/out"
+    rows = spark.range(0, 4000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 512).alias("text"), F.lit("en").alias("lang"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        export_by_key(rows, "lang", dest)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    counts = [r["count"] for r in spark.read.parquet(dest).groupBy(F.input_file_name()).count().collect()]
+    assert sum(counts) == 4000 and max(counts) <= 1000

@@ -26,17 +26,17 @@ FOLDER = "export_key"
 
 
 def export_by_key(df: DataFrame, key: str, path: str, compression: str | None = "gzip",
-                  fmt: str = "parquet", rows_per_task: int = 1_000_000) -> None:
+                  fmt: str = "parquet") -> None:
     """Write one output folder per value of ``key``, compressed, to a new ``path``.
 
     The folder column ``export_key`` holds the URL-encoded value after a ``v``, and ``none``
     for null, so an empty value and null stay apart; ``key`` itself stays in the files. Each
-    value is spread over tasks in proportion to its row count, so one frequent value is
+    value is spread over tasks in proportion to its size, so one frequent value is
     written by many tasks rather than one, and no folder receives another value's rows.
     """
     value = F.col(key).cast("string")
     named = df.withColumn(FOLDER, F.when(value.isNull(), "none").otherwise(F.concat(F.lit("v"), F.url_encode(value))))
-    w = spread_by_key(named, FOLDER, rows_per_task).write.mode("errorifexists").partitionBy(FOLDER)
+    w = spread_by_key(named, FOLDER).write.mode("errorifexists").partitionBy(FOLDER)
     if compression:
         w = w.option("compression", compression)
     w.format(fmt).save(path)
