@@ -154,3 +154,12 @@ def test_knn_gathers_no_table_on_the_driver(spark):
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
     want = _knn_brute(train, test, 3)
     assert {r.sample_id: r.species for r in got} == {t: label for t, (label, _) in want.items()}
+
+
+def test_accuracy_gathers_no_table_on_the_driver(spark, sf_dir):
+    want = PV.knn_accuracy(spark, sf_dir).first()
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1000")  # a larger broadcast fails
+    try:
+        assert PV.knn_accuracy(spark, sf_dir).first() == want
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
