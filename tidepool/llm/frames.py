@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BATCH = 8 << 20  # bytes
+
 
 def with_columns_replaced(df: DataFrame, added: dict[str, Column]) -> DataFrame:
     """``df`` plus ``added``; a column of ``df`` with the same name in any case gives way."""
@@ -17,16 +19,28 @@ def with_columns_replaced(df: DataFrame, added: dict[str, Column]) -> DataFrame:
                      *[e.alias(n) for n, e in added.items()])
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the bytes that travel to a Python worker at once, as texts may be long.
+
+    Spark's default of 64 MB a batch is held several times over, by the executor and by each of its workers.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(name).rstrip("b")) > BATCH:
+        spark.conf.set(name, str(BATCH))
+
+
 def add_in_python(df: DataFrame, inputs: str | list[str], added: str,
-                  make: Callable[..., list[pa.Array]]) -> DataFrame:
+                  make: Callable[..., list[pa.Array]], drop: str | None = None) -> DataFrame:
     """``df`` plus the columns ``added`` (a DDL schema) that ``make`` derives from the ``inputs``.
 
     Arrow batches of bounded bytes go through Python. ``make`` gets one array per input;
     strings arrive as their UTF-8 bytes. Clashing columns of ``df`` give way to the added ones.
+    The column ``drop`` is left out; an input that isn't needed any more then doesn't travel back.
     """
+    bound_batches(df.sparkSession)
     inputs = [inputs] if isinstance(inputs, str) else inputs
     extra = StructType.fromDDL(added)
-    taken = {f.name.lower() for f in extra}
+    taken = {f.name.lower() for f in extra} | {(drop or "").lower()}
     kept = [f for f in df.schema.fields if f.name.lower() not in taken]
     schema = StructType(kept + extra.fields)
     names = [f.name for f in kept]

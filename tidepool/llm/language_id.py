@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.frames import add_in_python
+from tidepool.llm.frames import add_in_python, bound_batches
 
 BUCKET_BITS = 15
-SLICE = 1 << 20  # characters handled at once, which bounds a worker's memory
+SLICE = 1 << 18  # characters handled at once, which bounds a worker's memory
 UNDETERMINED = "und"
 
 
@@ -115,6 +115,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at.astype(np.int32)),
                                               pa.array(counts[at])], names=["lang", "bucket", "n"])
 
+    bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()) \
                    .select(F.col(text).cast("binary"), F.col(lang).cast("string"))
     counts = (rows.mapInArrow(count, "lang string, bucket int, n long")

@@ -94,7 +94,7 @@ def _keys(values: np.ndarray, multipliers: np.ndarray, offsets: np.ndarray) -> n
 
 
 def add_sets(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """``docs`` plus ``n_shingles``, the set's fingerprint ``set_id``, its tile ``keys`` and bitmap ``bits``
+    """``docs`` without its text plus ``n_shingles``, the set's fingerprint ``set_id``, its tile ``keys`` and bitmap ``bits``
     (null for an empty set)."""
     count = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** ROWS)) if percent < 100 else 1
     random = np.random.default_rng(7)
@@ -103,7 +103,7 @@ def add_sets(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
 
     def describe(texts: pa.Array) -> list[pa.Array]:
         sizes, ids, keys, bits = [], [], [], []
-        for raw in texts.to_pylist():
+        for raw in (t.as_py() for t in texts):
             values = shingles(raw, size)
             sizes.append(len(values))
             if not len(values):
@@ -115,7 +115,7 @@ def add_sets(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
         return [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
                 pa.array(bits, pa.binary())]
 
-    return add_in_python(docs, text, "n_shingles long, set_id long, keys array<long>, bits binary", describe)
+    return add_in_python(docs, text, "n_shingles long, set_id long, keys array<long>, bits binary", describe, drop=text)
 
 
 def _could_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -228,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     has another key. Repeated rows fall in one group.
     """
     rows = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")).withColumns(_row_keys("id", "text"))
-    described = materialize(add_sets(rows, "text", size, percent).drop("text"), "sets")
+    described = materialize(add_sets(rows, "text", size, percent), "sets")
     sets = materialize(described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("id").alias("id"), F.first(F.struct("n_shingles", "keys", "bits", "row_1", "row_2")).alias("s"))
         .select("set_id", "id", "s.*"), "distinct-sets")
