@@ -77,3 +77,7 @@ def test_no_training_rows(spark):
     docs = spark.createDataFrame([("one two",), (None,)], "text string")
     found = HM.train_and_score(docs, F.lit(False)).collect()
     assert [r["n_known"] for r in found] == [0, 0] and all(np.isfinite(r["score"]) for r in found)
+
+
+def test_counts_are_handed_over_by_few_tasks(spark):
+    assert HM._in_few_tasks(spark.range(0, 1000, 1, 100)).rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism

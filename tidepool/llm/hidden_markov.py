@@ -14,19 +14,20 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.frames import add_in_python
+from tidepool.llm.frames import add_in_python, bound_batches
 from tidepool.sources.sinks import materialize
 
 END = b" "  # no word holds a blank
 FREQUENT = 1 << 17  # words whose probabilities every worker holds
 STATES = 4
-RUN = 1024  # words of a text that are gone through one by one; the runs of a longer text advance side by side
+RUN = 256  # words of a text that are gone through one by one; the runs of a longer text advance side by side
 SMOOTH = 0.1
 OWN = 0.9  # weight of a rare word's own counts per state; the rest is alike in all states
 
@@ -79,8 +80,8 @@ def learn_vocabulary(texts: DataFrame, frequent: int = FREQUENT) -> Vocabulary:
 def _symbols(text: bytes | None, symbols: dict[bytes, int]) -> tuple[np.ndarray, list[bytes]]:
     """The symbols of a text's tokens, and those tokens that are rare."""
     words, rare = tokens_of(text), len(symbols)
-    codes = [symbols.get(w, rare) for w in words]
-    return np.array(codes, np.int32), [w for w, code in zip(words, codes) if code == rare] if rare in codes else []
+    codes = np.fromiter(map(symbols.get, words, repeat(rare)), np.int32, len(words))
+    return codes, [words[k] for k in np.flatnonzero(codes == rare)]
 
 
 def _runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,12 +118,21 @@ def _slices(texts: list[bytes | None], size: int = 4 << 20) -> Iterator[tuple[in
         yield start, len(texts)
 
 
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    """The sum of each of many short rows, added column by column."""
+    total = rows[:, 0] + rows[:, 1]
+    for k in range(2, rows.shape[1]):
+        total += rows[:, k]
+    return total
+
+
 def _passages(likely: np.ndarray, begins: np.ndarray, sizes: np.ndarray, first: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each run's probability for every state before it and at its end, scaled to a sum of one, and the scale's log10.
 
     ``likely`` holds every word's probability per state; a text's first word needs no move.
     """
     order, at, bounds = _steps(begins, sizes)
+    likely = likely.take(at, axis=0)[:, None, :]
     now = np.broadcast_to(np.eye(STATES, dtype=move.dtype), (len(sizes), STATES, STATES)).copy()
     logs = np.zeros(len(sizes))
     for t, (low, high) in enumerate(zip(bounds, bounds[1:])):
@@ -130,10 +140,10 @@ def _passages(likely: np.ndarray, begins: np.ndarray, sizes: np.ndarray, first:
         stepped = (live.reshape(-1, STATES) @ move).reshape(live.shape)
         if t == 0:
             stepped[first[order]] = live[first[order]]
-        stepped *= likely[at[low:high], None, :]
-        size = stepped.sum(axis=(1, 2))
+        stepped *= likely[low:high]
+        size = _row_sums(stepped.reshape(high - low, -1))
         logs[:high - low] += np.log10(size)
-        now[:high - low] = stepped / size[:, None, None]
+        np.divide(stepped, size[:, None, None], out=live)
     back = np.argsort(order)
     return now[back], logs[back]
 
@@ -159,18 +169,19 @@ def _expected_counts(codes: np.ndarray, lengths: np.ndarray, start, move, emit)
     Last come the states' probabilities at each rare word, in the order of the texts.
     """
     begins, sizes, first = _runs(lengths)
-    likely = emit[codes]
+    likely = emit.take(codes, axis=0)
     before, after = np.tile(start, (len(sizes), 1)), np.ones((len(sizes), STATES), np.float32)
     several = ~first | np.append(~first[1:], False)  # runs of texts that have more than one
     if several.any():
         passages, _ = _passages(likely, begins[several], sizes[several], first[several], move)
         before[several], after[several] = _surroundings(passages, first[several], start)
     order, at, bounds = _steps(begins, sizes)
-    before, after, first, likely = before[order], after[order], first[order], likely[at]
+    before, after, first, likely = before[order], after[order], first[order], likely.take(at, axis=0)
+    codes = codes[at]
     ahead, scale = np.empty_like(likely), np.empty((len(likely), 1), np.float32)
     for t, (low, high) in enumerate(zip(bounds, bounds[1:])):
         now = (now[:high - low] @ move if t else np.where(first[:, None], before, before @ move)) * likely[low:high]
-        scale[low:high] = now.sum(axis=1, keepdims=True)
+        scale[low:high, 0] = _row_sums(now)
         now /= scale[low:high]
         ahead[low:high] = now
     onward = likely / scale
@@ -178,16 +189,15 @@ def _expected_counts(codes: np.ndarray, lengths: np.ndarray, start, move, emit)
     for t in range(len(bounds) - 2, -1, -1):
         low, high = bounds[t:t + 2]
         ending = after[len(back):high - low]
-        back = np.concatenate([back, ending / (ahead[low + len(back):high] * ending).sum(axis=1, keepdims=True)])
+        back = np.concatenate([back, ending / _row_sums(ahead[low + len(back):high] * ending)[:, None]]) if len(ending) else back
         weight[low:high] = ahead[low:high] * back
         back = onward[low:high] * back
         earlier = ahead[bounds[t - 1]:bounds[t - 1] + high - low] if t else before * ~first[:, None]
         moves += move * (earlier.T @ back)
         back = back @ move.T
-    emitted = np.stack([np.bincount(codes[at], weight[:, s], len(emit)) for s in range(STATES)])
-    in_texts = np.empty_like(weight)
-    in_texts[at] = weight
-    return weight[:len(first)][first].sum(axis=0), moves, emitted, in_texts[codes == len(emit) - 1]
+    emitted = np.stack([np.bincount(codes, weight[:, s], len(emit)) for s in range(STATES)])
+    rare = np.flatnonzero(codes == len(emit) - 1)
+    return weight[:len(first)][first].sum(axis=0), moves, emitted, weight[rare[np.argsort(at[rare])]]
 
 
 def encode(docs: DataFrame, training: Column, vocabulary: Vocabulary, shared, text: str = "text") -> DataFrame:
@@ -207,8 +217,8 @@ def encode(docs: DataFrame, training: Column, vocabulary: Vocabulary, shared, te
     others = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(_others(docs, text))]
     packed = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), training.alias("learns"), *others).alias("doc"),
                          F.col(f"`{text}`").alias("text"))
-    return materialize(add_in_python(packed, "text", "n_tokens long, frequent_base double, codes binary, rare array<binary>", code)
-                       .drop("text"), "coded")
+    return materialize(add_in_python(packed, "text", "n_tokens long, frequent_base double, codes binary, rare array<binary>", code, drop="text"),
+                       "coded")
 
 
 def _others(docs: DataFrame, text: str) -> list[str]:
@@ -225,6 +235,11 @@ def _counts_in(texts: pa.Array, model: tuple) -> Iterator[tuple[int, int, tuple]
         yield low, high, _expected_counts(codes, np.array([len(r) // codes.itemsize for r in rows[low:high]]), *model)
 
 
+def _in_few_tasks(texts: DataFrame) -> DataFrame:
+    """``texts`` in as many tasks as the cores need: each hands over counts of nearly all symbols, however little it reads."""
+    return texts.coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)
+
+
 def _iterate(coded: DataFrame, vocabulary: Vocabulary, model: tuple) -> tuple:
     """One Baum-Welch step over the training texts of ``coded``."""
     parameters = coded.sparkSession.sparkContext.broadcast(model)
@@ -239,7 +254,7 @@ def _iterate(coded: DataFrame, vocabulary: Vocabulary, model: tuple) -> tuple:
                                          names=["at", *[f"s{s}" for s in range(STATES)]])
 
     names = [f"s{s}" for s in range(STATES)]
-    sums = (coded.where("doc.learns").select("codes").mapInArrow(expect, "at int, " + ", ".join(f"{n} float" for n in names))
+    sums = (_in_few_tasks(coded.where("doc.learns").select("codes")).mapInArrow(expect, "at int, " + ", ".join(f"{n} float" for n in names))
             .groupBy("at").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
     parameters.unpersist()
     total = np.zeros((STATES, len(model[2]) + 1 + STATES))
@@ -307,7 +322,7 @@ def _log10_likelihoods(texts: list[np.ndarray], shares: np.ndarray, model: tuple
     start, move, emit = (x.astype(np.float64) for x in model)
     codes = np.concatenate(texts)
     begins, sizes, first = _runs(np.array([len(t) for t in texts]))
-    likely = emit[codes]
+    likely = emit.take(codes, axis=0)
     likely[codes == len(emit) - 1] *= shares.reshape(-1, STATES)
     passages, logs = _passages(likely, begins, sizes, first, move)
     before, _ = _surroundings(passages, first, start)
@@ -350,6 +365,7 @@ def train_and_score(docs: DataFrame, training: Column, text: str = "text", frequ
     alone; repeated rows are scored one by one. With an empty training set all words are
     unknown and both scores stay finite. Columns with the names of the added ones give way.
     """
+    bound_batches(docs.sparkSession)
     vocabulary = learn_vocabulary(docs.where(training).select(F.col(f"`{text}`").alias("text")), frequent)
     coded = encode(docs, training, vocabulary, docs.sparkSession.sparkContext.broadcast(vocabulary.symbols), text)
     model = train(coded, vocabulary)
