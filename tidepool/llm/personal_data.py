@@ -4,6 +4,10 @@ Patterns find the entities themselves: mail and IP addresses, card and phone num
 words may give an entity away as well. Over the whole corpus, the share of a word's documents
 that hold an entity is an estimate of the entity's probability given the word; words above
 the disclosure threshold are removed wherever they occur, also where the entity is absent.
+
+Words that say little by themselves may disclose an entity together. Groups of them are judged
+by the same measure, from pairs to larger ones. A group is broken by removing its rarest word
+from the documents that hold the whole group.
 """
 
 from __future__ import annotations
@@ -15,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.decontaminate import words_of
-from tidepool.llm.frames import add_in_python, with_columns_replaced
+from tidepool.llm.frames import add_in_python, bound_batches, with_columns_replaced
 from tidepool.llm.words import find_words, run_codes
 from tidepool.sources.sinks import materialize
 
@@ -123,8 +127,12 @@ def _outline(words: list[str]) -> int:
     return int(codes.min().view(np.int64)) if len(words) else 0
 
 
-def telling_terms(docs: DataFrame, text: str, disclosure: float, support: int) -> DataFrame:
-    """``(term)``: the words that disclose an entity; see ``find_personal_data``."""
+def telling_terms(docs: DataFrame, text: str, disclosure: float, support: int, largest: int) -> DataFrame:
+    """``(term, alone)``: the words that disclose an entity ``alone``, and those that may do so in a group.
+
+    A group discloses an entity when its words together carry enough information on it. Those that carry
+    less than an equal share in a group of ``largest`` words are left out. See ``find_personal_data``.
+    """
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entities, words, outlines = [], [], []
@@ -149,25 +157,67 @@ def telling_terms(docs: DataFrame, text: str, disclosure: float, support: int) -
     copied = (held.where("copies > 1").select(F.explode("words").alias("term"), "copies").groupBy("term")
               .agg(F.sum(F.col("copies") - 1).alias("repeats")))
     words = held.join(named, "row", "left_semi").select("row", F.explode("words").alias("term"))
-    enough = F.greatest(F.lit(support), F.col("documents") * disclosure)
+    total = max(docs.count(), 1)
+
+    def hinting(holding):
+        """The least share of a word's documents that hold an entity, if ``holding`` documents hold it in all."""
+        return F.pow(F.lit(disclosure), 1 / largest) * F.pow(F.least(holding / total, F.lit(disclosure)), 1 - 1 / largest)
+
     likely = (words.groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") >= support)
               .join(_document_counts(docs, text), "term").join(copied, "term", "left")
               .withColumn("documents", F.col("documents") - F.coalesce("repeats", F.lit(0)))
-              .where(F.col("n") >= enough).select("term", "documents"))
-    pairs = words.join(likely, "term").join(named, "row").groupBy("term", "entity", "documents").agg(F.count("*").alias("both"))
-    return materialize(pairs.where(F.col("both") >= enough).select("term").distinct(), "telling-terms")
+              .where(F.col("n") >= F.col("documents") * hinting(F.lit(support))).select("term", "documents"))
+    pairs = (words.join(likely, "term").join(named, "row").groupBy("term", "entity", "documents").agg(F.count("*").alias("both"))
+             .where(F.col("both") >= support).join(shared, "entity").where(F.col("both") >= F.col("documents") * hinting(F.col("n"))))
+    return materialize(pairs.groupBy("term").agg(F.max(F.col("both") >= F.col("documents") * disclosure).alias("alone")), "telling-terms")
+
 
+def telling_groups(scanned: DataFrame, hints: DataFrame, disclosure: float, support: int, largest: int) -> DataFrame:
+    """``(__row__, term)``: the words to remove from each document so that no group of ``hints`` in it discloses an entity.
 
-def find_personal_data(docs: DataFrame, text: str = "text", disclosure: float = 0.5, support: int = 3) -> DataFrame:
+    Groups grow word by word. One that discloses an entity needs no further word, and a word that
+    doesn't narrow a group's documents adds nothing to it.
+    """
+    seen = materialize(scanned.select("__row__", "__copy__", F.explode(F.array_distinct(F.col("__maybe__.term"))).alias("term"))
+                       .join(hints, "term", "left_semi"), "hinting-words")
+    # Words of exactly the same documents tell the same: the first one stands for all.
+    alike = seen.groupBy("term").agg(F.count_distinct("__copy__").alias("n"), F.bit_xor(F.xxhash64("__row__")).alias("rows"))
+    alike = materialize(alike.select("term", F.struct("n", F.min("term").over(Window.partitionBy("n", "rows")).alias("first"))
+                                     .alias("word")), "words-alike")
+    placed = materialize(seen.join(alike.where("term = word.first"), "term").select("__row__", "__copy__", "word"), "placed-words")
+    named = scanned.select("__row__", F.explode("__names__").alias("entity"), "__copy__")
+    shared = named.groupBy("entity").agg(F.count_distinct("__copy__").alias("n")).where(F.col("n") >= support)
+    named = materialize(named.join(shared, "entity", "left_semi").select("__row__", "entity"), "shared-entities")
+    groups = placed.select("__row__", "__copy__", F.array("word").alias("group"), F.col("word.n").alias("n"))
+    telling = placed.select("__row__", "word").where("false")
+    for _ in range(largest - 1):
+        wider = (groups.join(named, "__row__").join(placed.drop("__copy__"), "__row__").where(F.col("word") > F.element_at("group", -1))
+                 .groupBy("group", "word", "entity").agg(F.count_distinct("__copy__").alias("both")).where(F.col("both") >= support)
+                 .groupBy("group", "word").agg(F.max("both").alias("both")))
+        found = materialize(groups.join(wider, "group").join(placed.drop("__copy__"), ["__row__", "word"]), "word-groups")
+        judged = found.groupBy("group", "word").agg(F.count_distinct("__copy__").alias("documents"))
+        found = found.join(judged, ["group", "word"])
+        discloses = F.col("both") >= F.col("documents") * disclosure
+        telling = telling.union(found.where(discloses).select("__row__", F.col("group")[0].alias("word")))
+        groups = found.where(~discloses & (F.col("documents") < F.col("n"))) \
+                      .select("__row__", "__copy__", F.concat("group", F.array("word")).alias("group"), F.col("documents").alias("n"))
+    return telling.distinct().join(alike, "word").select("__row__", "term")
+
+
+def find_personal_data(docs: DataFrame, text: str = "text", disclosure: float = 0.5, support: int = 3,
+                       largest: int = 3) -> DataFrame:
     """``docs`` without its text plus ``entities`` and ``terms``, arrays of spans (``kind``, ``start``, ``end``).
 
     A word discloses an entity when at least ``support`` documents hold both and they are at
     least ``disclosure`` of all documents with the word. ``terms`` lists every occurrence of
-    such words outside entities, in all documents. Positions count code points, ends are
+    such words outside entities, in all documents. The same holds for groups of up to ``largest``
+    words that don't disclose an entity by themselves; in documents with the whole group,
+    ``terms`` lists its rarest word. Positions count code points, ends are
     exclusive; entities are ordered by kind, then start, terms by start. Null and empty texts
     hold nothing. Documents with the same entities and nearly the same text count as one.
     """
-    telling = telling_terms(docs, text, disclosure, support)
+    bound_batches(docs.sparkSession)
+    telling = telling_terms(docs, text, disclosure, support, largest)
     bit = F.crc32(F.col("term").cast("binary")) % MARKS + 1
     marks = np.zeros(MARKS // 8, np.uint8)
     for page, bits in (telling.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect()):
@@ -176,24 +226,32 @@ def find_personal_data(docs: DataFrame, text: str = "text", disclosure: float =
 
     def scan(texts: pa.Array) -> list[pa.Array]:
         likely = np.unpackbits(marked.value, bitorder="little").tobytes()
-        spans, terms = [], []
+        spans, terms, names, outlines = [], [], [], []
         for raw in texts.to_pylist():
             body, found = _read(raw)
+            names.append(sorted({body[s:e] for _, s, e in found}))
+            outlines.append(_outline([w for w, _, _ in _words_outside(body, found)]) if found else None)
             spans.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
             maybe = {w.decode("utf-8", "replace") for w in set(words_of(raw)) if likely[zlib.crc32(w) % MARKS]}
             terms.append([{"term": w, "start": s, "end": e} for w, s, e in _words_outside(body, found) if w in maybe] if maybe else [])
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         term = pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        return [pa.array(spans, pa.list_(span)), pa.array(terms, pa.list_(term))]
-
-    scanned = add_in_python(docs, text, f"entities array<{SPAN}>, __maybe__ array<struct<term:string,start:int,end:int>>", scan)
-    scanned = materialize(scanned.drop(text).withColumn("__row__", F.monotonically_increasing_id()), "entities")
-    terms = (scanned.select("__row__", F.explode("__maybe__").alias("x")).select("__row__", "x.*").join(telling, "term", "left_semi")
+        return [pa.array(spans, pa.list_(span)), pa.array(terms, pa.list_(term)), pa.array(names, pa.list_(pa.string())),
+                pa.array(outlines, pa.int64())]
+
+    added = f"entities array<{SPAN}>, __maybe__ array<struct<term:string,start:int,end:int>>, __names__ array<string>, __outline__ long"
+    row = F.monotonically_increasing_id()
+    scanned = add_in_python(docs, text, added, scan, drop=text).withColumn("__row__", row)
+    copy = F.when(F.col("__outline__").isNull(), F.xxhash64("__row__")).otherwise(F.xxhash64("__outline__", "__names__"))
+    scanned = materialize(scanned.withColumn("__copy__", copy), "entities")
+    grouped = telling_groups(scanned, telling.where("not alone"), disclosure, support, largest)
+    places = scanned.select("__row__", F.explode("__maybe__").alias("x")).select("__row__", "x.*")
+    terms = (places.join(telling.where("alone"), "term", "left_semi").unionByName(places.join(grouped, ["__row__", "term"], "left_semi"))
              .groupBy("__row__").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("__terms__")))
     joined = scanned.join(terms, "__row__", "left")
     listed = F.transform(F.coalesce("__terms__", F.array().cast("array<struct<start:int,end:int>>")),
                          lambda x: F.struct(F.lit(TERM).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    return joined.withColumn("terms", listed).drop("__row__", "__maybe__", "__terms__")
+    return joined.withColumn("terms", listed).drop("__row__", "__copy__", "__maybe__", "__names__", "__outline__", "__terms__")
 
 
 _DIGIT_OR_AT = re.compile("[0-9@]")
