@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.decontaminate import words_of
@@ -180,18 +180,22 @@ def telling_groups(scanned: DataFrame, hints: DataFrame, disclosure: float, supp
     """
     seen = materialize(scanned.select("__row__", "__copy__", F.explode(F.array_distinct(F.col("__maybe__.term"))).alias("term"))
                        .join(hints, "term", "left_semi"), "hinting-words")
-    # Words of exactly the same documents tell the same: the first one stands for all.
+    # Words of exactly the same documents tell the same, so their number and hash stand for all of them.
     alike = seen.groupBy("term").agg(F.count_distinct("__copy__").alias("n"), F.bit_xor(F.xxhash64("__row__")).alias("rows"))
-    alike = materialize(alike.select("term", F.struct("n", F.min("term").over(Window.partitionBy("n", "rows")).alias("first"))
-                                     .alias("word")), "words-alike")
-    placed = materialize(seen.join(alike.where("term = word.first"), "term").select("__row__", "__copy__", "word"), "placed-words")
+    alike = materialize(alike.select("term", F.struct("n", "rows").alias("word")), "words-alike")
+    placed = materialize(seen.join(alike, "term").select("__row__", "__copy__", "word").distinct(), "placed-words")
     named = scanned.select("__row__", F.explode("__names__").alias("entity"), "__copy__")
     shared = named.groupBy("entity").agg(F.count_distinct("__copy__").alias("n")).where(F.col("n") >= support)
-    named = materialize(named.join(shared, "entity", "left_semi").select("__row__", "entity"), "shared-entities")
+    near = named.join(shared, "entity", "left_semi").select("__row__", "entity").join(placed, "__row__")
+    # Only words that enough documents hold beside the same entity can be in a group that discloses it.
+    often = near.groupBy("entity", "word").agg(F.count_distinct("__copy__").alias("both")).where(F.col("both") >= support)
+    near = materialize(near.join(often, ["entity", "word"], "left_semi").select("__row__", "entity", "word"), "words-by-entity")
+    last = near.withColumnRenamed("word", "last")
     groups = placed.select("__row__", "__copy__", F.array("word").alias("group"), F.col("word.n").alias("n"))
     telling = placed.select("__row__", "word").where("false")
     for _ in range(largest - 1):
-        wider = (groups.join(named, "__row__").join(placed.drop("__copy__"), "__row__").where(F.col("word") > F.element_at("group", -1))
+        wider = (groups.withColumn("last", F.element_at("group", -1)).join(last, ["__row__", "last"])
+                 .join(near, ["__row__", "entity"]).where(F.col("word") > F.col("last"))
                  .groupBy("group", "word", "entity").agg(F.count_distinct("__copy__").alias("both")).where(F.col("both") >= support)
                  .groupBy("group", "word").agg(F.max("both").alias("both")))
         found = materialize(groups.join(wider, "group").join(placed.drop("__copy__"), ["__row__", "word"]), "word-groups")
@@ -205,7 +209,7 @@ def telling_groups(scanned: DataFrame, hints: DataFrame, disclosure: float, supp
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", disclosure: float = 0.5, support: int = 3,
-                       largest: int = 3) -> DataFrame:
+                       largest: int = 2) -> DataFrame:
     """``docs`` without its text plus ``entities`` and ``terms``, arrays of spans (``kind``, ``start``, ``end``).
 
     A word discloses an entity when at least ``support`` documents hold both and they are at
