@@ -1,8 +1,12 @@
 """The hidden Markov model against plain recursions over one text at a time. All texts are made up for the tests."""
 
+import os
 import random
+import time
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +85,42 @@ def test_no_training_rows(spark):
 
 def test_counts_are_handed_over_by_few_tasks(spark):
     assert HM._in_few_tasks(spark.range(0, 1000, 1, 100)).rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_training_leaves_no_shuffle_files(spark):
+    """Each step adds up counts of the whole vocabulary; what all steps shuffled must not pile up on the disks."""
+    disks = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")
+
+    def shuffled():
+        return {f: f.stat().st_size for disk in disks.split(",") for f in Path(disk).rglob("shuffle_*.data") if f.exists()}
+
+    def left():
+        return sum(size for f, size in shuffled().items() if f not in before)
+
+    docs = spark.createDataFrame([(f"some words and number {k}",) for k in range(2000)], "text string")
+    before = shuffled()
+    vocabulary = HM.learn_vocabulary(docs, frequent=1000)
+    coded = HM.encode(docs, F.lit(True), vocabulary, spark.sparkContext.broadcast(vocabulary.symbols))
+    HM.learn_rare_words(coded, vocabulary, HM.train(coded, vocabulary))
+    end = time.time() + 20
+    while left() > 30_000 and time.time() < end:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert left() <= 30_000  # the frequent words themselves; one step's counts take more
+
+
+def test_symbols_match_plain_splitting():
+    # the last text is deliberately no valid UTF-8, made up for the test
+    texts = [b" The  cat\x0b\x0cSAT\n", None, b"", b" \t ", "É é\u00a0x a\x1cb".encode(), b"\xff the"]
+    plain = [[*(t or b"").lower().split(), b" "] for t in texts]
+    for known in ([b"the", b" ", b"x"], [b"cat"], []):
+        codes, sizes, rare, rare_sizes = HM._symbols(pa.array(texts, pa.binary()), pa.array(known, pa.binary()))
+        assert codes.tolist() == [known.index(w) if w in known else len(known) for t in plain for w in t]
+        assert sizes.tolist() == [len(t) for t in plain]
+        assert rare.to_pylist() == [w for t in plain for w in t if w not in known]
+        assert rare_sizes.tolist() == [sum(w not in known for w in t) for t in plain]
+
+
+def test_packed_symbols_are_small_and_come_back():
+    codes = np.arange(HM.FREQUENT + 1)
+    np.testing.assert_array_equal(HM._unpack([HM._pack(codes[:60000]), HM._pack(codes[60000:])]), codes)
+    assert len(HM._pack(codes[:128])) == 128

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,18 +30,33 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(name, str(BATCH))
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside remove their shuffle files when they end, not whenever the JVM collects its garbage.
+
+    This suits results that are stored or collected at once; a second action on the same rows would shuffle again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def add_in_python(df: DataFrame, inputs: str | list[str], added: str,
-                  make: Callable[..., list[pa.Array]], drop: str | None = None) -> DataFrame:
+                  make: Callable[..., list[pa.Array]], drop: str | list[str] = ()) -> DataFrame:
     """``df`` plus the columns ``added`` (a DDL schema) that ``make`` derives from the ``inputs``.
 
     Arrow batches of bounded bytes go through Python. ``make`` gets one array per input;
     strings arrive as their UTF-8 bytes. Clashing columns of ``df`` give way to the added ones.
-    The column ``drop`` is left out; an input that isn't needed any more then doesn't travel back.
+    The columns ``drop`` are left out; inputs that aren't needed any more then don't travel back.
     """
     bound_batches(df.sparkSession)
     inputs = [inputs] if isinstance(inputs, str) else inputs
     extra = StructType.fromDDL(added)
-    taken = {f.name.lower() for f in extra} | {(drop or "").lower()}
+    taken = {f.name.lower() for f in extra} | {c.lower() for c in ([drop] if isinstance(drop, str) else drop)}
     kept = [f for f in df.schema.fields if f.name.lower() not in taken]
     schema = StructType(kept + extra.fields)
     names = [f.name for f in kept]

@@ -11,17 +11,16 @@ the rare words their shares. A text's likelihood is exact: the scaled forward re
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.frames import add_in_python, bound_batches
+from tidepool.llm.frames import add_in_python, bound_batches, shuffles_removed
 from tidepool.sources.sinks import materialize
 
 END = b" "  # no word holds a blank
@@ -38,7 +37,7 @@ class Vocabulary:
 
     tokens: int
     types: int
-    symbols: dict[bytes, int]
+    symbols: pa.Array  # the frequent words; a word's place is its symbol
     frequent: np.ndarray
 
     @property
@@ -50,38 +49,53 @@ class Vocabulary:
         return self.types - len(self.symbols)
 
 
-def tokens_of(text: bytes | None) -> list[bytes]:
-    return [*(text.lower().split() if text else ()), END]
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all ``texts`` (binary), one text after the other, and how many each text has."""
+    trimmed = pc.ascii_trim_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(pc.equal(pc.binary_length(trimmed), 0), None, trimmed)))
+    return words.flatten().cast(pa.binary()), pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False)
 
 
 def learn_vocabulary(texts: DataFrame, frequent: int = FREQUENT) -> Vocabulary:
     """Count every token of ``texts`` (column ``text``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())],
-                                              names=["word", "n"])
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen.update(tokens_of(text))
-            if len(seen) > 1_000_000:  # hand over, so that memory stays bounded
-                yield rows()
-                seen.clear()
-        yield rows()
+            seen = words_of(batch.column(0))[0].value_counts()
+            yield pa.RecordBatch.from_arrays([seen.field("values"), seen.field("counts")], names=["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([END]), pa.array([len(batch.column(0))], pa.int64())], names=["word", "n"])
+
+    with shuffles_removed(texts.sparkSession):
+        counts = materialize(texts.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long")
+                             .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+        alike = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+        above = alike["words"].cumsum() - alike["words"]  # words that are more frequent
+        least = alike["n"][above < frequent].min() if len(alike) else 0
+        top = counts.where(F.col("n") >= int(least)).orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    return Vocabulary(int((alike["n"] * alike["words"]).sum()), int(alike["words"].sum()),
+                      pa.array(map(bytes, top["word"]), pa.binary()), top["n"].to_numpy(np.float64))
+
+
+def _symbols(texts: pa.Array, symbols: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """The symbols of all tokens and each text's number of them; the rare tokens and each text's number of those."""
+    words, sizes = words_of(texts)
+    ends = np.cumsum(sizes + 1) - 1
+    word = np.ones(len(words) + len(sizes), bool)
+    word[ends] = False
+    place = np.where(word, np.cumsum(word) - 1, len(words))  # the end token comes after all words
+    words = pa.concat_arrays([words, pa.array([END], pa.binary())])
+    codes = pc.fill_null(pc.index_in(words, value_set=symbols), len(symbols)).to_numpy()[place]
+    rare = codes == len(symbols)
+    return codes, sizes + 1, words.take(pa.array(place[rare])), np.diff(np.cumsum(rare)[ends], prepend=0)
 
-    counts = materialize(texts.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long")
-                         .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    total = counts.agg(F.sum("n"), F.count("*")).first()
-    return Vocabulary(total[0] or 0, total[1], {bytes(w): k for k, w in enumerate(top["word"])}, top["n"].to_numpy(np.float64))
 
+def _pack(codes: np.ndarray) -> bytes:
+    """Symbols in one to four bytes each, frequent ones in fewer: the UTF-8 form of the characters with these numbers."""
+    return codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
 
-def _symbols(text: bytes | None, symbols: dict[bytes, int]) -> tuple[np.ndarray, list[bytes]]:
-    """The symbols of a text's tokens, and those tokens that are rare."""
-    words, rare = tokens_of(text), len(symbols)
-    codes = np.fromiter(map(symbols.get, words, repeat(rare)), np.int32, len(words))
-    return codes, [words[k] for k in np.flatnonzero(codes == rare)]
+
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    """The symbols of texts that follow each other."""
+    return np.frombuffer(b"".join(packed).decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass"), "<i4")
 
 
 def _runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,46 +120,35 @@ def _steps(begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, begins[order][run] + np.repeat(np.arange(len(reached)), reached), bounds
 
 
-def _slices(texts: list[bytes | None], size: int = 4 << 20) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about ``size`` bytes each."""
+def _slices(packed: list[bytes], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of packed texts with about ``size`` bytes each."""
     start = used = 0
-    for k, text in enumerate(texts):
-        used += len(text or b"")
+    for k, text in enumerate(packed):
+        used += len(text)
         if used >= size:
             yield start, k + 1
             start, used = k + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
-
-
-def _row_sums(rows: np.ndarray) -> np.ndarray:
-    """The sum of each of many short rows, added column by column."""
-    total = rows[:, 0] + rows[:, 1]
-    for k in range(2, rows.shape[1]):
-        total += rows[:, k]
-    return total
+    if start < len(packed):
+        yield start, len(packed)
 
 
-def _passages(likely: np.ndarray, begins: np.ndarray, sizes: np.ndarray, first: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _passages(likely: np.ndarray, bounds: np.ndarray, first: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each run's probability for every state before it and at its end, scaled to a sum of one, and the scale's log10.
 
-    ``likely`` holds every word's probability per state; a text's first word needs no move.
+    ``likely`` holds the words' probabilities, one row a state, in the order of the steps; a text's first word needs no move.
     """
-    order, at, bounds = _steps(begins, sizes)
-    likely = likely.take(at, axis=0)[:, None, :]
-    now = np.broadcast_to(np.eye(STATES, dtype=move.dtype), (len(sizes), STATES, STATES)).copy()
-    logs = np.zeros(len(sizes))
+    now = np.repeat(np.eye(STATES, dtype=move.dtype)[:, :, None], len(first), axis=2)
+    logs = np.zeros(len(first))
     for t, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        live = now[:high - low]
-        stepped = (live.reshape(-1, STATES) @ move).reshape(live.shape)
+        live = now[:, :, :high - low]
+        stepped = move.T @ live
         if t == 0:
-            stepped[first[order]] = live[first[order]]
-        stepped *= likely[low:high]
-        size = _row_sums(stepped.reshape(high - low, -1))
+            stepped[:, :, first] = live[:, :, first]
+        stepped *= likely[:, low:high]
+        size = stepped.reshape(STATES * STATES, -1).sum(axis=0)
         logs[:high - low] += np.log10(size)
-        np.divide(stepped, size[:, None, None], out=live)
-    back = np.argsort(order)
-    return now[back], logs[back]
+        np.divide(stepped, size, out=live)
+    return now.transpose(2, 0, 1), logs
 
 
 def _surroundings(passages: np.ndarray, first: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,35 +172,35 @@ def _expected_counts(codes: np.ndarray, lengths: np.ndarray, start, move, emit)
     Last come the states' probabilities at each rare word, in the order of the texts.
     """
     begins, sizes, first = _runs(lengths)
-    likely = emit.take(codes, axis=0)
-    before, after = np.tile(start, (len(sizes), 1)), np.ones((len(sizes), STATES), np.float32)
-    several = ~first | np.append(~first[1:], False)  # runs of texts that have more than one
-    if several.any():
-        passages, _ = _passages(likely, begins[several], sizes[several], first[several], move)
-        before[several], after[several] = _surroundings(passages, first[several], start)
     order, at, bounds = _steps(begins, sizes)
-    before, after, first, likely = before[order], after[order], first[order], likely.take(at, axis=0)
     codes = codes[at]
-    ahead, scale = np.empty_like(likely), np.empty((len(likely), 1), np.float32)
+    likely = np.ascontiguousarray(emit.take(codes, axis=0).T)
+    before, after = np.tile(start, (len(sizes), 1)), np.ones((len(sizes), STATES), np.float32)
+    if not first.all():
+        passages, _ = _passages(likely, bounds, first[order], move)
+        before, after = _surroundings(passages[np.argsort(order)], first, start)
+    before, after, first = before[order].T, np.ascontiguousarray(after[order].T), first[order]
+    ahead, scale = np.empty_like(likely), np.empty(likely.shape[1], np.float32)
+    now = np.where(first, before, move.T @ before)
     for t, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        now = (now[:high - low] @ move if t else np.where(first[:, None], before, before @ move)) * likely[low:high]
-        scale[low:high, 0] = _row_sums(now)
+        now = (move.T @ now[:, :high - low] if t else now) * likely[:, low:high]
+        now.sum(axis=0, out=scale[low:high])
         now /= scale[low:high]
-        ahead[low:high] = now
-    onward = likely / scale
-    moves, weight, back = np.zeros((STATES, STATES)), np.empty_like(ahead), np.empty((0, STATES), np.float32)
+        ahead[:, low:high] = now
+    likely /= scale
+    after /= (ahead[:, bounds[sizes[order] - 1] + np.arange(len(order))] * after).sum(axis=0)
+    moves, weight = np.zeros((STATES, STATES)), np.empty_like(ahead)
     for t in range(len(bounds) - 2, -1, -1):
         low, high = bounds[t:t + 2]
-        ending = after[len(back):high - low]
-        back = np.concatenate([back, ending / _row_sums(ahead[low + len(back):high] * ending)[:, None]]) if len(ending) else back
-        weight[low:high] = ahead[low:high] * back
-        back = onward[low:high] * back
-        earlier = ahead[bounds[t - 1]:bounds[t - 1] + high - low] if t else before * ~first[:, None]
-        moves += move * (earlier.T @ back)
-        back = back @ move.T
-    emitted = np.stack([np.bincount(codes, weight[:, s], len(emit)) for s in range(STATES)])
+        back = after[:, :high - low]
+        np.multiply(ahead[:, low:high], back, out=weight[:, low:high])
+        onward = likely[:, low:high] * back
+        earlier = ahead[:, bounds[t - 1]:bounds[t - 1] + high - low] if t else before * ~first
+        moves += move * (earlier @ onward.T)
+        back[:] = move @ onward
+    emitted = np.stack([np.bincount(codes, row, len(emit)) for row in weight])
     rare = np.flatnonzero(codes == len(emit) - 1)
-    return weight[:len(first)][first].sum(axis=0), moves, emitted, weight[rare[np.argsort(at[rare])]]
+    return weight[:, :len(first)][:, first].sum(axis=1), moves, emitted, weight[:, rare[np.argsort(at[rare])]].T
 
 
 def encode(docs: DataFrame, training: Column, vocabulary: Vocabulary, shared, text: str = "text") -> DataFrame:
@@ -209,10 +212,12 @@ def encode(docs: DataFrame, training: Column, vocabulary: Vocabulary, shared, te
     whole = vocabulary.tokens + SMOOTH * (vocabulary.types + 1)
 
     def code(texts: pa.Array) -> list[pa.Array]:
-        base = np.append(np.log10((frequent.value + SMOOTH) / whole), 0)
-        coded = [_symbols(t, shared.value) for t in texts.to_pylist()]
-        return [pa.array([len(c) for c, _ in coded], pa.int64()), pa.array([base[c].sum() for c, _ in coded], pa.float64()),
-                pa.array([c.tobytes() for c, _ in coded], pa.binary()), pa.array([r for _, r in coded], pa.list_(pa.binary()))]
+        codes, sizes, rare, rare_sizes = _symbols(texts, shared.value)
+        base = np.append(np.log10((frequent.value + SMOOTH) / whole), 0)[codes]
+        ends = np.cumsum(sizes)
+        return [pa.array(sizes, pa.int64()), pa.array(np.bincount(np.repeat(np.arange(len(sizes)), sizes), base, len(sizes))),
+                pa.array([_pack(codes[end - size:end]) for end, size in zip(ends, sizes)], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare_sizes)), pa.int32()), rare)]
 
     others = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(_others(docs, text))]
     packed = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), training.alias("learns"), *others).alias("doc"),
@@ -227,12 +232,11 @@ def _others(docs: DataFrame, text: str) -> list[str]:
     return [c for c in docs.columns if c.lower() not in taken]
 
 
-def _counts_in(texts: pa.Array, model: tuple) -> Iterator[tuple[int, int, tuple]]:
+def _counts_in(batch: pa.RecordBatch, model: tuple) -> Iterator[tuple[int, int, tuple]]:
     """Expected counts of some texts at a time, after the numbers of the first and of the one behind the last."""
-    rows = texts.to_pylist()
-    for low, high in _slices(rows, 2 << 20):
-        codes = np.frombuffer(b"".join(rows[low:high]), np.int32)
-        yield low, high, _expected_counts(codes, np.array([len(r) // codes.itemsize for r in rows[low:high]]), *model)
+    packed, sizes = batch.column("codes").to_pylist(), batch.column("n_tokens").to_numpy()
+    for low, high in _slices(packed):
+        yield low, high, _expected_counts(_unpack(packed[low:high]), sizes[low:high], *model)
 
 
 def _in_few_tasks(texts: DataFrame) -> DataFrame:
@@ -247,15 +251,16 @@ def _iterate(coded: DataFrame, vocabulary: Vocabulary, model: tuple) -> tuple:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((STATES, len(parameters.value[2]) + 1 + STATES))
         for batch in batches:
-            for _, _, (starts, moves, emitted, _) in _counts_in(batch.column(0), parameters.value):
+            for _, _, (starts, moves, emitted, _) in _counts_in(batch, parameters.value):
                 total += np.concatenate([emitted, starts[:, None], moves], axis=1)
         at = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), *[pa.array(row[at], pa.float32()) for row in total]],
                                          names=["at", *[f"s{s}" for s in range(STATES)]])
 
     names = [f"s{s}" for s in range(STATES)]
-    sums = (_in_few_tasks(coded.where("doc.learns").select("codes")).mapInArrow(expect, "at int, " + ", ".join(f"{n} float" for n in names))
-            .groupBy("at").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
+    with shuffles_removed(coded.sparkSession):
+        sums = (_in_few_tasks(coded.where("doc.learns").select("codes", "n_tokens")).mapInArrow(expect, "at int, " + ", ".join(f"{n} float" for n in names))
+                .groupBy("at").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
     parameters.unpersist()
     total = np.zeros((STATES, len(model[2]) + 1 + STATES))
     total[:, sums["at"].to_numpy()] = sums[names].to_numpy().T
@@ -298,20 +303,18 @@ def learn_rare_words(coded: DataFrame, vocabulary: Vocabulary, model: tuple) ->
     """
     parameters = coded.sparkSession.sparkContext.broadcast(model)
     names = [f"s{s}" for s in range(STATES)]
-    types = [pa.binary(), pa.int64(), *[pa.float32()] * STATES]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, (_, _, _, weight) in _counts_in(batch.column(0), parameters.value):
-                if len(weight):
-                    weight = weight.astype(np.float64)
-                    found = pa.table([batch.column(1).slice(low, high - low).flatten(), pa.array(np.ones(len(weight), np.int64)), *map(pa.array, weight.T)], names=["word", "n", *names])
-                    summed = found.group_by("word").aggregate([(c, "sum") for c in ("n", *names)]).select(["word", *[f"{c}_sum" for c in ("n", *names)]])
-                    yield from summed.cast(pa.schema(zip(summed.column_names, types))).rename_columns(["word", "n", *names]).to_batches()
-
-    counts = materialize(coded.where("doc.learns").select("codes", "rare").mapInArrow(weigh, "word binary, n long, " + ", ".join(f"{n} float" for n in names))
-                         .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", *names)]), "rare-words")
-    totals = counts.agg(*[F.sum(n) for n in names]).first()
+            for low, high, (_, _, _, weight) in _counts_in(batch, parameters.value):
+                rare = batch.column("rare").slice(low, high - low).flatten()
+                yield pa.RecordBatch.from_arrays([rare, *map(pa.array, weight.T)], names=["word", *names])
+
+    with shuffles_removed(coded.sparkSession):
+        counts = materialize(coded.where("doc.learns").select("codes", "n_tokens", "rare")
+                             .mapInArrow(weigh, "word binary, " + ", ".join(f"{n} float" for n in names))
+                             .groupBy("word").agg(F.count("*").alias("n"), *[F.sum(c).cast("float").alias(c) for c in names]), "rare-words")
+        totals = counts.agg(*[F.sum(n) for n in names]).first()
     own = [F.col(n) * float(vocabulary.rare_tokens / max(total or 0, 1e-9)) for n, total in zip(names, totals)]
     return counts.select("word", "n", F.array(*[_share(OWN * o + (1 - OWN) * F.col("n"), vocabulary) for o in own])
                          .cast("array<float>").alias("shares"))
@@ -322,11 +325,14 @@ def _log10_likelihoods(texts: list[np.ndarray], shares: np.ndarray, model: tuple
     start, move, emit = (x.astype(np.float64) for x in model)
     codes = np.concatenate(texts)
     begins, sizes, first = _runs(np.array([len(t) for t in texts]))
+    order, at, bounds = _steps(begins, sizes)
     likely = emit.take(codes, axis=0)
     likely[codes == len(emit) - 1] *= shares.reshape(-1, STATES)
-    passages, logs = _passages(likely, begins, sizes, first, move)
+    passages, logs = _passages(np.ascontiguousarray(likely.take(at, axis=0).T), bounds, first[order], move)
+    back = np.argsort(order)
+    passages = passages[back]
     before, _ = _surroundings(passages, first, start)
-    return np.bincount(np.cumsum(first) - 1, logs + np.log10(np.einsum("ri,rij->r", before, passages)))
+    return np.bincount(np.cumsum(first) - 1, logs[back] + np.log10(np.einsum("ri,rij->r", before, passages)))
 
 
 def score(coded: DataFrame, names: list[str], vocabulary: Vocabulary, model: tuple, rare_words: DataFrame) -> DataFrame:
@@ -335,10 +341,10 @@ def score(coded: DataFrame, names: list[str], vocabulary: Vocabulary, model: tup
     whole = vocabulary.tokens + SMOOTH * (vocabulary.types + 1)
 
     def measure(codes: pa.Array, shares: pa.Array) -> list[pa.Array]:
-        rows = codes.to_pylist()
-        found = [_log10_likelihoods([np.frombuffer(c, np.int32) for c in rows[low:high]],
+        packed = codes.to_pylist()
+        found = [_log10_likelihoods([_unpack([c]) for c in packed[low:high]],
                                     shares.slice(low, high - low).flatten().to_numpy(zero_copy_only=False), parameters.value)
-                 for low, high in _slices(rows, 2 << 20)]
+                 for low, high in _slices(packed)]
         return [pa.array(np.concatenate(found) if found else [], pa.float64())]
 
     unseen = F.array_repeat(F.lit(_share(0.0, vocabulary)).cast("float"), STATES)
@@ -348,7 +354,7 @@ def score(coded: DataFrame, names: list[str], vocabulary: Vocabulary, model: tup
                                      F.array_sort(F.collect_list(F.struct("place", F.coalesce("shares", unseen).alias("shares")))).alias("words"))
                  .withColumn("shares", F.flatten(F.col("words.shares"))).drop("words"))
     scored = add_in_python(coded.drop("rare").join(looked_up, F.col("doc.row") == F.col("row"), "left").drop("row"),
-                           ["codes", "shares"], "score double", measure)
+                           ["codes", "shares"], "score double", measure, drop=["codes", "shares"])
     return scored.select(
         *[F.col(f"doc.c{k}").alias(c) for k, c in enumerate(names)], "n_tokens",
         (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
