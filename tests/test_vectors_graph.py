@@ -156,6 +156,34 @@ def test_knn_gathers_no_table_on_the_driver(spark):
     assert {r.sample_id: r.species for r in got} == {t: label for t, (label, _) in want.items()}
 
 
+def test_knn_searches_only_cells_within_the_known_distance(spark):
+    rows = [(1, [0.5, 0.5], 0.0, 0.01), (2, [0.95, 0.5], 0.0, 0.01), (3, [0.95, 0.95], 0.0, 0.0049), (4, [0.95, 0.95], 0.0, 0.005),
+            (5, [0.0, 0.5], 9.0, 9.0), (6, [0.5, 0.5], 0.0, None)]
+    points = spark.createDataFrame(rows, "id long, _p array<double>, _gap double, _kth double")
+    cells = {i: [] for i, *_ in rows}
+    for r in V._cells_in_reach(points, [0.0, 0.0], 1.0).collect():
+        cells[r.id].append(tuple(r._cell))
+    assert {i: sorted(c) for i, c in cells.items()} == {
+        1: [(0, 0)], 2: [(0, 0), (1, 0)], 3: [(0, 0), (0, 1), (1, 0)], 4: [(0, 0), (0, 1), (1, 0), (1, 1)],
+        5: [(-1, 0), (0, 0)], 6: [(x, y) for x in (-1, 0, 1) for y in (-1, 0, 1)]}
+
+
+def test_knn_rows_of_one_id_share_their_neighbours_and_odd_features_get_a_label(spark):
+    rng = random.Random(8)
+    train = [(i, rng.choice("xyz"), [float(rng.randint(0, 9)) for _ in range(4)]) for i in range(500)]
+    same = [(7, [1.0, 1.0, 1.0, 1.0]), (7, [8.0, 8.0, 8.0, 8.0]), (8, [4.0, 4.0, 4.0, 4.0]), (8, [4.0, 4.0, 4.0, 4.0])]
+    odd = [(9, None), (10, [None, 1.0, 1.0, 1.0]), (11, [float("nan"), 1.0, 1.0, 1.0]), (12, [float("inf"), 1.0, 1.0, 1.0])]
+    got = {r.sample_id: (r.species, r.nearest_distance) for r in V.knn_classify(
+        spark.createDataFrame(train, "sample_id long, species string, features array<double>"),
+        spark.createDataFrame(same + odd, "sample_id long, features array<double>"), k=3).collect()}
+    for i in (7, 8):
+        nearest = sorted((sum((a - b) ** 2 for a, b in zip(f, g)), t, label) for j, f in same if j == i for t, label, g in train)[:3]
+        labels = [label for *_, label in nearest]
+        assert got[i] == (max(labels, key=lambda x: (labels.count(x), -labels.index(x))), nearest[0][0])
+    lowest = [label for _, label, _ in train[:3]]
+    assert {got[i][0] for i in (9, 10, 11, 12)} == {max(lowest, key=lambda x: (lowest.count(x), -lowest.index(x)))}
+
+
 def test_accuracy_gathers_no_table_on_the_driver(spark, sf_dir):
     want = PV.knn_accuracy(spark, sf_dir).first()
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1000")  # a larger broadcast fails

knn_accuracy: search only the cells that can hold a nearer neighbour

Symptom: the neighbour search shuffled 84 MB for 200,000 samples, since each held-out row was sent to 16 cells and often to 81 more, twice.
Evidence: stage counters showed 2.9 million probe rows made from 30,000 held-out rows, and cells narrowed until many held no second neighbour.
Fix: a look at a row's own cell bounds the distance of its k-th neighbour and rules out cells beyond it; cell widths follow the distinct vectors and no longer overshoot; votes need no shuffle of their own, and only held-out rows are joined with their labels.
Effect: at 1 GB of input CPU 1346 -> 409 s, shuffle 3.12 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 242 -> 173 MB; at 6 GB of input CPU 2337 -> 714 s, shuffle 5.88 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 0.51 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 412 -> 380 MB; with hot keys, at 1 GB of input CPU 1467 -> 400 s, shuffle 3.12 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 242 -> 173 MB.

@@ -51,7 +51,8 @@ def knn_accuracy(spark: SparkSession, base_dir: str, k: int = 2, seed: int = 0)
                                  .withColumn("held_out", F.substring(digest, 1, 1).isin("0", "1", "2"))
     found = V.knn_classify(s.where(~F.col("held_out")).drop("held_out"), s.where("held_out").drop("held_out"), k,
                            "sample_id", "species", "features", grid_dims=DIMS)
-    voted = s.join(found.select("sample_id", F.col("species").alias("voted")).hint("merge"), "sample_id", "left")
+    voted = s.where("held_out").join(found.select("sample_id", F.col("species").alias("voted")).hint("merge"), "sample_id", "left")
+    voted = voted.unionByName(s.where(~F.col("held_out")), allowMissingColumns=True)
     counts = voted.agg(F.count_if(~F.col("held_out")).alias("training_rows"), F.count_if("held_out").alias("test_rows"),
                        F.count_if(F.col("held_out") & (F.col("voted") == F.col("species"))).alias("correct"))
     return counts.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), "test_rows"))
