op6_personal_data: count only words seen beside entities, and pair words within their own document

Symptom: the search for telling words shuffled 62 MB on 0.1 GB of texts and was stopped on 0.51 GB, when it had written 828 MB and filled 1.064 GB of disk.
Evidence: 174 MB were document counts of all words, though only those beside shared entities are used; then each word of a document was joined with every partner it has anywhere, 58 million rows of which 8.6 million were in the document.
Fix: a bitmap of fixed size drops other words before they are counted; words are paired inside each document first and then matched with the candidate pairs; texts beside shared entities are stored once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 917 -> 685 s, shuffle 2.08 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.00 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 438 -> 241 MB; at 6 GB of input CPU 7870 -> 5264 s, shuffle 36.98 -> 16.92 GB, spill 37.96 -> 0.00 GB, read 21.19 -> 20.90 GB, longest task 187 -> 54 s, peak JVM execution memory of a task 877 -> 722 MB; with hot keys, at 0.6 GB of input CPU 368 -> 350 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 242 -> 238 MB.

@@ -93,10 +93,22 @@ def _words_outside(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tup
 _LOWER = bytes(b | 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def _document_counts(docs: DataFrame, text: str) -> DataFrame:
-    """``(term, documents)``: in how many documents each word occurs."""
+def _marks(terms: DataFrame) -> np.ndarray:
+    """``MARKS`` bits that mark the hashes of every ``term``."""
+    bit = F.crc32(F.col("term").cast("binary")) % MARKS + 1
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for page, bits in (terms.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect()):
+        marks[(page - 1) * len(bits):page * len(bits)] = np.frombuffer(bits, np.uint8)
+    return marks
+
+
+def _document_counts(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
+    """``(term, documents)``: in how many documents each of the ``terms`` occurs, besides a few other words."""
+    marked = docs.sparkSession.sparkContext.broadcast(_marks(terms))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, int] = {}
+        wanted = np.unpackbits(marked.value, bitorder="little").tobytes()
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()).cast(pa.string()),
@@ -104,7 +116,8 @@ def _document_counts(docs: DataFrame, text: str) -> DataFrame:
         for batch in batches:
             for body in batch.column(0).to_pylist():
                 for word in set(words_of(body)):
-                    seen[word] = seen.get(word, 0) + 1
+                    if wanted[zlib.crc32(word) % MARKS]:
+                        seen[word] = seen.get(word, 0) + 1
             if len(seen) > 1_000_000:
                 yield rows()
                 seen.clear()
@@ -156,15 +169,16 @@ def telling_terms(docs: DataFrame, text: str, disclosure: float, support: int, l
     named = named.join(shared, "entity", "left_semi")
     copied = (held.where("copies > 1").select(F.explode("words").alias("term"), "copies").groupBy("term")
               .agg(F.sum(F.col("copies") - 1).alias("repeats")))
-    words = held.join(named, "row", "left_semi").select("row", F.explode("words").alias("term"))
+    beside = materialize(held.join(named, "row", "left_semi").select("row", "words"), "shared-entities")
+    words = beside.select("row", F.explode("words").alias("term"))
     total = max(docs.count(), 1)
 
     def hinting(holding):
         """The least share of a word's documents that hold an entity, if ``holding`` documents hold it in all."""
         return F.pow(F.lit(disclosure), 1 / largest) * F.pow(F.least(holding / total, F.lit(disclosure)), 1 - 1 / largest)
 
-    likely = (words.groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") >= support)
-              .join(_document_counts(docs, text), "term").join(copied, "term", "left")
+    often = words.groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") >= support)
+    likely = (often.join(_document_counts(docs, text, often), "term").join(copied, "term", "left")
               .withColumn("documents", F.col("documents") - F.coalesce("repeats", F.lit(0)))
               .where(F.col("n") >= F.col("documents") * hinting(F.lit(support))).select("term", "documents"))
     pairs = (words.join(likely, "term").join(named, "row").groupBy("term", "entity", "documents").agg(F.count("*").alias("both"))
@@ -198,12 +212,13 @@ def telling_groups(scanned: DataFrame, hints: DataFrame, disclosure: float, supp
                  .join(near, ["__row__", "entity"]).where(F.col("word") > F.col("last"))
                  .groupBy("group", "word", "entity").agg(F.count_distinct("__copy__").alias("both")).where(F.col("both") >= support)
                  .groupBy("group", "word").agg(F.max("both").alias("both")))
-        found = materialize(groups.join(wider, "group").join(placed.drop("__copy__"), ["__row__", "word"]), "word-groups")
-        judged = found.groupBy("group", "word").agg(F.count_distinct("__copy__").alias("documents"))
-        found = found.join(judged, ["group", "word"])
-        discloses = F.col("both") >= F.col("documents") * disclosure
-        telling = telling.union(found.where(discloses).select("__row__", F.col("group")[0].alias("word")))
-        groups = found.where(~discloses & (F.col("documents") < F.col("n"))) \
+        # A document's own words are few, while a group may be widened by many words that the document doesn't hold.
+        held = groups.join(placed.drop("__copy__"), "__row__").where(F.col("word") > F.element_at("group", -1))
+        found = materialize(held.join(wider, ["group", "word"]), "word-groups")
+        judged = found.groupBy("group", "word", "both").agg(F.count_distinct("__copy__").alias("documents"))
+        judged = materialize(judged.withColumn("discloses", F.col("both") >= F.col("documents") * disclosure).drop("both"), "judged-groups")
+        telling = telling.union(found.join(judged.where("discloses"), ["group", "word"]).select("__row__", F.col("group")[0].alias("word")))
+        groups = found.join(judged.where("not discloses"), ["group", "word"]).where(F.col("documents") < F.col("n")) \
                       .select("__row__", "__copy__", F.concat("group", F.array("word")).alias("group"), F.col("documents").alias("n"))
     return telling.distinct().join(alike, "word").select("__row__", "term")
 
@@ -222,11 +237,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", disclosure: float =
     """
     bound_batches(docs.sparkSession)
     telling = telling_terms(docs, text, disclosure, support, largest)
-    bit = F.crc32(F.col("term").cast("binary")) % MARKS + 1
-    marks = np.zeros(MARKS // 8, np.uint8)
-    for page, bits in (telling.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect()):
-        marks[(page - 1) * len(bits):page * len(bits)] = np.frombuffer(bits, np.uint8)
-    marked = docs.sparkSession.sparkContext.broadcast(marks)
+    marked = docs.sparkSession.sparkContext.broadcast(_marks(telling))
 
     def scan(texts: pa.Array) -> list[pa.Array]:
         likely = np.unpackbits(marked.value, bitorder="little").tobytes()
