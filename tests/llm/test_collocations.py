@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tidepool.llm import collocations
@@ -61,5 +62,13 @@ def test_chunks_repeat_with_the_passage_and_count_words_once():
     assert [sum(own for t, _, own in found if t == k) for k in range(4)] == [401, 402, 0, 0]
 
 
+def test_phrases_travel_by_text_or_by_a_short_code():
+    chunks = [b"the old town hall of the old town", b"the old town"]
+    named, coded = collocations.count_phrases(["en", "en"], chunks, np.array([8, 3]), np.array([1, 5]), 1, np.full(8, 255, np.uint8), 5)
+    assert dict(zip(named[1], named[2].tolist())) == {b"the": 7, b"old": 7, b"town": 7, b"hall": 1, b"of": 1} and named[3] is None
+    assert coded[:2] == (None, None) and sorted(coded[2].tolist()) == [1, 1, 1, 7, 7]
+    assert 0 <= coded[3].min() and coded[3].max() < 1 << 40
+
+
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], COLUMNS)).collect() == []

@@ -30,6 +30,7 @@ from tidepool.sources.sinks import materialize
 PIECE_ENDS = b"\n.,;:!?\x0b\x0c\r"
 CHUNK_WORDS = 64  # mean distance of two chunk starts
 BITS = 1 << 26  # of the bitmap of frequent phrases: 8 MB for each Python worker
+SHORT = np.uint64((1 << 40) - 1)  # the bits of a code that are shuffled: those of the bitmap, and enough to keep counts apart
 BUFFER = 8 << 20  # bytes of chunks that are counted at a time
 NO_LANGUAGE = "und"
 _PLAIN = bytes.maketrans(b"\t" + PIECE_ENDS, b" " + b"\n" * len(PIECE_ENDS))
@@ -84,10 +85,10 @@ def _marked(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 def count_phrases(langs: list[str], chunks: list[bytes], own: np.ndarray, times: np.ndarray, size: int,
-                  frequent: np.ndarray | None, longest: int) -> list[tuple[list | None, list | None, np.ndarray, np.ndarray]]:
+                  frequent: np.ndarray | None, longest: int) -> list[tuple[list | None, list | None, np.ndarray, np.ndarray | None]]:
     """Counts over some distinct chunks, as ``(languages, phrases, occurrences, codes)``.
 
-    First the phrases of ``size`` words whose codes are in the bitmap ``frequent``; then, without their text, all
+    First the phrases of ``size`` words whose codes are in the bitmap ``frequent``; then, by short codes instead of text, all
     phrases that are one word longer and hold no others, up to ``longest``. With a ``size`` of 0 these are all words.
     """
     words = _words(chunks)
@@ -113,11 +114,11 @@ def count_phrases(langs: list[str], chunks: list[bytes], own: np.ndarray, times:
         codes = codes_of(size)
         known = _marked(frequent, codes)
         longer = known[:-1] & known[1:]
-        at, counts, kept = grouped(size, known, codes)
+        at, counts, _ = grouped(size, known, codes)
         phrases = [words.body[s:e] for s, e in zip(words.starts[at].tolist(), words.ends[at + size - 1].tolist())]
-        found.append(([langs[k] for k in words.texts[at].tolist()], phrases, counts, kept))
+        found.append(([langs[k] for k in words.texts[at].tolist()], phrases, counts, None))
     if longest > size and len(words.starts) > size:
-        _, counts, kept = grouped(size + 1, longer, codes_of(size + 1))
+        _, counts, kept = grouped(size + 1, longer, codes_of(size + 1) & SHORT)
         found.append((None, None, counts, kept))
     return found
 
@@ -130,9 +131,9 @@ def _counted(chunks: DataFrame, size: int, frequent, least: int, longest: int) -
             for langs, phrases, counts, codes in count_phrases(
                     table.column("lang").to_pylist(), table.column("chunk").to_pylist(), table.column("own").to_numpy(),
                     table.column("times").to_numpy(), size, frequent.value if frequent else None, longest):
-                texts = [pa.nulls(len(counts), pa.string()) if x is None else pa.array(x, kind).cast(pa.string())
-                         for x, kind in ((langs, pa.string()), (phrases, pa.binary()))]
-                yield pa.RecordBatch.from_arrays([*texts, pa.array(codes, pa.int64()), pa.array(counts, pa.int64())],
+                keys = [pa.nulls(len(counts), to) if x is None else pa.array(x, kind).cast(to)
+                        for x, kind, to in ((langs, pa.string(), pa.string()), (phrases, pa.binary(), pa.string()), (codes, pa.int64(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(counts, pa.int64())],
                                                  names=["lang", "phrase", "code", "f"])
 
         held: list[pa.RecordBatch] = []
